@@ -7,6 +7,7 @@ these declarations, so a table means the same thing wherever it is read.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 from typing import Any
 
@@ -29,7 +30,7 @@ def _cols(spec: str, required: str = "", defaults: dict[str, Any] | None = None)
     defaults = defaults or {}
     req = set(required.split())
     out = []
-    for item in spec.split(","):
+    for item in re.split(r",\s*(?![^()]*\))", spec):
         name, dtype = item.split()
         out.append(Column(name, dtype, defaults.get(name), name in req))
     return tuple(out)
