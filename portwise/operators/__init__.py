@@ -1,0 +1,21 @@
+"""DataFrame operators: staging, marts, business queries, dashboards, quality checks and the yard."""
+
+from __future__ import annotations
+
+from importlib import resources
+
+# Queries that have independently written DuckDB SQL beside their code, as a cross-check.
+REFERENCE_SQL = (
+    "mart_port_comparison_annual",
+    "mart_carrier_market_share",
+    "kpi_cards",
+    "delay_heatmap",
+    "weight_per_teu_outliers",
+    "check_rows",
+    "validate_commands",
+)
+
+
+def reference_sql(name: str) -> str:
+    """The DuckDB SQL stating what query ``name`` returns, over tables registered under their names."""
+    return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
