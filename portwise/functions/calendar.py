@@ -1,8 +1,8 @@
-"""Calendar dimension and public-holiday calendar, generated with Spark expressions.
+"""Calendar dimension and public-holiday calendar.
 
-The calendar is a small, fixed-size table (one row per day), so it is built from a date sequence
-rather than shipped as data. Holidays are rules (fixed dates and n-th weekday of a month) expanded
-for every year of the range.
+The calendar is a small, fixed-size table (one row per day of the configured range), so it is
+generated from rules rather than shipped as data. Holidays are rules (fixed dates and n-th weekday
+of a month) expanded for every year of the range.
 """
 
 from __future__ import annotations
@@ -10,7 +10,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # Holiday rules of the three countries served: (country, month, day, name) for fixed dates.
 FIXED_HOLIDAYS = [
@@ -59,6 +58,11 @@ SEASONS = {
     7: "Summer", 8: "Summer", 9: "Autumn", 10: "Autumn", 11: "Autumn", 12: "Winter",
 }
 
+# English names of months and of weekdays from Monday.
+MONTH_NAMES = ["January", "February", "March", "April", "May", "June", "July", "August", "September", "October",
+               "November", "December"]
+DAY_NAMES = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
+
 # Month in which the fiscal year starts; the fiscal year is named after the year it ends in.
 FISCAL_YEAR_START_MONTH = 10
 
@@ -66,66 +70,60 @@ DEFAULT_START = dt.date(2022, 1, 1)
 DEFAULT_END = dt.date(2024, 12, 31)
 
 
-def holiday_calendar(spark: SparkSession, first_year: int, last_year: int) -> DataFrame:
-    """One row per holiday date: full_date, holiday_name (names joined by ' | ', deduplicated)."""
-    years = spark.range(first_year, last_year + 1).select(F.col("id").cast("int").alias("year"))
-    fixed = spark.createDataFrame(FIXED_HOLIDAYS, "country string, month int, day int, name string")
-    floating = spark.createDataFrame(WEEKDAY_HOLIDAYS, "country string, month int, weekday int, n int, name string")
-
-    fixed_days = fixed.crossJoin(years).select(
-        "country", "name", F.make_date("year", "month", "day").alias("full_date")
-    )
-    first_of_month = F.make_date("year", "month", F.lit(1))
-    month_end = F.last_day(first_of_month)
-    wanted = F.col("weekday")
-    nth = F.date_add(first_of_month, F.pmod(wanted - F.weekday(first_of_month), F.lit(7)) + (F.col("n") - 1) * 7)
-    last = F.date_sub(month_end, F.pmod(F.weekday(month_end) - wanted, F.lit(7)))
-    floating_days = floating.crossJoin(years).select(
-        "country", "name", F.when(F.col("n") > 0, nth).otherwise(last).alias("full_date")
-    )
-    order = F.create_map(*[x for k, v in COUNTRY_ORDER.items() for x in (F.lit(k), F.lit(v))])
-    return (
-        fixed_days.unionByName(floating_days)
-        .withColumn("rank", order[F.col("country")])
-        .groupBy("full_date")
-        .agg(F.sort_array(F.collect_list(F.struct("rank", "name"))).alias("names"))
-        .select(
-            "full_date",
-            F.array_join(F.array_distinct(F.col("names.name")), " | ").alias("holiday_name"),
-        )
-    )
+def _nth_weekday(year: int, month: int, weekday: int, n: int) -> dt.date:
+    if n > 0:
+        first = dt.date(year, month, 1)
+        return first + dt.timedelta(days=(weekday - first.weekday()) % 7 + 7 * (n - 1))
+    nxt = dt.date(year + month // 12, month % 12 + 1, 1)
+    last = nxt - dt.timedelta(days=1)
+    return last - dt.timedelta(days=(last.weekday() - weekday) % 7)
+
+
+def holidays(first_year: int, last_year: int) -> dict[dt.date, str]:
+    """Holiday names per date: names of one day joined by ' | ' in country order, each name once."""
+    named: dict[dt.date, list[tuple[int, str]]] = {}
+    for year in range(first_year, last_year + 1):
+        for country, month, day, name in FIXED_HOLIDAYS:
+            named.setdefault(dt.date(year, month, day), []).append((COUNTRY_ORDER[country], name))
+        for country, month, weekday, n, name in WEEKDAY_HOLIDAYS:
+            named.setdefault(_nth_weekday(year, month, weekday, n), []).append((COUNTRY_ORDER[country], name))
+    out = {}
+    for day, names in named.items():
+        ordered = [name for _, name in sorted(names, key=lambda x: x[0])]
+        out[day] = " | ".join(dict.fromkeys(ordered))
+    return out
+
+
+CALENDAR_SCHEMA = (
+    "date_key int, full_date date, year int, quarter int, month int, month_name string, week_of_year int, "
+    "day_of_month int, day_of_week int, day_name string, is_weekend int, fiscal_year int, fiscal_quarter int, "
+    "is_public_holiday int, holiday_name string, season_name string"
+)
 
 
 def dim_date(spark: SparkSession, start: dt.date = DEFAULT_START, end: dt.date = DEFAULT_END) -> DataFrame:
-    """The calendar dimension: one row per day from ``start`` to ``end`` inclusive."""
-    days = spark.range(1).select(
-        F.explode(F.sequence(F.lit(start), F.lit(end), F.expr("interval 1 day"))).alias("full_date")
-    )
-    holidays = holiday_calendar(spark, start.year, end.year)
-    season = F.create_map(*[x for k, v in SEASONS.items() for x in (F.lit(k), F.lit(v))])
-    d = F.col("full_date")
-    day_of_week = F.weekday(d) + 1
-    return (
-        days.join(holidays, "full_date", "left")
-        .select(
-            (F.year(d) * 10000 + F.month(d) * 100 + F.dayofmonth(d)).alias("date_key"),
-            d.alias("full_date"),
-            F.year(d).alias("year"),
-            F.quarter(d).alias("quarter"),
-            F.month(d).alias("month"),
-            F.date_format(d, "MMMM").alias("month_name"),
-            F.weekofyear(d).alias("week_of_year"),
-            F.dayofmonth(d).alias("day_of_month"),
-            day_of_week.alias("day_of_week"),
-            F.date_format(d, "EEEE").alias("day_name"),
-            (day_of_week >= 6).cast("int").alias("is_weekend"),
-            F.when(F.month(d) >= FISCAL_YEAR_START_MONTH, F.year(d) + 1).otherwise(F.year(d)).alias("fiscal_year"),
-            F.quarter(d).alias("fiscal_quarter"),
-            F.col("holiday_name").isNotNull().cast("int").alias("is_public_holiday"),
-            F.coalesce(F.col("holiday_name"), F.lit("")).alias("holiday_name"),
-            season[F.month(d)].alias("season_name"),
-        )
-    )
+    """The calendar dimension: one row per day from ``start`` to ``end`` inclusive.
+
+    Its size is fixed by the date range (about 365 rows a year), so it is generated from the rules
+    as a local table: Spark plans it as an in-memory relation and broadcasts it to every join
+    without a shuffle.
+    """
+    names = holidays(start.year, end.year)
+    rows = []
+    day = start
+    while day <= end:
+        quarter = (day.month - 1) // 3 + 1
+        weekday = day.isoweekday()
+        holiday = names.get(day)
+        rows.append((
+            day.year * 10000 + day.month * 100 + day.day, day, day.year, quarter, day.month,
+            MONTH_NAMES[day.month - 1], day.isocalendar()[1], day.day, weekday, DAY_NAMES[weekday - 1],
+            int(weekday >= 6),
+            day.year + 1 if day.month >= FISCAL_YEAR_START_MONTH else day.year, quarter,
+            int(holiday is not None), holiday or "", SEASONS[day.month],
+        ))
+        day += dt.timedelta(days=1)
+    return spark.createDataFrame(rows, CALENDAR_SCHEMA)
 
 
 def month_grid(calendar: DataFrame) -> DataFrame:

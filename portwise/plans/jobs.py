@@ -13,6 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions import ordering
 from ..operators import analysis, dashboards, maintenance, marts, quality, staging, yard, yard_history
 from ..sources.warehouse import Warehouse
 
@@ -167,8 +168,14 @@ def validate_commands(spark: SparkSession, path: str) -> DataFrame:
     return yard.command_reasons(validated_commands(Warehouse.open(spark, path)))
 
 
+def folded_commands(wh: Warehouse, commands: DataFrame | None = None) -> DataFrame:
+    """Validated commands annotated by the fold; bucket widths come from a scan of the raw seq column."""
+    cmds = commands if commands is not None else wh.yard_commands
+    return yard.fold(validated_commands(wh, cmds), width=ordering.bucket_width(cmds, "seq"))
+
+
 def _folded(spark: SparkSession, path: str) -> DataFrame:
-    return yard.fold(validated_commands(Warehouse.open(spark, path)))
+    return folded_commands(Warehouse.open(spark, path))
 
 
 def container_state(spark: SparkSession, path: str) -> DataFrame:
@@ -258,6 +265,6 @@ def active_maintenance(spark: SparkSession, path: str, as_of: dt.datetime = AS_O
 def maintenance_conflicts(spark: SparkSession, path: str) -> DataFrame:
     """Accepted moves into blocks under an active reservation."""
     wh = Warehouse.open(spark, path)
-    moved = yard.moves(yard.fold(validated_commands(wh)))
+    moved = yard.moves(folded_commands(wh))
     return maintenance.maintenance_conflicts(moved, maintenance.reserve_maintenance(wh.maintenance_requests,
                                                                                     wh.dim_terminal))

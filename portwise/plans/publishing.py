@@ -17,7 +17,7 @@ from ..schemas import TABLES, WAREHOUSE_TABLES, key_column
 from ..session import scratch_path
 from ..sources import files, store
 from ..sources.warehouse import Warehouse
-from .jobs import validated_commands
+from .jobs import folded_commands, validated_commands
 
 
 def _counts(spark: SparkSession, root: str, version: str, names: list[str], label: str) -> DataFrame:
@@ -202,7 +202,7 @@ def yard_batch_apply(spark: SparkSession, path: str, out: str | None = None) ->
     wh = Warehouse.open(spark, path)
     validated = validated_commands(wh)
     version = store.new_version()
-    folded_path = store.write_version(yard.fold(validated), f"{out}/_work", "folded", version)
+    folded_path = store.write_version(folded_commands(wh), f"{out}/_work", "folded", version)
     folded = spark.read.parquet(folded_path)
     state_path = store.write_version(yard.container_state(validated), out, "container_state", version)
     state = spark.read.parquet(state_path)
