@@ -7,7 +7,12 @@ from importlib import resources
 # Queries that have independently written DuckDB SQL beside their code, as a cross-check.
 REFERENCE_SQL = (
     "mart_port_comparison_annual",
+    "mart_port_monthly_throughput",
+    "mart_route_analysis",
+    "mart_terminal_performance",
+    "mart_vessel_performance",
     "mart_carrier_market_share",
+    "trade_balance",
     "kpi_cards",
     "delay_heatmap",
     "weight_per_teu_outliers",

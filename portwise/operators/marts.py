@@ -99,7 +99,8 @@ def _monthly_grid_output(grid: DataFrame, calls: DataFrame, cargo: DataFrame, ca
             _zero("export_teu", "bigint"),
             _zero("transshipment_teu", "bigint"),
             _zero("hazardous_movements", "bigint"),
-            F.when(F.col("export_teu") > 0, div_round(F.col("import_teu"), F.col("export_teu"), 2, precision=12))
+            F.when(F.col("export_teu") > 0,
+                   div_round(F.coalesce(F.col("import_teu"), F.lit(0)), F.col("export_teu"), 2, precision=12))
             .cast("decimal(12,2)")
             .alias("import_export_ratio"),
         )
