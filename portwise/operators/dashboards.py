@@ -245,13 +245,27 @@ def slice_facts(
     years: list[int] | None = None,
     quarters: list[int] | None = None,
     last_months: int | None = None,
+    cargo_categories: list[str] | None = None,
+    direction_keys: list[int] | None = None,
+    alliances: list[str] | None = None,
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Calls and cargo under dashboard slicers, plus the one-row window of months they cover.
 
     The month window (last ``last_months`` months ending with the latest call month) is a one-row
-    aggregate joined to both facts; the other slicers are plain filters pushed to the scan.
+    aggregate joined to both facts. Port, year and quarter slicers are plain filters pushed to the
+    scan; category, direction and alliance slice cargo (and alliance also calls) through semi-joins
+    with the small dimensions.
     """
     calls, cargo = wh.fact_port_calls, wh.fact_cargo_movements
+    if cargo_categories is not None:
+        types = wh.dim_cargo_type.where(F.col("cargo_category").isin(cargo_categories)).select("cargo_type_key")
+        cargo = cargo.join(types, "cargo_type_key", "left_semi")
+    if direction_keys is not None:
+        cargo = cargo.where(F.col("direction_key").isin(direction_keys))
+    if alliances is not None:
+        members = wh.dim_carrier.where(F.col("alliance").isin(alliances)).select("carrier_key")
+        calls = calls.join(members, "carrier_key", "left_semi")
+        cargo = cargo.join(members, "carrier_key", "left_semi")
     cargo_year = F.expr("date_key div 10000")
     cargo_month = F.expr("(date_key div 100) % 100")
     if port_keys is not None:
@@ -281,9 +295,10 @@ def _month_label(idx):
     return F.format_string("%04d-%02d", year, month)
 
 
-def apply_slicers(wh: Warehouse, port_key: int = 1, last_months: int = 12) -> DataFrame:
-    """Headline figures for one port over the last ``last_months`` months of data."""
-    calls, cargo, window = slice_facts(wh, port_keys=[port_key], last_months=last_months)
+def apply_slicers(wh: Warehouse, port_key: int = 1, last_months: int = 12, **slicers) -> DataFrame:
+    """Headline figures for one port over the last ``last_months`` months of data (further slicers:
+    see :func:`slice_facts`)."""
+    calls, cargo, window = slice_facts(wh, port_keys=[port_key], last_months=last_months, **slicers)
     return F.broadcast(window).crossJoin(_kpis(calls, cargo)).select(
         _month_label(F.col("first_idx")).alias("first_month"),
         _month_label(F.col("last_idx")).alias("last_month"),

@@ -68,3 +68,33 @@ class Warehouse:
     def calendar(self) -> DataFrame:
         """The calendar dimension (``calendar_dim_date``) of the warehouse's date range."""
         return cal.dim_date(self.spark, self.calendar_start, self.calendar_end)
+
+    def register_views(self, include_marts: bool = True) -> list[str]:
+        """Expose the tables, the calendar and (optionally) staging and marts as temporary views.
+
+        Views stay lazy: a mart view is planned again on every query that reads it, so ad-hoc SQL
+        and BI tools always see the current tables. Returns the registered view names.
+        """
+        names = []
+        tables = ["dim_port", "dim_terminal", "dim_ship_size_class", "dim_vessel", "dim_carrier", "dim_route",
+                  "dim_cargo_type", "fact_port_calls", "fact_cargo_movements", "ops_yard_block", "yard_commands",
+                  "maintenance_requests"]
+        for name in tables:
+            try:
+                df = self.table(name)
+            except Exception as err:  # a warehouse without yard tables still exposes the rest
+                if "PATH_NOT_FOUND" in str(err) or isinstance(err, KeyError):
+                    continue
+                raise
+            df.createOrReplaceTempView(name)
+            names.append(name)
+        self.calendar.createOrReplaceTempView("calendar_dim_date")
+        names.append("calendar_dim_date")
+        if include_marts:
+            from ..operators import marts
+
+            for name in ["stg_port_calls", "stg_cargo_movements", *marts.MARTS]:
+                self.mart(name).createOrReplaceTempView(name)
+                names.append(name)
+        return names
+

@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions import ordering
 from ..operators import yard
 from ..schemas import struct_type
 from ..sources import store
@@ -53,7 +54,9 @@ class YardStream:
         prior, hwm = self._prior(version)
         fresh = batch.where(F.col("seq") > F.lit(hwm)).persist()
         validated = yard.validate(fresh, self.ports, self.terminals, self.carriers, self.calls)
-        folded_path = store.write_version(yard.fold(validated, prior), f"{self.target}/_work", "folded", version)
+        width = ordering.bucket_width(fresh, "seq")
+        folded_path = store.write_version(yard.fold(validated, prior, width), f"{self.target}/_work", "folded",
+                                          version)
         folded = self.spark.read.parquet(folded_path)
         state = yard.container_state(validated, prior)
         state_path = store.write_version(state, self.target, SNAPSHOT, version)

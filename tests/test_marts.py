@@ -71,3 +71,22 @@ def test_staging_fills_nulls_and_classifies(spark):
     staged_cargo = wh.mart("stg_cargo_movements").first()
     assert staged_cargo.tonnes_per_teu is None and staged_cargo.turnaround_band == "Fast (<24h)"
     assert wh.mart("stg_port_calls").where(F.col("port_region").isNull()).count() == 0
+
+
+def test_views_expose_tables_and_marts(spark):
+    wh = warehouse(spark, [call(1, "10.00")], [cargo(1, 1)])
+    names = wh.register_views()
+    assert {"fact_port_calls", "calendar_dim_date", "mart_route_analysis"} <= set(names)
+    assert spark.sql("select total_calls from mart_port_comparison_annual").first()[0] == 1
+
+
+def test_slicers_by_alliance_and_direction(spark):
+    from portwise.operators import dashboards
+
+    calls = [call(1, "10.00", carrier_key=1), call(2, "20.00", carrier_key=2)]
+    rows = [cargo(1, 1, teu=5, carrier_key=1, direction_key=1), cargo(2, 2, teu=7, carrier_key=2, direction_key=2)]
+    wh = warehouse(spark, calls, rows)
+    sliced = dashboards.apply_slicers(wh, port_key=1, alliances=["Blue"]).first()
+    assert (sliced.total_calls, sliced.total_teu, sliced.first_month, sliced.last_month) == (1, 5, "2022-04", "2023-03")
+    exports = dashboards.apply_slicers(wh, port_key=1, direction_keys=[2]).first()
+    assert (exports.total_calls, exports.total_teu) == (2, 7)
