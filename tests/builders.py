@@ -1,4 +1,4 @@
-"""Small hand-written tables in the declared schemas, for edge-case tests."""
+"""Small hand-written tables in the declared schemas, for edge-case tests; every row is made up."""
 
 from __future__ import annotations
 
