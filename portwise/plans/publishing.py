@@ -74,12 +74,20 @@ def dashboard_refresh(spark: SparkSession, path: str, out: str | None = None) ->
     return _counts(spark, out, version, list(dashboards.DATASETS), "dataset")
 
 
-def csv_export(spark: SparkSession, path: str, out: str | None = None, tables: list[str] | None = None) -> DataFrame:
-    """Export marts as header CSV folders; returns the monthly throughput export read back as text."""
+def csv_export(spark: SparkSession, path: str, out: str | None = None, datasets: bool = True) -> DataFrame:
+    """Export every mart (and dashboard dataset) as a header CSV folder for downstream tools.
+
+    The marts are materialised once as Parquet and both exports read them, so no mart is computed
+    twice. Returns the monthly throughput export read back as text.
+    """
     out = out or scratch_path(spark, "csv")
-    wh = Warehouse.open(spark, path)
-    for name in tables or list(marts.MARTS):
+    version = store.new_version()
+    wh = _materialise(spark, Warehouse.open(spark, path), f"{out}/_marts", list(marts.MARTS), version)
+    for name in marts.MARTS:
         files.write_csv(wh.mart(name), f"{out}/{name}")
+    if datasets:
+        for name, dataset in dashboards.DATASETS.items():
+            files.write_csv(dataset(wh), f"{out}/{name}")
     back = files.read_csv_as_text(spark, f"{out}/mart_port_monthly_throughput")
     return back.select("port_name", "year", "month", "total_teu", "import_export_ratio")
 

@@ -52,9 +52,11 @@ def read_typed_csv(spark: SparkSession, path: str, table: str, check: bool = Tru
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """A UTF-8 header CSV folder; NULL written as an empty field, decimals in plain notation."""
+    """A UTF-8 header CSV folder; NULL written as an empty field, decimals in plain notation, text
+    written exactly (leading and trailing spaces kept)."""
     (
         df.write.mode("overwrite").option("header", True).option("nullValue", "").option("encoding", "UTF-8")
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
         .option("timestampFormat", TIMESTAMP_TZ_FORMAT).option("timestampNTZFormat", TIMESTAMP_FORMAT)
         .csv(path)
     )
