@@ -56,13 +56,20 @@ def carry_forward(df: DataFrame, key: str, order: str, bucket: str, carries: lis
     group = Window.partitionBy(key, bucket).orderBy(order)
     upto = group.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = group.rowsBetween(Window.unboundedPreceding, -1)
+    # The running value up to each row; its value on a group's last row summarises the group. The
+    # summary is aggregated from the window's output, which is already clustered by (key, bucket),
+    # so the rows are shuffled once for both.
     local = rows.select(
         "*",
-        *[F.last(t, ignorenulls=True).over(upto if c.inclusive else before).alias(f"{t}_local")
-          for c, t in zip(carries, tmp)],
+        *[F.last(t, ignorenulls=True).over(upto).alias(f"{t}_upto") for t in tmp],
+        *[F.last(t, ignorenulls=True).over(before).alias(f"{t}_before") for c, t in zip(carries, tmp)
+          if not c.inclusive],
     )
-    summaries = rows.groupBy(key, bucket).agg(
-        *[F.max_by(t, F.when(F.col(t).isNotNull(), F.col(order))).alias(f"{t}_last") for t in tmp]
+    local = local.select(
+        "*", *[F.col(f"{t}_upto" if c.inclusive else f"{t}_before").alias(f"{t}_local") for c, t in zip(carries, tmp)]
+    )
+    summaries = local.groupBy(key, bucket).agg(
+        *[F.max_by(f"{t}_upto", F.col(order)).alias(f"{t}_last") for t in tmp]
     )
     earlier = Window.partitionBy(key).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     carried_in = summaries.select(
