@@ -76,15 +76,18 @@ def distinct_commands(cmds: DataFrame) -> DataFrame:
 
 
 def validate(
-    cmds: DataFrame, ports: DataFrame, terminals: DataFrame, carriers: DataFrame, calls: DataFrame
+    cmds: DataFrame, ports: DataFrame, terminals: DataFrame, carriers: DataFrame, calls: DataFrame,
+    distinct: bool = True,
 ) -> DataFrame:
     """Distinct commands with ``reasons`` (the request rules each one breaks) and ``valid``.
 
     Dimension lookups are joins against small tables. The call lookup is a join on port_call_id;
     commands without a call id get a distinct negative key so they spread over tasks instead of
-    all hashing to the partition of NULL.
+    all hashing to the partition of NULL. With ``distinct=False`` copies of a seq are kept (a
+    stateful consumer drops them itself).
     """
-    c = distinct_commands(cmds)
+    c = distinct_commands(cmds) if distinct else cmds.select(*COMMAND_COLUMNS).withColumn(
+        "container_number", F.upper("container_number"))
     port_ok = ports.select("port_key", F.lit(True).alias("_port_ok")).dropDuplicates(["port_key"])
     terminal_ok = terminals.select("terminal_key", F.lit(True).alias("_terminal_ok")).dropDuplicates(["terminal_key"])
     carrier_ok = carriers.select("carrier_key", F.lit(True).alias("_carrier_ok")).dropDuplicates(["carrier_key"])
@@ -367,6 +370,11 @@ def occupancy_from_counts(blocks: DataFrame, counts: DataFrame, extra_keys: list
     )
 
 
+def yard_occupancy_from_counts(blocks: DataFrame, counts: DataFrame) -> DataFrame:
+    """Occupancy of active blocks from container counts per (terminal_key, block_code)."""
+    return occupancy_from_counts(active_blocks(blocks), counts.where(F.col("occupied") != 0))
+
+
 def yard_occupancy(blocks: DataFrame, state: DataFrame, terminal_key: int | None = None) -> DataFrame:
     """Occupancy of every active block: containers standing in it over rows × bays × tiers."""
     counts = (

@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -59,3 +60,28 @@ def local_path(path: str) -> str | None:
     if "://" in path:
         return None
     return os.path.abspath(path)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by local Python workers (for the few pandas-backed operators).
+
+    On a cluster the package is installed on the executors like any dependency. In local mode the
+    workers start from the driver's working folder, which need not contain the package, so it is
+    zipped once into the checkpoint folder and added to the session's Python files.
+    """
+    if not spark.sparkContext.master.startswith("local"):
+        return
+    if spark.conf.get("portwise.shipped", "false") == "true":
+        return
+    root = local_path(checkpoint_root(spark))
+    package = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(root, f"portwise-{uuid.uuid4().hex[:8]}.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for folder, _, names in os.walk(package):
+            for name in names:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package)))
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set("portwise.shipped", "true")
+

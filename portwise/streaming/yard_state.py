@@ -1,0 +1,235 @@
+"""The yard stream with per-container state held by Structured Streaming's state store.
+
+Each micro-batch touches only the containers it names: commands are validated against the small
+dimensions and the call fact (stream-static joins), grouped by container number, and folded onto
+that container's stored state in arrival order. The fold of one container's commands is a short
+sequential loop (`_fold_container`); everything around it is Spark.
+
+Outputs per batch, written idempotently under the batch id and committed together:
+
+* ``container_event_log`` and ``rejected_commands``: the audit and reject rows of the batch;
+* ``container_changes``: the new master row of every container the batch changed (the master is
+  the latest row per container);
+* ``yard_occupancy``: the previous occupancy plus the batch's +1/-1 moves between blocks, so the
+  table is refreshed in time proportional to the number of blocks, not of containers.
+
+No watermark and no timeout: containers never expire, and a back-dated event still applies when
+it arrives. Copies of a seq are dropped per container (the state remembers the last seq applied).
+"""
+
+from __future__ import annotations
+
+from decimal import Decimal
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+from ..operators import yard
+from ..schemas import EVENT_STATUS, GONE_STATUSES, struct_type
+from ..session import ship_package
+from ..sources import store
+
+STATE_FIELDS = [
+    ("last_seq", "long"), ("known", "boolean"), ("iso_type_code", "string"), ("size_feet", "int"), ("status", "string"),
+    ("current_block", "string"), ("current_row", "int"), ("current_bay", "int"), ("current_tier", "int"),
+    ("port_key", "int"), ("terminal_key", "int"), ("carrier_key", "int"), ("is_hazardous", "boolean"),
+    ("is_reefer", "boolean"), ("cargo_value_usd", "string"), ("created_at", "timestamp"),
+]
+STATE_SCHEMA = ", ".join(f"{n} {t}" for n, t in STATE_FIELDS)
+
+OUTPUT_FIELDS = [
+    ("record", "string"), ("seq", "long"), ("kind", "string"), ("container_number", "string"),
+    ("reasons", "array<string>"), ("port_call_id", "long"), ("event_type", "string"), ("from_position", "string"),
+    ("to_position", "string"), ("operator", "string"), ("event_timestamp", "timestamp"), ("created_at", "timestamp"),
+    ("terminal_key", "int"), ("iso_type_code", "string"), ("size_feet", "int"), ("status", "string"),
+    ("current_block", "string"), ("current_row", "int"), ("current_bay", "int"), ("current_tier", "int"),
+    ("port_key", "int"), ("carrier_key", "int"), ("is_hazardous", "boolean"), ("is_reefer", "boolean"),
+    ("cargo_value_usd", "string"), ("block_delta", "int"),
+]
+OUTPUT_SCHEMA = ", ".join(f"{n} {t}" for n, t in OUTPUT_FIELDS)
+OUTPUT_NAMES = [n for n, _ in OUTPUT_FIELDS]
+
+AUDIT, REJECTS, CHANGES, OCCUPANCY = "container_event_log", "rejected_commands", "container_changes", "yard_occupancy"
+
+
+INT_FIELDS = ("seq", "size_feet", "port_key", "terminal_key", "carrier_key", "to_row", "to_bay", "to_tier",
+              "port_call_id")
+
+
+def _plain(row: dict) -> dict:
+    """A pandas record with missing values as None and integer fields as int (pandas widens them)."""
+    out = {}
+    for k, v in row.items():
+        if isinstance(v, (list, tuple, str, Decimal)) or hasattr(v, "__len__"):
+            out[k] = v
+        elif v is None or pd.isna(v):
+            out[k] = None
+        elif k in INT_FIELDS:
+            out[k] = int(v)
+        elif isinstance(v, pd.Timestamp):
+            out[k] = v.to_pydatetime()
+        else:
+            out[k] = v
+    return out
+
+
+def _position(s: dict) -> str | None:
+    if s.get("current_block") is None:
+        return None
+    return f'{s["current_block"]}:{s["current_row"]}:{s["current_bay"]}:{s["current_tier"]}'
+
+
+def _standing(s: dict | None) -> tuple | None:
+    if not s or s.get("current_block") is None or s.get("status") in GONE_STATUSES:
+        return None
+    return s["terminal_key"], s["current_block"]
+
+
+def _fold_container(key, batches, state):
+    """Apply one container's commands of this batch, in seq order, to its stored state."""
+    (number,) = key
+    stored = dict(zip([n for n, _ in STATE_FIELDS], state.get)) if state.exists else {}
+    last_seq = stored.get("last_seq", -1)
+    # Containers never gated in keep a state too, so a replayed reject is not reported twice.
+    s = stored if stored.get("known") else None
+    before = _standing(s)
+    rows = pd.concat(list(batches), ignore_index=True).sort_values("seq").drop_duplicates("seq")
+    rows = rows[rows["seq"] > last_seq]
+    out = []
+
+    def emit(record, **values):
+        row = dict.fromkeys(OUTPUT_NAMES)
+        row.update(record=record, container_number=number, **values)
+        out.append(row)
+
+    for r in rows.to_dict("records"):
+        r = _plain(r)
+        reasons = list(r["reasons"])
+        kind = r["kind"]
+        last_seq = max(last_seq, r["seq"])
+        if kind in (yard.MOVE, yard.EVENT) and s is None:
+            reasons.append("not_gated_in")
+        if reasons:
+            emit("reject", seq=r["seq"], kind=kind, reasons=sorted(set(reasons)))
+            continue
+        audit = dict(seq=r["seq"], operator=r["operator"], created_at=r["received_at"])
+        if kind == yard.GATE_IN:
+            if s is None:
+                value = r["cargo_value_usd"]
+                s = dict(iso_type_code=r["iso_type_code"], size_feet=r["size_feet"], carrier_key=r["carrier_key"],
+                         is_hazardous=bool(r["is_hazardous"]) if r["is_hazardous"] is not None else False,
+                         is_reefer=bool(r["is_reefer"]) if r["is_reefer"] is not None else False,
+                         cargo_value_usd=str(value if value is not None else Decimal("0.00")),
+                         created_at=r["received_at"], current_block=None, current_row=None, current_bay=None,
+                         current_tier=None)
+            s.update(status="on-terminal", port_key=r["port_key"], terminal_key=r["terminal_key"])
+            emit("audit", event_type="gate-in", event_timestamp=r["received_at"], terminal_key=s["terminal_key"],
+                 **audit)
+        elif kind == yard.MOVE:
+            left = _position(s)
+            s.update(current_block=r["to_block"], current_row=r["to_row"], current_bay=r["to_bay"],
+                     current_tier=r["to_tier"], status="in-yard")
+            emit("audit", event_type="shift", from_position=left, to_position=_position(s),
+                 port_call_id=r["port_call_id"], event_timestamp=r["received_at"], terminal_key=s["terminal_key"],
+                 **audit)
+        else:
+            s["status"] = EVENT_STATUS[r["event_type"]]
+            emit("audit", event_type=r["event_type"], from_position=r["from_position"], to_position=r["to_position"],
+                 port_call_id=r["port_call_id"], event_timestamp=r["event_timestamp"], terminal_key=s["terminal_key"],
+                 **audit)
+    if s is None:
+        state.update(tuple({"last_seq": last_seq, "known": False}.get(n) for n, _ in STATE_FIELDS))
+    else:
+        s.update(last_seq=last_seq, known=True)
+        state.update(tuple(s.get(n) for n, _ in STATE_FIELDS))
+        emit("state", **{n: s.get(n) for n, _ in STATE_FIELDS if n not in ("last_seq", "known")})
+        after = _standing(s)
+        if before != after:
+            if before:
+                emit("block", terminal_key=before[0], current_block=before[1], block_delta=-1)
+            if after:
+                emit("block", terminal_key=after[0], current_block=after[1], block_delta=1)
+    yield pd.DataFrame(out, columns=OUTPUT_NAMES)
+
+
+def _version(batch_id: int) -> str:
+    return f"b{batch_id:012d}"
+
+
+class YardStateStream:
+    """Command files in; audit, rejects, master changes and occupancy out, one version per batch."""
+
+    def __init__(self, spark: SparkSession, target: str, ports: DataFrame, terminals: DataFrame,
+                 carriers: DataFrame, calls: DataFrame, blocks: DataFrame):
+        self.spark = spark
+        self.target = target
+        self.ports, self.terminals, self.carriers, self.calls, self.blocks = ports, terminals, carriers, calls, blocks
+
+    def records(self, commands: DataFrame) -> DataFrame:
+        """The stateful fold as a streaming DataFrame of audit, reject, state and block records."""
+        ship_package(self.spark)
+        validated = yard.validate(commands, self.ports, self.terminals, self.carriers, self.calls, distinct=False)
+        return validated.groupBy("container_number").applyInPandasWithState(
+            _fold_container, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+        )
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        version = _version(batch_id)
+        batch = batch.persist()
+        audit = batch.where("record = 'audit'").select(
+            F.col("seq").alias("event_id"), "container_number", "port_call_id", "event_type", "from_position",
+            "to_position", "operator", "event_timestamp", "created_at", "terminal_key")
+        rejects = batch.where("record = 'reject'").select("seq", "kind", "container_number", "reasons")
+        changes = batch.where("record = 'state'").select(
+            *[F.col(c).cast("decimal(15,2)").alias(c) if c == "cargo_value_usd" else F.col(c)
+              for c in yard.STATE_COLUMNS if c != "vessel_key"],
+            F.lit(None).cast("int").alias("vessel_key")).select(*yard.STATE_COLUMNS)
+        deltas = batch.where("record = 'block'").groupBy(
+            "terminal_key", F.col("current_block").alias("block_code")).agg(F.sum("block_delta").alias("delta"))
+        previous = store.latest_version(self.spark, self.target, OCCUPANCY, before=version)
+        counts = deltas.select("terminal_key", "block_code", F.col("delta").alias("occupied"))
+        if previous is not None:
+            counts = (
+                self.spark.read.parquet(store.table_path(self.target, f"{OCCUPANCY}_counts", previous))
+                .unionByName(counts).groupBy("terminal_key", "block_code").agg(F.sum("occupied").alias("occupied"))
+            )
+        counts_path = store.write_version(counts, self.target, f"{OCCUPANCY}_counts", version)
+        occupancy = yard.yard_occupancy_from_counts(self.blocks, self.spark.read.parquet(counts_path))
+        store.write_version(audit, self.target, AUDIT, version)
+        store.write_version(rejects, self.target, REJECTS, version)
+        store.write_version(changes, self.target, CHANGES, version)
+        store.write_version(occupancy, self.target, OCCUPANCY, version)
+        store.commit(self.spark, self.target, version, [AUDIT, REJECTS, CHANGES, OCCUPANCY, f"{OCCUPANCY}_counts"])
+        batch.unpersist()
+
+    def start(self, source: str, checkpoint: str, files_per_batch: int = 1, available_now: bool = True):
+        stream = (
+            self.spark.readStream.schema(struct_type("yard_commands"))
+            .option("maxFilesPerTrigger", files_per_batch)
+            .parquet(source)
+        )
+        writer = self.records(stream).writeStream.foreachBatch(self.write_batch).option(
+            "checkpointLocation", checkpoint)
+        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+        return writer.start()
+
+    def _appended(self, table: str) -> DataFrame:
+        versions = store.committed(self.spark, self.target).where(F.col("table") == table).select("version")
+        return self.spark.read.parquet(f"{self.target}/{table}").join(versions.distinct(), "version", "left_semi")
+
+    def audit(self) -> DataFrame:
+        return self._appended(AUDIT).drop("version")
+
+    def rejects(self) -> DataFrame:
+        return self._appended(REJECTS).drop("version")
+
+    def snapshot(self) -> DataFrame:
+        """The master: the latest changed row of every container."""
+        latest = self._appended(CHANGES).groupBy("container_number").agg(
+            F.max_by(F.struct(*yard.STATE_COLUMNS), "version").alias("s"))
+        return latest.select("s.*")
+
+    def occupancy(self) -> DataFrame | None:
+        return store.read_latest(self.spark, self.target, OCCUPANCY)
