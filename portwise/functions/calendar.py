@@ -126,6 +126,11 @@ def dim_date(spark: SparkSession, start: dt.date = DEFAULT_START, end: dt.date =
     return spark.createDataFrame(rows, CALENDAR_SCHEMA)
 
 
-def month_grid(calendar: DataFrame) -> DataFrame:
-    """Distinct (year, month) of the calendar with English month name and quarter."""
-    return calendar.select("year", "month", "month_name", "quarter").distinct()
+def calendar_months(start: dt.date = DEFAULT_START, end: dt.date = DEFAULT_END) -> list[tuple[int, int, str]]:
+    """(year, month, English month name) of every calendar month from ``start`` to ``end``."""
+    out = []
+    year, month = start.year, start.month
+    while (year, month) <= (end.year, end.month):
+        out.append((year, month, MONTH_NAMES[month - 1]))
+        year, month = (year + 1, 1) if month == 12 else (year, month + 1)
+    return out

@@ -24,13 +24,21 @@ def kpi_cards(wh: Warehouse) -> DataFrame:
 
 
 def _kpis(calls: DataFrame, cargo: DataFrame) -> DataFrame:
-    teu = cargo.agg(F.coalesce(F.sum("teu_count"), F.lit(0)).cast("bigint").alias("total_teu"))
-    call_kpis = calls.agg(
-        F.count(F.lit(1)).alias("total_calls"),
-        F.count_if(F.col("is_delayed") == 1).alias("delayed"),
+    """One aggregate over both facts stacked (calls flagged, cargo contributing TEU only)."""
+    stacked = calls.select(
+        F.lit(True).alias("is_call"), (F.col("is_delayed") == 1).alias("delayed"), "turnaround_hours",
+        F.lit(None).cast("int").alias("teu_count"),
+    ).unionByName(cargo.select(
+        F.lit(False).alias("is_call"), F.lit(None).cast("boolean").alias("delayed"),
+        F.lit(None).cast("decimal(8,2)").alias("turnaround_hours"), "teu_count",
+    ))
+    totals = stacked.agg(
+        F.coalesce(F.sum("teu_count"), F.lit(0)).cast("bigint").alias("total_teu"),
+        F.count_if(F.col("is_call")).alias("total_calls"),
+        F.count_if(F.col("delayed")).alias("delayed"),
         mean(F.col("turnaround_hours"), 2).alias("avg_turnaround_hours"),
     )
-    return teu.crossJoin(call_kpis).select(
+    return totals.select(
         "total_teu",
         "total_calls",
         pct(F.col("delayed"), F.col("total_calls"), 1, precision=5).alias("delay_rate_pct"),
@@ -160,9 +168,10 @@ def latest_year_share(wh: Warehouse) -> DataFrame:
 def alliance_share(wh: Warehouse) -> DataFrame:
     m = wh.mart("mart_carrier_market_share")
     per_alliance = m.groupBy("alliance").agg(F.sum("carrier_teu").cast("bigint").alias("alliance_teu"))
-    total = m.agg(F.sum("carrier_teu").alias("all_teu"))
-    return per_alliance.crossJoin(total).select(
-        "alliance", "alliance_teu", pct(F.col("alliance_teu"), F.col("all_teu"), 2, precision=7).alias("teu_share_pct")
+    # A handful of alliance rows: the total over them is a window over the whole (tiny) result.
+    all_teu = F.sum("alliance_teu").over(Window.partitionBy())
+    return per_alliance.select(
+        "alliance", "alliance_teu", pct(F.col("alliance_teu"), all_teu, 2, precision=7).alias("teu_share_pct")
     ).orderBy("alliance")
 
 
@@ -248,12 +257,11 @@ def slice_facts(
     cargo_categories: list[str] | None = None,
     direction_keys: list[int] | None = None,
     alliances: list[str] | None = None,
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Calls and cargo under dashboard slicers, plus the one-row window of months they cover.
+) -> tuple[DataFrame, DataFrame, tuple[int, int] | None]:
+    """Calls and cargo under dashboard slicers, plus the (first, last) month index they cover.
 
-    The month window (last ``last_months`` months ending with the latest call month) is a one-row
-    aggregate joined to both facts. Port, year and quarter slicers are plain filters pushed to the
-    scan; category, direction and alliance slice cargo (and alliance also calls) through semi-joins
+    The month window is the last ``last_months`` months ending with the latest call month. Port,
+    year, quarter and month slicers are plain filters pushed to the scan; category, direction and alliance slice cargo (and alliance also calls) through semi-joins
     with the small dimensions.
     """
     calls, cargo = wh.fact_port_calls, wh.fact_cargo_movements
@@ -277,31 +285,28 @@ def slice_facts(
     if quarters is not None:
         calls = calls.where(F.expr("(month - 1) div 3 + 1").isin(quarters))
         cargo = cargo.where(F.expr("(((date_key div 100) % 100) - 1) div 3 + 1").isin(quarters))
-    window = wh.fact_port_calls.agg(F.max(_month_index(F.col("year"), F.col("month"))).alias("last_idx"))
+    window = None
     if last_months is not None:
-        window = window.withColumn("first_idx", F.col("last_idx") - (last_months - 1))
-        calls = calls.join(F.broadcast(window), _month_index(F.col("year"), F.col("month")).between(
-            F.col("first_idx"), F.col("last_idx"))).drop("first_idx", "last_idx")
-        cargo = cargo.join(F.broadcast(window), _month_index(cargo_year, cargo_month).between(
-            F.col("first_idx"), F.col("last_idx"))).drop("first_idx", "last_idx")
-    else:
-        window = window.withColumn("first_idx", F.lit(None).cast("int"))
+        # The latest month is one scalar; filtering on it as a literal lets the scan prune by it.
+        last = wh.fact_port_calls.agg(F.max(_month_index(F.col("year"), F.col("month")))).first()[0]
+        first = last - (last_months - 1)
+        calls = calls.where(_month_index(F.col("year"), F.col("month")).between(first, last))
+        cargo = cargo.where(_month_index(cargo_year, cargo_month).between(first, last))
+        window = (first, last)
     return calls, cargo, window
 
 
-def _month_label(idx):
-    year = F.floor(idx / 12).cast("int")
-    month = F.pmod(idx, F.lit(12)) + 1
-    return F.format_string("%04d-%02d", year, month)
+def _month_label(idx: int) -> str:
+    return f"{idx // 12:04d}-{idx % 12 + 1:02d}"
 
 
 def apply_slicers(wh: Warehouse, port_key: int = 1, last_months: int = 12, **slicers) -> DataFrame:
     """Headline figures for one port over the last ``last_months`` months of data (further slicers:
     see :func:`slice_facts`)."""
-    calls, cargo, window = slice_facts(wh, port_keys=[port_key], last_months=last_months, **slicers)
-    return F.broadcast(window).crossJoin(_kpis(calls, cargo)).select(
-        _month_label(F.col("first_idx")).alias("first_month"),
-        _month_label(F.col("last_idx")).alias("last_month"),
+    calls, cargo, (first, last) = slice_facts(wh, port_keys=[port_key], last_months=last_months, **slicers)
+    return _kpis(calls, cargo).select(
+        F.lit(_month_label(first)).alias("first_month"),
+        F.lit(_month_label(last)).alias("last_month"),
         "total_teu", "total_calls", "delay_rate_pct", "avg_turnaround_hours",
     )
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import bands
-from ..functions.calendar import month_grid
+from ..functions.calendar import calendar_months
 from ..functions.exact import div_round, mean, pct, round_half
 from ..sources.warehouse import Warehouse
 
@@ -70,9 +70,14 @@ def _direction_teu() -> list[Column]:
 
 
 def _port_month_grid(wh: Warehouse) -> DataFrame:
-    """Every port × calendar month; both sides are small fixed-size tables."""
-    ports = wh.dim_port.select("port_key", "port_name", "country_name", "continent", "port_type")
-    return ports.crossJoin(F.broadcast(month_grid(wh.calendar)))
+    """Every port × calendar month of the warehouse's range: each port row expanded by the months."""
+    months = F.explode(F.array(*[
+        F.struct(F.lit(y).alias("year"), F.lit(m).alias("month"), F.lit(name).alias("month_name"),
+                 F.lit((m - 1) // 3 + 1).alias("quarter"))
+        for y, m, name in calendar_months(wh.calendar_start, wh.calendar_end)
+    ])).alias("m")
+    ports = wh.dim_port.select("port_key", "port_name", "country_name", "continent", "port_type", months)
+    return ports.select("port_key", "port_name", "country_name", "continent", "port_type", "m.*")
 
 
 def _monthly_cargo(cargo: DataFrame) -> DataFrame:

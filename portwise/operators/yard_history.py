@@ -132,8 +132,9 @@ def daily_yard_occupancy(commands: DataFrame, validated: DataFrame, blocks: Data
         "is_standing", F.col("is_standing") & F.col("current_block").isNotNull()
     ).withColumn("block_code", F.col("current_block"))
     deltas = _changes(states, "is_standing", ["terminal_key", "block_code"])
-    # Active blocks × days of the log: both bounded by the yard and the calendar, not by the log.
-    grid = active_blocks(blocks).crossJoin(F.broadcast(_days(commands)))
+    # Every active block expanded by the days of the log: the grid is the size of the output.
+    first_day, last_day = day_range(commands).first()
+    grid = active_blocks(blocks).withColumn("day", F.explode(F.sequence(F.lit(first_day), F.lit(last_day))))
     per_block = Window.partitionBy("yard_block_id").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     capacity = (F.col("row_count") * F.col("bay_count") * F.col("tier_count")).cast("int")
     occupied = F.sum(F.coalesce(F.col("delta"), F.lit(0))).over(per_block).cast("bigint")
