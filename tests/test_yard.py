@@ -153,3 +153,38 @@ def test_event_history_keeps_newest(spark):
     log = log.withColumn("port_call_id", F.lit(None).cast("long")).withColumn("created_at", F.col("event_timestamp"))
     top = yard.event_history(log, 5).orderBy("rank_in_history").collect()
     assert [r.event_id for r in top] == [59, 39, 19, 58, 38]
+
+
+def _day(ts):
+    return ts.astimezone(UTC).date()
+
+
+def test_daily_occupancy_and_day_by_day_master_match_replays(spark, data_root, tmp_path):
+    from portwise.plans import jobs, publishing
+
+    path = os.path.join(data_root, "sf0.001")
+    wh = Warehouse.open(spark, path)
+    cmds = [r.asDict() for r in wh.yard_commands.collect()]
+    keys = _keys(wh)
+    days = sorted({_day(c["received_at"]) for c in cmds})
+    active = [b.asDict() for b in wh.ops_yard_block.collect() if b["is_active"] is not False]
+    daily = {(r.day, r.yard_block_id): r.occupied for r in jobs.daily_yard_occupancy(spark, path).collect()}
+    assert len(daily) == ((days[-1] - days[0]).days + 1) * len(active)
+    for day in (days[0], days[len(days) // 2], days[-1]):
+        state, _, _ = replay([c for c in cmds if _day(c["received_at"]) <= day], *keys)
+        for b in active:
+            expected = sum(1 for s in state.values() if s["terminal_key"] == b["terminal_key"]
+                           and s["current_block"] == b["block_code"] and s["status"] not in ("departed", "loaded"))
+            assert daily[(day, b["yard_block_id"])] == expected
+    counts = {r.day: (r.known_containers, r.in_terminal_containers)
+              for r in publishing.incremental_container_state(spark, path, out=str(tmp_path / "daily")).collect()}
+    state, by_day = {}, {}
+    for c in cmds:
+        by_day.setdefault(_day(c["received_at"]), []).append(c)
+    day, seen = days[0], set()
+    while day <= days[-1]:
+        todo = [c for c in by_day.get(day, []) if c["seq"] not in seen]
+        seen |= {c["seq"] for c in todo}
+        state, _, _ = replay(todo, *keys, state=state)
+        assert counts[day] == (len(state), sum(1 for s in state.values() if s["status"] not in ("departed", "loaded")))
+        day += dt.timedelta(days=1)
