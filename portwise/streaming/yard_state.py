@@ -52,6 +52,7 @@ OUTPUT_SCHEMA = ", ".join(f"{n} {t}" for n, t in OUTPUT_FIELDS)
 OUTPUT_NAMES = [n for n, _ in OUTPUT_FIELDS]
 
 AUDIT, REJECTS, CHANGES, OCCUPANCY = "container_event_log", "rejected_commands", "container_changes", "yard_occupancy"
+BASE = "container_base"
 
 
 INT_FIELDS = ("seq", "size_feet", "port_key", "terminal_key", "carrier_key", "to_row", "to_bay", "to_tier",
@@ -162,10 +163,11 @@ class YardStateStream:
     """Command files in; audit, rejects, master changes and occupancy out, one version per batch."""
 
     def __init__(self, spark: SparkSession, target: str, ports: DataFrame, terminals: DataFrame,
-                 carriers: DataFrame, calls: DataFrame, blocks: DataFrame):
+                 carriers: DataFrame, calls: DataFrame, blocks: DataFrame, compact_every: int = 50):
         self.spark = spark
         self.target = target
         self.ports, self.terminals, self.carriers, self.calls, self.blocks = ports, terminals, carriers, calls, blocks
+        self.compact_every = compact_every
 
     def records(self, commands: DataFrame) -> DataFrame:
         """The stateful fold as a streaming DataFrame of audit, reject, state and block records."""
@@ -203,6 +205,14 @@ class YardStateStream:
         store.write_version(occupancy, self.target, OCCUPANCY, version)
         store.commit(self.spark, self.target, version, [AUDIT, REJECTS, CHANGES, OCCUPANCY, f"{OCCUPANCY}_counts"])
         batch.unpersist()
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            self.compact(version)
+
+    def compact(self, through: str) -> None:
+        """Write the master as of batch version ``through`` as a base, so reads skip older changes."""
+        base_version = f"{through}-base"
+        store.write_version(self.snapshot(), self.target, BASE, base_version)
+        store.commit(self.spark, self.target, base_version, [BASE])
 
     def start(self, source: str, checkpoint: str, files_per_batch: int = 1, available_now: bool = True):
         stream = (
@@ -226,8 +236,14 @@ class YardStateStream:
         return self._appended(REJECTS).drop("version")
 
     def snapshot(self) -> DataFrame:
-        """The master: the latest changed row of every container."""
-        latest = self._appended(CHANGES).groupBy("container_number").agg(
+        """The master: the latest row of every container (from the last base and later changes)."""
+        changes = self._appended(CHANGES)
+        base_version = store.latest_version(self.spark, self.target, BASE)
+        if base_version is not None:
+            base = self.spark.read.parquet(store.table_path(self.target, BASE, base_version))
+            changes = changes.where(F.col("version") > base_version).unionByName(
+                base.withColumn("version", F.lit(base_version)))
+        latest = changes.groupBy("container_number").agg(
             F.max_by(F.struct(*yard.STATE_COLUMNS), "version").alias("s"))
         return latest.select("s.*")
 
