@@ -258,7 +258,13 @@ def incremental_container_state(spark: SparkSession, path: str, out: str | None
         states = states.where(F.col("day") > F.lit(last_day))
     changed = states.where("exists").select("day", *yard.STATE_COLUMNS, "is_standing")
     version = store.new_version()
-    changed.write.mode("overwrite").partitionBy("day").parquet(store.table_path(out, "snapshots", version))
+    # Range-partitioned on (day, container) so each task writes a slice of one or two days: few files
+    # per day, and a busy day is still spread over several tasks.
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    (
+        changed.repartitionByRange(partitions, "day", "container_number")
+        .write.mode("overwrite").partitionBy("day").parquet(store.table_path(out, "snapshots", version))
+    )
     store.commit(spark, out, version, ["snapshots"])
     committed = store.committed(spark, out).where(F.col("table") == "snapshots").select("version").distinct()
     history = spark.read.parquet(f"{out}/snapshots").join(committed, "version", "left_semi").withColumn(
