@@ -68,26 +68,19 @@ def utc_day(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
 
 
-def distinct_commands(cmds: DataFrame) -> DataFrame:
-    """One row per seq (rows sharing a seq are copies) with the container number upper-cased."""
-    return cmds.select(*COMMAND_COLUMNS).dropDuplicates(["seq"]).withColumn(
-        "container_number", F.upper("container_number")
-    )
-
-
 def validate(
-    cmds: DataFrame, ports: DataFrame, terminals: DataFrame, carriers: DataFrame, calls: DataFrame,
-    distinct: bool = True,
+    cmds: DataFrame, ports: DataFrame, terminals: DataFrame, carriers: DataFrame, calls: DataFrame
 ) -> DataFrame:
-    """Distinct commands with ``reasons`` (the request rules each one breaks) and ``valid``.
-
-    Dimension lookups are joins against small tables. The call lookup is a join on port_call_id;
-    commands without a call id get a distinct negative key so they spread over tasks instead of
-    all hashing to the partition of NULL. With ``distinct=False`` copies of a seq are kept (a
-    stateful consumer drops them itself).
+    """Commands with the container number upper-cased, ``reasons`` (the request rules each one
+    breaks) and ``valid``.
+
+    Copies of a seq are kept here: first/last-by-seq aggregates are unaffected by them, and the
+    fold drops them after its one shuffle by container (copies share container and seq), so the
+    log is never shuffled by seq just to deduplicate it. Dimension lookups are joins against small
+    tables. The call lookup is a join on port_call_id; commands without a call id get a distinct
+    negative key so they spread over tasks instead of all hashing to the partition of NULL.
     """
-    c = distinct_commands(cmds) if distinct else cmds.select(*COMMAND_COLUMNS).withColumn(
-        "container_number", F.upper("container_number"))
+    c = cmds.select(*COMMAND_COLUMNS).withColumn("container_number", F.upper("container_number"))
     port_ok = ports.select("port_key", F.lit(True).alias("_port_ok")).dropDuplicates(["port_key"])
     terminal_ok = terminals.select("terminal_key", F.lit(True).alias("_terminal_ok")).dropDuplicates(["terminal_key"])
     carrier_ok = carriers.select("carrier_key", F.lit(True).alias("_carrier_ok")).dropDuplicates(["carrier_key"])
@@ -125,8 +118,8 @@ def validate(
 
 
 def command_reasons(validated: DataFrame) -> DataFrame:
-    """validate_commands: one row per (seq, reason) of every invalid command."""
-    return validated.select("seq", F.explode("reasons").alias("reason"))
+    """validate_commands: one row per (seq, reason) of every invalid command (copies count once)."""
+    return validated.select("seq", F.explode("reasons").alias("reason")).distinct()
 
 
 def _length_between(col: Column, lo: int, hi: int) -> Column:
@@ -241,10 +234,15 @@ def fold(validated: DataFrame, prior: DataFrame | None = None, width: int | None
     ``placed_before`` (the position the container held before it). Running values are computed per
     (container, seq bucket), see :func:`portwise.functions.ordering.carry_forward`.
     """
-    rows = _union_prior(validated, prior)
     if width is None:
         width = ordering.bucket_width(validated, "seq")
-    rows = rows.withColumn("_bucket", ordering.bucket_of(F.col("seq"), width))
+    # One shuffle by (container, seq range) serves the copy removal and both running passes.
+    rows = (
+        _union_prior(validated, prior)
+        .withColumn("_bucket", ordering.bucket_of(F.col("seq"), width))
+        .repartition("container_number", "_bucket")
+        .dropDuplicates(["container_number", "_bucket", "seq"])
+    )
     gate = F.when(F.col("_is_gate"), F.struct(F.col("seq").alias("seq"), F.col("terminal_key").alias("terminal")))
     step1 = ordering.carry_forward(rows, "container_number", "seq", "_bucket", [ordering.Carry("_gate", gate, True)])
     kind = F.col("kind")
@@ -324,7 +322,7 @@ def gate_in_upsert(validated: DataFrame) -> DataFrame:
     agg = gates.groupBy("container_number").agg(
         F.min_by(first, seq).alias("f"),
         F.max_by(F.struct("port_key", "terminal_key"), seq).alias("l"),
-        F.count(F.lit(1)).alias("gate_in_count"),
+        F.count_distinct(seq).alias("gate_in_count"),
     )
     return agg.select(
         "container_number", "f.iso_type_code", "f.size_feet", F.lit("on-terminal").alias("status"),

@@ -172,7 +172,7 @@ class YardStateStream:
     def records(self, commands: DataFrame) -> DataFrame:
         """The stateful fold as a streaming DataFrame of audit, reject, state and block records."""
         ship_package(self.spark)
-        validated = yard.validate(commands, self.ports, self.terminals, self.carriers, self.calls, distinct=False)
+        validated = yard.validate(commands, self.ports, self.terminals, self.carriers, self.calls)
         return validated.groupBy("container_number").applyInPandasWithState(
             _fold_container, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
         )
