@@ -337,12 +337,17 @@ def lookup_containers(state: DataFrame, numbers: DataFrame) -> DataFrame:
     return state.join(requested, "container_number", "left_semi")
 
 
-def event_history(log: DataFrame, limit: int = 50) -> DataFrame:
+def event_history(log: DataFrame, limit: int = 50, numbers: DataFrame | None = None) -> DataFrame:
     """The newest ``limit`` audit rows per container by event time (ties: newer event id first).
 
-    A row_number filter over a window: Spark plans it with a per-task group limit before the
-    shuffle, so a container with a huge history ships at most ``limit`` rows per task.
+    ``numbers`` (first column, upper-cased) restricts the history to the requested containers;
+    unknown numbers give no rows. A row_number filter over a window: Spark plans it with a per-task
+    group limit before the shuffle, so a container with a huge history ships at most ``limit`` rows
+    per task.
     """
+    if numbers is not None:
+        requested = numbers.select(F.upper(F.col(numbers.columns[0])).alias("container_number")).distinct()
+        log = log.join(requested, "container_number", "left_semi")
     newest = Window.partitionBy("container_number").orderBy(F.desc("event_timestamp"), F.desc("event_id"))
     return (
         log.withColumn("rank_in_history", F.row_number().over(newest))

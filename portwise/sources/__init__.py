@@ -1,0 +1 @@
+"""Reading and writing: the warehouse folder, CSV files and versioned published tables."""

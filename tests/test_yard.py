@@ -188,3 +188,14 @@ def test_daily_occupancy_and_day_by_day_master_match_replays(spark, data_root, t
         state, _, _ = replay(todo, *keys, state=state)
         assert counts[day] == (len(state), sum(1 for s in state.values() if s["status"] not in ("departed", "loaded")))
         day += dt.timedelta(days=1)
+
+
+def test_event_history_for_requested_numbers(spark):
+    log = spark.createDataFrame(
+        [(1, "C1", dt.datetime(2024, 1, 1, tzinfo=UTC)), (2, "C2", dt.datetime(2024, 1, 2, tzinfo=UTC))],
+        "event_id long, container_number string, event_timestamp timestamp")
+    for c in ("event_type", "from_position", "to_position", "operator"):
+        log = log.withColumn(c, F.lit(None).cast("string"))
+    log = log.withColumn("port_call_id", F.lit(None).cast("long")).withColumn("created_at", F.col("event_timestamp"))
+    asked = spark.createDataFrame([("c2",), ("C9",)], "n string")
+    assert [r.event_id for r in yard.event_history(log, 50, asked).collect()] == [2]
