@@ -13,6 +13,9 @@ REFERENCE_SQL = (
     "mart_vessel_performance",
     "mart_carrier_market_share",
     "trade_balance",
+    "seasonality_index",
+    "carrier_dwell",
+    "carrier_delay_rate",
     "kpi_cards",
     "delay_heatmap",
     "weight_per_teu_outliers",
