@@ -16,6 +16,9 @@ REFERENCE_SQL = (
     "seasonality_index",
     "carrier_dwell",
     "carrier_delay_rate",
+    "mart_cargo_by_route_and_direction",
+    "annual_throughput",
+    "apply_slicers",
     "kpi_cards",
     "delay_heatmap",
     "weight_per_teu_outliers",
