@@ -19,6 +19,9 @@ REFERENCE_SQL = (
     "mart_cargo_by_route_and_direction",
     "annual_throughput",
     "apply_slicers",
+    "container_state",
+    "rejected_commands",
+    "yard_occupancy",
     "kpi_cards",
     "delay_heatmap",
     "weight_per_teu_outliers",
