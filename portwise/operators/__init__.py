@@ -22,6 +22,14 @@ REFERENCE_SQL = (
     "container_state",
     "rejected_commands",
     "yard_occupancy",
+    "container_event_log",
+    "move_containers",
+    "record_events",
+    "gate_in_upsert",
+    "reserve_maintenance",
+    "assign_surrogate_keys",
+    "active_maintenance",
+    "maintenance_conflicts",
     "kpi_cards",
     "delay_heatmap",
     "weight_per_teu_outliers",
