@@ -30,6 +30,22 @@ REFERENCE_SQL = (
     "assign_surrogate_keys",
     "active_maintenance",
     "maintenance_conflicts",
+    "teu_by_direction",
+    "cargo_mix",
+    "value_vs_weight",
+    "hazardous_trend",
+    "top_routes_by_teu",
+    "annual_teu_by_port",
+    "capacity_gauge",
+    "monthly_teu_trend",
+    "alliance_share",
+    "latest_year_share",
+    "carrier_share_for_year",
+    "size_class_teu",
+    "dwell_by_size_and_alliance",
+    "terminal_efficiency_rank",
+    "top_congested_routes",
+    "slowest_calls",
     "kpi_cards",
     "delay_heatmap",
     "weight_per_teu_outliers",
