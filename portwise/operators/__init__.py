@@ -46,6 +46,12 @@ REFERENCE_SQL = (
     "terminal_efficiency_rank",
     "top_congested_routes",
     "slowest_calls",
+    "check_unique",
+    "check_foreign_keys",
+    "placement_violations",
+    "lookup_containers",
+    "event_history",
+    "call_duration_reconcile",
     "kpi_cards",
     "delay_heatmap",
     "weight_per_teu_outliers",
