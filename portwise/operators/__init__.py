@@ -52,6 +52,8 @@ REFERENCE_SQL = (
     "lookup_containers",
     "event_history",
     "call_duration_reconcile",
+    "mart_port_throughput",
+    "carrier_share_trend",
     "kpi_cards",
     "delay_heatmap",
     "weight_per_teu_outliers",
