@@ -54,6 +54,11 @@ REFERENCE_SQL = (
     "call_duration_reconcile",
     "mart_port_throughput",
     "carrier_share_trend",
+    "write_partitioned_facts",
+    "yard_batch_apply",
+    "analysis_report",
+    "dashboard_refresh",
+    "materialise_marts",
     "kpi_cards",
     "delay_heatmap",
     "weight_per_teu_outliers",
