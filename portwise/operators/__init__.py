@@ -59,6 +59,8 @@ REFERENCE_SQL = (
     "analysis_report",
     "dashboard_refresh",
     "materialise_marts",
+    "calendar_dim_date",
+    "mart_vessel_dwell_analysis",
     "kpi_cards",
     "delay_heatmap",
     "weight_per_teu_outliers",
