@@ -61,6 +61,8 @@ REFERENCE_SQL = (
     "materialise_marts",
     "calendar_dim_date",
     "mart_vessel_dwell_analysis",
+    "stg_port_calls",
+    "stg_cargo_movements",
     "kpi_cards",
     "delay_heatmap",
     "weight_per_teu_outliers",
