@@ -63,6 +63,10 @@ REFERENCE_SQL = (
     "mart_vessel_dwell_analysis",
     "stg_port_calls",
     "stg_cargo_movements",
+    "warehouse_full_load",
+    "daily_yard_occupancy",
+    "csv_export",
+    "incremental_container_state",
     "kpi_cards",
     "delay_heatmap",
     "weight_per_teu_outliers",
