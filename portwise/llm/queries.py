@@ -5,10 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from portwise.llm import personal_data as pii
+from portwise.llm import secrets
 from portwise.llm.language import identify_languages
 from portwise.llm.near_duplicates import near_duplicates
 from portwise.llm.packing import MAX_TOKENS, pack
+from portwise.llm.personal_data import find_personal_data
 from portwise.llm.repetition import repetition_rules
+from portwise.llm.sharding import shard_by_bytes
+from portwise.llm.spans import count_kind, of_kinds, spans_text
 from portwise.llm.tokens import token_pieces
 from portwise.session import ship_package
 
@@ -46,3 +51,39 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Group of near copies of every document, on two-word shingles; the first of a group is kept."""
     found = near_duplicates(_table(spark, folder, "documents"), words=2)
     return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def byte_balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in eight shards of nearly equal bytes."""
+    text = F.coalesce("text", F.lit(""))
+    docs = _table(spark, folder, "documents").select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"), F.xxhash64("text").alias("text_hash"),
+        F.lit("bytes").alias("law"),
+    )
+    placed = shard_by_bytes(docs, F.col("size"), F.col("text_hash"))
+    return placed.select(
+        "doc_id", "size", "text_crc32", "law", "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data found in every document, counted by kind and as spans."""
+    found = find_personal_data(_table(spark, folder, "documents"))
+    fixed = of_kinds(F.col("spans"), pii.KINDS)
+    return found.select(
+        "doc_id", *[count_kind(F.col("spans"), k).alias(f"n_{k}") for k in pii.KINDS],
+        F.sha2(spans_text(fixed, pii.KINDS, kind_first=True), 256).alias("base_sha256"),
+        spans_text(F.col("spans"), [*pii.KINDS, pii.LABELLED], kind_first=True).alias("spans"),
+    )
+
+
+def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets found in every document, counted by kind and as spans."""
+    docs = _table(spark, folder, "documents")
+    found = docs.select("doc_id", secrets.find_secrets(F.col("text"), secrets.learn_secrets(docs)).alias("spans"))
+    return found.select(
+        "doc_id", *[count_kind(F.col("spans"), k).alias(f"n_{k}") for k in secrets.KINDS],
+        F.sha2(spans_text(of_kinds(F.col("spans"), secrets.KINDS), secrets.KINDS), 256).alias("base_sha256"),
+        spans_text(F.col("spans"), [*secrets.KINDS, secrets.LEARNT]).alias("spans"),
+    )

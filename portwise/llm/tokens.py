@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +18,9 @@ from pyspark.sql import functions as F
 
 VOCABULARY = "word_bpe_49k.json"
 SEPARATOR_ID = 0
-MAX_KNOWN_WORDS = 700_000
+MAX_KNOWN_WORDS = 1_000_000
 LONG_WORD = 64
+GROUP = 64
 BLOCK = 256
 _CLOSING = b".,;:!?"
 
@@ -31,21 +33,48 @@ class WordIds:
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.for_letters = Tokenizer.from_file(path)  # the same merges without the steps letters don't need
+        self.for_letters.normalizer = normalizers.Sequence([])
+        self.for_letters.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
+        )
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends[[k for word, k in vocabulary.items() if word.endswith("</w>")]] = True
         self.known: dict[bytes, bytes] = {}
 
-    def _encode(self, words: list[bytes]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
+    def _encode(self, words: list[bytes]) -> dict[bytes, bytes]:
+        """Ids of each word. Lower-case words go in groups, as each ends with a word-end token."""
+        found, alone, letters = {}, [], []
+        for word in words:
+            text = word.decode()
+            simple = text.isalpha() and text.islower() and is_normalized("NFC", text)
+            (letters if simple else alone).append(word)
+        groups = [letters[i : i + GROUP] for i in range(0, len(letters), GROUP)]
+        for group, ids in zip(groups, self._ids(self.for_letters, [b" ".join(g) for g in groups])):
+            cuts = (4 * np.flatnonzero(self.ends[ids]) + 4).tolist()
+            if len(cuts) == len(group):
+                ids = ids.tobytes()
+                found.update((w, ids[i:k]) for w, i, k in zip(group, [0, *cuts], cuts))
+            else:
+                alone += group
+        found.update((w, ids.tobytes()) for w, ids in zip(alone, self._ids(self.tokenizer, alone)))
+        return found
+
+    @staticmethod
+    def _ids(tokenizer, texts: list[bytes]) -> list[np.ndarray]:
+        found = tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)
+        return [np.array(x.ids, "<u4") for x in found]
 
     def _learn(self, words: set[bytes]) -> dict[bytes, bytes]:
         """Ids of new words. A mark that closes a word is a token of its own after a letter."""
         closed = {w for w in words if w[-1] in _CLOSING and w[-2:-1].isalpha()}
         plain = (words - closed) | {w[:-1] for w in closed} | {w[-1:] for w in closed}
         plain = [w for w in plain if w not in self.known]
-        found = dict(zip(plain, self._encode(plain)))
+        found = self._encode(plain)
         if len(self.known) + len(found) + len(closed) > MAX_KNOWN_WORDS:
             found |= {w: self.known[w] for x in closed for w in (x[:-1], x[-1:]) if w in self.known}
             self.known.clear()
