@@ -7,8 +7,8 @@ each other in all 81 tables once in about 5,000 times, more similar ones hardly
 
 Texts with equal sets are one class from the start. In each table's buckets the classes are compared
 with one of them, not all with all; what that links is one component. Buckets that still hold several
-components are tried again with another class to compare with, and at last compare every class with
-those of other components. A class is linked only when the whole sets are similar enough.
+components are tried again, each with a class of its own choice to compare with, so a class meets many;
+at last every class left meets those of other components. A class is linked only when the whole sets are similar enough.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from portwise.llm.shingles import mix, shingle_chunks
 
 GROUPS = 9
 PER_GROUP = 2
-PIVOT_ROUNDS = 3
+PIVOT_ROUNDS = 2
 
 _HASHES = np.random.default_rng(11).integers(1, 2**63, 2 * GROUPS * PER_GROUP, np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -130,7 +130,7 @@ def near_duplicates(
     )
     links = []
     for turn in range(PIVOT_ROUNDS + 1):
-        pivot = F.min_by(F.struct("id", "n", "component"), F.xxhash64("id", F.lit(turn)))
+        pivot = F.min_by(F.struct("id", "n", "component"), F.xxhash64("id", F.col("key") if turn else F.lit(0)))
         mixed = members.groupBy("key").agg(
             F.min("component").alias("low"), F.max("component").alias("high"), pivot.alias("other")
         ).where("low < high")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,9 @@ from portwise.llm.repetition import repetition_rules
 from portwise.llm.sharding import shard_by_bytes
 from portwise.llm.spans import count_kind, of_kinds, spans_text
 from portwise.llm.tokens import token_pieces
-from portwise.session import ship_package
+from portwise.llm.vector_search import nearest
+from portwise.llm.web_archive import read_records, write_archive
+from portwise.session import scratch_path, ship_package
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -87,3 +91,21 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(spans_text(of_kinds(F.col("spans"), secrets.KINDS), secrets.KINDS), 256).alias("base_sha256"),
         spans_text(F.col("spans"), [*secrets.KINDS, secrets.LEARNT]).alias("spans"),
     )
+
+
+def web_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page written to web archives with an index, then read back by byte ranges."""
+    target = archive_folder(spark)
+    index = write_archive(_table(spark, folder, "pages"), target, datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ"))
+    return read_records(index, target, payloads=False).drop("payload")
+
+
+def archive_folder(spark: SparkSession) -> str:
+    """A new folder for archives below the shared one, as a URI."""
+    path = scratch_path(spark, "archive")
+    return path if ":" in path else f"file://{path}"
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest others of every twentieth vector by inner product."""
+    return nearest(_table(spark, folder, "embeddings"), lambda vec_id: vec_id % 20 == 0)
