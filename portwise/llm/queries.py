@@ -14,6 +14,7 @@ from portwise.llm.near_duplicates import near_duplicates
 from portwise.llm.packing import MAX_TOKENS, pack
 from portwise.llm.personal_data import find_personal_data
 from portwise.llm.repetition import repetition_rules
+from portwise.llm.sentence_pieces import encode_texts
 from portwise.llm.sharding import shard_by_bytes
 from portwise.llm.spans import count_kind, of_kinds, spans_text
 from portwise.llm.tokens import token_pieces
@@ -109,3 +110,9 @@ def archive_folder(spark: SparkSession) -> str:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest others of every twentieth vector by inner product."""
     return nearest(_table(spark, folder, "embeddings"), lambda vec_id: vec_id % 20 == 0)
+
+
+def sentence_piece_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """SentencePiece ids of every whole document."""
+    found = encode_texts(_table(spark, folder, "documents"))
+    return found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids")

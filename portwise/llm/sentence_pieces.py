@@ -120,3 +120,15 @@ def encode_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         F.sort_array(F.collect_list(F.when(F.col("unit").isNotNull(), F.struct("place", "ids")))).alias("parts")
     )
     return placed.select(F.col("id").alias(id_col), F.flatten(F.transform("parts", lambda p: p["ids"])).alias("ids"))
+
+
+def decode_ids(rows: DataFrame, id_col: str = "doc_id", ids_col: str = "ids", model_file: str | None = None) -> DataFrame:
+    """``id_col`` and the ``text`` that each row's ids spell. No ids spell an empty text."""
+    pieces = rows.sparkSession.createDataFrame([r[:2] for r in piece_table(model_file)], "piece string, token int")
+    tokens = rows.select(F.col(id_col).alias("id"), F.posexplode_outer(ids_col).alias("place", "token"))
+    spelt = F.coalesce(F.hex(F.encode("piece", "UTF-8")), F.lpad(F.hex((F.col("token") - 3).cast("long")), 2, "0"))
+    parts = tokens.join(F.broadcast(pieces), "token", "left").groupBy("id").agg(
+        F.sort_array(F.collect_list(F.when(F.col("token").isNotNull(), F.struct("place", spelt.alias("hex"))))).alias("parts")
+    )
+    text = F.decode(F.unhex(F.concat_ws("", F.transform("parts", lambda p: p["hex"]))), "UTF-8")
+    return parts.select(F.col("id").alias(id_col), F.substring(F.translate(text, SPACE, " "), 2, NEVER).alias("text"))
