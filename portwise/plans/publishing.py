@@ -7,9 +7,10 @@ marts) are written once and read back, which also cuts the lineage of the later
 
 from __future__ import annotations
 
+from datetime import timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import analysis, dashboards, marts, quality, yard, yard_history
@@ -181,25 +182,27 @@ def warehouse_load_with_quarantine(spark: SparkSession, path: str, out: str | No
     return spark.createDataFrame(rows, "table_name string, rows_loaded bigint, rows_quarantined bigint")
 
 
-def append_load(spark: SparkSession, target: str, existing: dict[str, DataFrame], batch: dict[str, DataFrame]) -> DataFrame:
+def append_load(spark: SparkSession, target: str, batch: dict[str, DataFrame]) -> DataFrame:
     """Append a batch of fact rows to the warehouse at ``target``, all or nothing.
 
     A batch row fails when its key already exists or occurs twice in the batch; any failure leaves
-    the warehouse unchanged. Returns the failing keys as (table_name, row_key, reason).
+    the warehouse unchanged. The tables of a batch are one version, visible once all are written
+    (read them with :func:`store.read_all`). Returns the failing keys as (table_name, row_key, reason).
     """
     failures = []
     for t, rows in batch.items():
         key = key_column(t)
         keys = rows.select(key)
-        repeated = keys.groupBy(key).count().where("count > 1").select(key)
-        present = keys.join(existing[t].select(key).distinct(), key, "left_semi")
-        failures.append(repeated.unionByName(present).distinct().select(
+        failing = keys.groupBy(key).count().where("count > 1").select(key)
+        existing = store.read_all(spark, target, t)
+        if existing is not None:
+            failing = failing.unionByName(keys.join(existing.select(key), key, "left_semi"))
+        failures.append(failing.distinct().select(
             F.lit(t).alias("table_name"), F.col(key).cast("bigint").alias("row_key"),
             F.lit("duplicate key").alias("reason")))
     failed = reduce(lambda a, b: a.unionByName(b), failures)
-    if failed.limit(1).count() == 0:
-        for t, rows in batch.items():
-            rows.write.mode("append").parquet(f"{target}/{t}")
+    if failed.isEmpty():
+        store.publish(spark, target, batch)
     return failed
 
 
@@ -230,43 +233,60 @@ def merge_container_state(spark: SparkSession, root: str, batch: DataFrame, wh:
     return spark.read.parquet(store.table_path(root, "container_state", version))
 
 
+def _snapshot_history(spark: SparkSession, root: str) -> DataFrame | None:
+    """End-of-day rows of the newest run that covers each day; None before the first run."""
+    runs = store.read_all(spark, root, "runs")
+    if runs is None:
+        return None
+    later = Window.orderBy("run").rowsBetween(1, Window.unboundedFollowing)  # one row per run
+    valid = runs.withColumn("until", F.min("from_day").over(later))
+    rows = spark.read.parquet(f"{root}/snapshots").join(F.broadcast(valid), F.col("version") == F.col("run"))
+    return rows.where(F.col("until").isNull() | (F.col("day") < F.col("until"))).drop("version", *valid.columns)
+
+
 def incremental_container_state(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
     """Build the master day by day, each day folded onto the previous one; daily container counts.
 
-    Every run appends, as one committed version partitioned by day, the end-of-day rows of the
-    containers that changed on each day not yet written; the snapshot of a day is the latest row per
-    container up to it. A rerun starts after the last written day, from that day's snapshot.
+    Every run writes, as one committed version partitioned by day, the end-of-day rows of the
+    containers that changed on each day; the snapshot of a day is the latest row per container up to
+    it. A rerun finds the earliest day with commands that no run has folded, starts from the snapshot
+    before it and replaces the rows from that day on, so a day that was only half received is completed.
     """
     out = out or scratch_path(spark, "daily")
     wh = Warehouse.open(spark, path)
     commands = wh.yard_commands
     day = yard.utc_day(F.col("received_at"))
-    log = store.committed(spark, out).where(F.col("table") == "snapshots")
-    written = None
-    if log.limit(1).count() > 0:
-        written = spark.read.parquet(f"{out}/snapshots").join(
-            log.select("version").distinct(), "version", "left_semi")
-    last_day = written.agg(F.max("day")).first()[0] if written is not None else None
-    prior = None
-    todo = commands
-    if last_day is not None:
-        latest = written.groupBy("container_number").agg(F.max_by(F.struct(*yard.STATE_COLUMNS), "day").alias("s"))
-        prior = latest.select("s.*")
-        todo = commands.where(day > F.lit(last_day))
-    states = yard_history.daily_states(validated_commands(wh, todo), yard_history.DAY_THEN_SEQ, prior, last_day)
-    if last_day is not None:
-        states = states.where(F.col("day") > F.lit(last_day))
+    received = commands.groupBy(day.alias("day")).agg(F.count_distinct("seq").alias("commands"))
+    history = _snapshot_history(spark, out)
+    prior = before = None
+    if history is not None:
+        folded = store.read_latest(spark, out, "folded_days").select("day", F.col("commands").alias("folded"))
+        missing = received.join(folded, "day", "left").where(~F.col("commands").eqNullSafe(F.col("folded")))
+        first = missing.agg(F.min("day")).first()[0]
+        if first is None:
+            return yard_history.daily_container_counts(commands, history.withColumn("exists", F.lit(True)))
+        earlier = history.where(F.col("day") < F.lit(first))
+        if not earlier.isEmpty():
+            before = first - timedelta(days=1)
+            prior = earlier.groupBy("container_number").agg(
+                F.max_by(F.struct(*yard.STATE_COLUMNS), "day").alias("s")).select("s.*")
+        commands_left = commands.where(day >= F.lit(first))
+    else:
+        first, commands_left = received.agg(F.min("day")).first()[0], commands
+    states = yard_history.daily_states(validated_commands(wh, commands_left), yard_history.DAY_THEN_SEQ, prior, before)
+    if before is not None:
+        states = states.where(F.col("day") > F.lit(before))
     changed = states.where("exists").select("day", *yard.STATE_COLUMNS, "is_standing")
     version = store.new_version()
     # Range-partitioned on (day, container) so each task writes a slice of one or two days: few files
     # per day, and a busy day is still spread over several tasks.
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     (
-        changed.repartitionByRange(partitions, "day", "container_number")
+        changed.repartitionByRange("day", "container_number")
         .write.mode("overwrite").partitionBy("day").parquet(store.table_path(out, "snapshots", version))
     )
-    store.commit(spark, out, version, ["snapshots"])
-    committed = store.committed(spark, out).where(F.col("table") == "snapshots").select("version").distinct()
-    history = spark.read.parquet(f"{out}/snapshots").join(committed, "version", "left_semi").withColumn(
-        "exists", F.lit(True))
+    store.write_version(received, out, "folded_days", version)
+    run = spark.createDataFrame([(version, first)], "run string, from_day date")
+    store.write_version(run, out, "runs", version)
+    store.commit(spark, out, version, ["snapshots", "folded_days", "runs"])
+    history = _snapshot_history(spark, out).withColumn("exists", F.lit(True))
     return yard_history.daily_container_counts(commands, history)

@@ -12,6 +12,9 @@ from ..schemas import TABLES
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 TIMESTAMP_TZ_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"
 
+# A quote inside a quoted field is doubled, as spreadsheets and most tools write it.
+QUOTING = {"quote": '"', "escape": '"'}
+
 
 class UnparsableValues(ValueError):
     """A CSV file holds values that do not parse as their column's declared type."""
@@ -22,13 +25,14 @@ def read_typed_csv(spark: SparkSession, path: str, table: str, check: bool = Tru
 
     Columns bind by header name, in any order; an empty field is NULL. Values are read as text and
     cast to the declared type; with ``check`` a value that does not parse fails the load (one
-    aggregate over the file), whatever the session's ANSI setting.
+    aggregate over the file), whatever the session's ANSI setting. Quoted fields may hold line breaks,
+    so one file is read by one task: split large exports into several files.
     """
     declared = TABLES[table]
     try:
         raw = (
             spark.read.option("header", True).option("inferSchema", False).option("encoding", "UTF-8")
-            .option("mode", "FAILFAST").csv(path)
+            .option("mode", "FAILFAST").options(**QUOTING, multiLine=True).csv(path)
         )
         header = set(raw.columns)
     except AnalysisException as err:
@@ -56,7 +60,7 @@ def write_csv(df: DataFrame, path: str) -> None:
     written exactly (leading and trailing spaces kept)."""
     (
         df.write.mode("overwrite").option("header", True).option("nullValue", "").option("encoding", "UTF-8")
-        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+        .options(**QUOTING).option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
         .option("timestampFormat", TIMESTAMP_TZ_FORMAT).option("timestampNTZFormat", TIMESTAMP_FORMAT)
         .csv(path)
     )
@@ -64,7 +68,7 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 def read_csv_as_text(spark: SparkSession, path: str) -> DataFrame:
     """A header CSV folder read back with every column as a string."""
-    return spark.read.option("header", True).option("inferSchema", False).csv(path)
+    return spark.read.option("header", True).option("inferSchema", False).options(**QUOTING, multiLine=True).csv(path)
 
 
 def write_partitioned_by_year(df: DataFrame, path: str, year: str, sort_by: list[str], partitions: int) -> None:

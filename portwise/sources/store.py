@@ -76,3 +76,13 @@ def read_latest(spark: SparkSession, root: str, table: str, schema: str | None =
         return None
     reader = spark.read.schema(schema) if schema else spark.read
     return reader.parquet(table_path(root, table, version))
+
+
+def read_all(spark: SparkSession, root: str, table: str) -> DataFrame | None:
+    """The rows of every committed version of ``table``; None when it has none."""
+    versions = [r["version"] for r in committed(spark, root).where(F.col("table") == table).select("version").collect()]
+    if not versions:
+        return None
+    return spark.read.option("basePath", f"{root}/{table}").parquet(
+        *[table_path(root, table, v) for v in versions]
+    ).drop("version")

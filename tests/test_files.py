@@ -1,3 +1,4 @@
+import csv
 import os
 
 import pytest
@@ -51,3 +52,18 @@ def test_only_committed_versions_are_visible(spark, tmp_path):
     assert store.latest_version(spark, root, "t") == first
     assert store.read_latest(spark, root, "t").count() == 3
     assert os.path.isdir(store.table_path(root, "t", first))
+
+
+def test_csv_keeps_quotes_commas_and_line_breaks(spark, tmp_path):
+    # Made-up names for the test.
+    names = ['a "q", b', "back\\slash", "two\nlines", 'ends with "', "plain"]
+    columns = ["route_key", "route_code", "route_name", "trade_lane", "origin_region", "destination_region", "avg_transit_days"]
+    rows = [(i, "R", name, "L", "A", "B", 1) for i, name in enumerate(names)]
+    spark.createDataFrame(rows, columns).coalesce(1).createOrReplaceTempView("routes")
+    files.write_csv(spark.table("routes"), str(tmp_path / "spark"))
+    (tmp_path / "python").mkdir()
+    with open(tmp_path / "python" / "part.csv", "w", newline="", encoding="utf-8") as out:
+        csv.writer(out).writerows([columns, *rows])
+    for folder in ("spark", "python"):
+        back = files.read_typed_csv(spark, str(tmp_path / folder), "dim_route").orderBy("route_key").collect()
+        assert [r.route_name for r in back] == names

@@ -42,3 +42,36 @@ def test_yard_batch_apply_splits_every_command_once(spark, sf0001, tmp_path):
     counts = {r.table_name: r.row_count for r in publishing.yard_batch_apply(spark, sf0001, out=out).collect()}
     commands = spark.read.parquet(os.path.join(sf0001, "yard_commands.parquet")).select("seq").distinct().count()
     assert counts["container_event_log"] + counts["rejected_commands"] == commands
+
+
+def test_append_is_all_or_nothing(spark, sf0001, tmp_path):
+    calls = spark.read.parquet(os.path.join(sf0001, "fact_port_calls.parquet"))
+    cargo = spark.read.parquet(os.path.join(sf0001, "fact_cargo_movements.parquet"))
+    target = str(tmp_path / "warehouse")
+    halves = [{"fact_port_calls": calls.where(f"port_call_id % 2 = {k}"), "fact_cargo_movements": cargo.where(f"port_call_id % 2 = {k}")}
+              for k in (0, 1)]
+    assert publishing.append_load(spark, target, halves[0]).count() == 0
+    before = store.read_all(spark, target, "fact_port_calls").count()
+    broken = halves[1] | {"fact_cargo_movements": halves[1]["fact_cargo_movements"].withColumn("teu_count", F.expr("raise_error('made up')").cast("int"))}
+    with contextlib.suppress(Exception):
+        publishing.append_load(spark, target, broken)
+    assert store.read_all(spark, target, "fact_port_calls").count() == before
+    assert publishing.append_load(spark, target, halves[1]).count() == 0
+    assert _same(store.read_all(spark, target, "fact_port_calls"), calls)
+    assert _same(store.read_all(spark, target, "fact_cargo_movements"), cargo)
+    assert publishing.append_load(spark, target, halves[1]).count() > 0
+
+
+def test_daily_master_completes_a_day_cut_at_noon(spark, sf0001, tmp_path):
+    folder, out = tmp_path / "tables", str(tmp_path / "daily")
+    folder.mkdir()
+    for name in os.listdir(sf0001):
+        if name != "yard_commands.parquet":
+            (folder / name).symlink_to(os.path.join(sf0001, name))
+    commands = spark.read.parquet(os.path.join(sf0001, "yard_commands.parquet"))
+    (folder / "yard_commands.parquet").symlink_to(tmp_path / "first")
+    commands.where("received_at < timestamp'2024-06-15 12:00:00'").write.parquet(str(tmp_path / "first"))
+    publishing.incremental_container_state(spark, str(folder), out=out)
+    whole = publishing.incremental_container_state(spark, sf0001, out=str(tmp_path / "once")).collect()
+    for _ in range(2):  # the second rerun finds nothing new
+        assert publishing.incremental_container_state(spark, sf0001, out=out).collect() == whole
