@@ -7,8 +7,9 @@ each other in all 81 tables once in about 5,000 times, more similar ones hardly
 
 Texts with equal sets are one class from the start. In each table's buckets the classes are compared
 with one of them, not all with all; what that links is one component. Buckets that still hold several
-components are tried again, each with a class of its own choice to compare with, so a class meets many;
-at last every class left meets those of other components. A class is linked only when the whole sets are similar enough.
+components are tried again, each with a class of its own choice to compare with, so a class meets many.
+What is left is compared wherever two classes share one of their rarest shingles, as similar sets must.
+Classes are linked only when their whole sets are similar enough.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from portwise.llm.components import connected_components, stored
@@ -95,6 +96,28 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     ).select("a", "b")
 
 
+def _sharing_rare_shingles(classes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Classes with every ``other`` of another component that may be similar enough.
+
+    Order both sets from rare to common. The first shingle that they share lies early in each, else too
+    few would be left for the similarity: within a fifth of the larger set and a ninth of the smaller
+    one at 80 percent.
+    """
+    shingles = classes.join(sets, "id").select("id", "n", "component", F.explode("shingles").alias("shingle"))
+    common = shingles.groupBy("shingle").agg(F.count("*").alias("many"))
+    place = F.row_number().over(Window.partitionBy("id").orderBy("many", "shingle"))
+    first = stored(
+        shingles.join(common, "shingle").withColumn("place", place)
+        .where((100 * (F.col("place") - 1) <= (100 - percent) * F.col("n")) & (F.col("many") > 1))
+        .select("shingle", "place", "id", "n", "component"),
+        "rare",
+    )
+    smaller = first.where((100 + percent) * (F.col("place") - 1) <= (100 - percent) * F.col("n"))
+    larger = first.select("shingle", F.struct("id", "n", "component").alias("other"))
+    in_order = F.struct("n", "id") < F.struct("other.n", "other.id")
+    return smaller.join(larger, "shingle").where(in_order & (100 * F.col("n") >= percent * F.col("other.n")))
+
+
 def _relabel(members: DataFrame, links: DataFrame) -> DataFrame:
     """``members`` with the components that ``links`` between them join."""
     of = members.select("id", "component").distinct()
@@ -138,8 +161,7 @@ def near_duplicates(
         if members.isEmpty():
             break
         if turn == PIVOT_ROUNDS:
-            others = members.select("key", F.struct("id", "n", "component").alias("other"))
-            members = members.drop("other").join(others, "key").where(F.col("component") < F.col("other.component"))
+            members = _sharing_rare_shingles(members.select("id", "n", "component").distinct(), sets, percent)
         near = 100 * F.least("n", "other.n") >= percent * F.greatest("n", "other.n")
         pairs = members.where((F.col("component") != F.col("other.component")) & near).select(
             F.least("id", "other.id").alias("a"), F.greatest("id", "other.id").alias("b")
