@@ -26,7 +26,7 @@ from portwise.llm.components import stored
 LEAST_SHARED_BYTES = 100
 GAP = 1 << 16
 MOST_AT_ONCE = 8 << 20
-BLOCK = 64 << 20
+BLOCK = 8 << 20
 INDEX = "page_id long, file string, offset long, length long, url string, digest string"
 RECORD = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary"
 _ID = re.compile(rb"<urn:x-page:(-?\d+)>")
@@ -127,5 +127,7 @@ def read_records(index: DataFrame, folder: str, payloads: bool = True) -> DataFr
             yield fetch(source, base, held)
 
     wanted = index.select("file", "offset", "length", F.floor(F.col("offset") / BLOCK).alias("block"))
-    placed = wanted.repartition("file", "block").sortWithinPartitions("file", "offset")
+    # A stated number of partitions, as few index rows can stand for much to read.
+    partitions = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = wanted.repartition(partitions, "file", "block").sortWithinPartitions("file", "offset")
     return placed.select("file", "offset", "length").mapInArrow(read, RECORD)
