@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 # Queries that have independently written DuckDB SQL beside their code, as a cross-check.
@@ -72,9 +73,21 @@ REFERENCE_SQL = (
     "weight_per_teu_outliers",
     "check_rows",
     "validate_commands",
+    "container_state_as_of",
+    "block_dwell_times",
+    "container_dwell_days",
+    "call_yard_reconcile",
+    "berth_utilisation",
+    "carrier_on_time_trend",
+    "voyage_legs",
+    "sql_over_views",
 )
 
 
 def reference_sql(name: str) -> str:
-    """The DuckDB SQL stating what query ``name`` returns, over tables registered under their names."""
-    return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    """The DuckDB SQL stating what query ``name`` returns, over tables registered under their names.
+
+    ``{other}`` in a file stands for the SQL of query ``other``.
+    """
+    text = resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    return re.sub(r"\{(\w+)\}", lambda other: f"({reference_sql(other[1])})", text)

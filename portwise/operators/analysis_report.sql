@@ -1,259 +1,8 @@
--- Rows of the seven business query results; written independently for DuckDB.
-SELECT 'annual_throughput' AS query_name, (SELECT count(*) FROM (
-WITH calls AS (
-    SELECT port_key, year, count(*) AS n, count(*) FILTER (WHERE is_delayed = 1) AS delayed,
-           sum(CAST(turnaround_hours * 100 AS BIGINT)) AS t, count(turnaround_hours) AS tn
-    FROM fact_port_calls GROUP BY port_key, year
-), cargo AS (
-    SELECT port_key, date_key // 10000 AS year, coalesce(sum(teu_count), 0) AS teu,
-           coalesce(sum(CAST(weight_tonnes * 100 AS BIGINT)), 0) AS weight_cents,
-           coalesce(sum(CAST(cargo_value_usd * 100 AS BIGINT)), 0) AS value_cents
-    FROM fact_cargo_movements GROUP BY 1, 2
-), j AS (
-    SELECT p.port_name, c.year, c.n, c.delayed, c.t, c.tn, coalesce(g.teu, 0) AS teu,
-           coalesce(g.weight_cents, 0) AS w, sign(coalesce(g.value_cents, 0)) * ((2 * abs(coalesce(g.value_cents, 0)) + 100) // 200) AS dollars
-    FROM calls c JOIN dim_port p ON p.port_key = c.port_key
-    LEFT JOIN cargo g ON g.port_key = c.port_key AND g.year = c.year
-)
-SELECT port_name, year, n AS total_calls, CAST(teu AS BIGINT) AS total_teu,
-       sign(teu) * ((2 * 10 * abs(teu) + 1000) // 2000) / 10.0 AS total_teu_k,
-       sign(w) * ((2 * abs(w) + 1000000) // 2000000) / 100.0 AS total_weight_mt,
-       sign(dollars) * ((2 * 100 * abs(dollars) + 1000000000) // 2000000000) / 100.0 AS total_value_bln_usd,
-       ((2000 * delayed + n) // (2 * n)) / 10.0 AS delay_rate_pct,
-       CASE WHEN tn > 0 THEN sign(t) * ((2 * abs(t) + tn) // (2 * tn)) / 100.0 END AS avg_turnaround_hours
-FROM j
-)) AS row_count
-UNION ALL
-SELECT 'terminal_efficiency_rank' AS query_name, (SELECT count(*) FROM (
-WITH mart AS (
-WITH calls AS (
-    SELECT terminal_key, port_key, year, (month - 1) // 3 + 1 AS quarter, count(*) AS n,
-           count(*) FILTER (WHERE is_delayed = 1) AS delayed,
-           sum(CAST(berth_waiting_hours * 100 AS BIGINT)) AS w, count(berth_waiting_hours) AS wn,
-           sum(CAST(at_berth_hours * 100 AS BIGINT)) AS b, count(at_berth_hours) AS bn,
-           sum(CAST(turnaround_hours * 100 AS BIGINT)) AS t, count(turnaround_hours) AS tn,
-           sum(crane_moves_total) AS mv, count(crane_moves_total) AS mn
-    FROM fact_port_calls GROUP BY 1, 2, 3, 4
-), cargo AS (
-    SELECT terminal_key, date_key // 10000 AS year, (((date_key // 100) % 100) - 1) // 3 + 1 AS quarter,
-           sum(teu_count) AS teu, sum(weight_tonnes) AS weight
-    FROM fact_cargo_movements GROUP BY 1, 2, 3
-), r AS (
-    SELECT c.*, CASE WHEN c.bn > 0 THEN sign(c.b) * ((2 * abs(c.b) + c.bn) // (2 * c.bn)) END AS berth_cents,
-           CASE WHEN c.mn > 0 THEN sign(c.mv) * ((2 * abs(c.mv) + c.mn) // (2 * c.mn)) END AS moves
-    FROM calls c
-)
-SELECT p.port_name, t.terminal_name, t.terminal_type, t.crane_count, r.year, r.quarter, r.n AS total_calls,
-       CAST(coalesce(g.teu, 0) AS BIGINT) AS total_teu, CAST(coalesce(g.weight, 0) AS DOUBLE) AS total_weight_tonnes,
-       CASE WHEN r.wn > 0 THEN sign(r.w) * ((2 * abs(r.w) + r.wn) // (2 * r.wn)) / 100.0 END AS avg_waiting_hours,
-       r.berth_cents / 100.0 AS avg_berth_hours,
-       CASE WHEN r.tn > 0 THEN sign(r.t) * ((2 * abs(r.t) + r.tn) // (2 * r.tn)) / 100.0 END AS avg_turnaround_hours,
-       CAST(r.moves AS DOUBLE) AS avg_crane_moves,
-       CASE WHEN t.crane_count > 0 AND r.berth_cents > 0
-            THEN sign(r.moves) * ((2 * 10000 * abs(r.moves) + t.crane_count * r.berth_cents)
-                                  // (2 * t.crane_count * r.berth_cents)) / 100.0 END AS crane_moves_per_crane_per_hour,
-       ((2000 * r.delayed + r.n) // (2 * r.n)) / 10.0 AS delay_rate_pct
-FROM r
-JOIN dim_terminal t ON t.terminal_key = r.terminal_key
-JOIN dim_port p ON p.port_key = r.port_key
-LEFT JOIN cargo g ON g.terminal_key = r.terminal_key AND g.year = r.year AND g.quarter = r.quarter
-), g AS (
-    SELECT port_name, terminal_name, terminal_type, crane_count, CAST(sum(total_calls) AS BIGINT) AS total_calls,
-           sum(CAST(round(avg_turnaround_hours * 100) AS BIGINT)) AS t, count(avg_turnaround_hours) AS tn,
-           sum(CAST(round(avg_waiting_hours * 100) AS BIGINT)) AS w, count(avg_waiting_hours) AS wn,
-           sum(CAST(round(avg_berth_hours * 100) AS BIGINT)) AS b, count(avg_berth_hours) AS bn,
-           sum(CAST(round(crane_moves_per_crane_per_hour * 100) AS BIGINT)) AS c, count(crane_moves_per_crane_per_hour) AS cn,
-           sum(CAST(round(delay_rate_pct * 10) AS BIGINT)) AS d, count(delay_rate_pct) AS dn
-    FROM mart GROUP BY port_name, terminal_name, terminal_type, crane_count
-)
-SELECT port_name, terminal_name, terminal_type, crane_count, total_calls,
-       CASE WHEN tn > 0 THEN sign(t) * sign(10 * tn) * ((2 * abs(t) + abs(10 * tn)) // (2 * abs(10 * tn))) / 10.0 END AS avg_turnaround_hours,
-       CASE WHEN wn > 0 THEN sign(w) * sign(10 * wn) * ((2 * abs(w) + abs(10 * wn)) // (2 * abs(10 * wn))) / 10.0 END AS avg_waiting_hours,
-       CASE WHEN bn > 0 THEN sign(b) * sign(10 * bn) * ((2 * abs(b) + abs(10 * bn)) // (2 * abs(10 * bn))) / 10.0 END AS avg_berth_hours,
-       CASE WHEN cn > 0 THEN sign(c) * sign(cn) * ((2 * abs(c) + abs(cn)) // (2 * abs(cn))) / 100.0 END AS avg_crane_productivity,
-       CASE WHEN dn > 0 THEN sign(d) * sign(dn) * ((2 * abs(d) + abs(dn)) // (2 * abs(dn))) / 10.0 END AS avg_delay_rate_pct,
-       CAST(rank() OVER (PARTITION BY port_name ORDER BY CASE WHEN tn > 0 THEN t / tn END ASC NULLS LAST) AS INTEGER)
-           AS efficiency_rank
-FROM g
-)) AS row_count
-UNION ALL
-SELECT 'dwell_by_size_and_alliance' AS query_name, (SELECT count(*) FROM (
-WITH mart AS (
-WITH calls AS (
-    SELECT carrier_key, ship_size_class_key, port_key, year, count(*) AS n, sum(is_delayed) AS delayed,
-           sum(CAST(berth_waiting_hours * 100 AS BIGINT)) AS w, count(berth_waiting_hours) AS wn,
-           sum(CAST(at_berth_hours * 100 AS BIGINT)) AS b, count(at_berth_hours) AS bn,
-           sum(CAST(turnaround_hours * 100 AS BIGINT)) AS t, count(turnaround_hours) AS tn,
-           sum(CAST(delay_hours * 100 AS BIGINT)) AS dh, count(delay_hours) AS dn,
-           sum(crane_moves_total) AS mv, count(crane_moves_total) AS mn
-    FROM fact_port_calls GROUP BY 1, 2, 3, 4
-), cargo AS (
-    SELECT carrier_key, ship_size_class_key, port_key, date_key // 10000 AS year,
-           sum(teu_count) AS teu, sum(weight_tonnes) AS weight
-    FROM fact_cargo_movements GROUP BY 1, 2, 3, 4
-)
-SELECT k.carrier_name, k.alliance, k.hq_country, s.class_name AS ship_size_class, p.port_name, c.year,
-       c.n AS total_calls, c.delayed AS delayed_calls,
-       sign(c.delayed) * ((2000 * abs(c.delayed) + c.n) // (2 * c.n)) / 10.0 AS delay_rate_pct,
-       CASE WHEN c.wn > 0 THEN sign(c.w) * ((2 * abs(c.w) + c.wn) // (2 * c.wn)) / 100.0 END AS avg_waiting_hours,
-       CASE WHEN c.bn > 0 THEN sign(c.b) * ((2 * abs(c.b) + c.bn) // (2 * c.bn)) / 100.0 END AS avg_berth_hours,
-       CASE WHEN c.tn > 0 THEN sign(c.t) * ((2 * abs(c.t) + c.tn) // (2 * c.tn)) / 100.0 END AS avg_turnaround_hours,
-       CASE WHEN c.dn > 0 THEN sign(c.dh) * ((2 * abs(c.dh) + c.dn) // (2 * c.dn)) / 100.0 END AS avg_delay_hours,
-       CASE WHEN c.mn > 0 THEN CAST(sign(c.mv) * ((2 * abs(c.mv) + c.mn) // (2 * c.mn)) AS DOUBLE) END AS avg_crane_moves,
-       CAST(coalesce(g.teu, 0) AS BIGINT) AS total_teu, CAST(coalesce(g.weight, 0) AS DOUBLE) AS total_weight_tonnes,
-       CAST(sign(coalesce(g.teu, 0)) * ((2 * abs(coalesce(g.teu, 0)) + c.n) // (2 * c.n)) AS DOUBLE) AS avg_teu_per_call
-FROM calls c
-JOIN dim_carrier k ON k.carrier_key = c.carrier_key
-JOIN dim_ship_size_class s ON s.ship_size_class_key = c.ship_size_class_key
-JOIN dim_port p ON p.port_key = c.port_key
-LEFT JOIN cargo g ON g.carrier_key = c.carrier_key AND g.ship_size_class_key = c.ship_size_class_key
-                 AND g.port_key = c.port_key AND g.year = c.year
-), g AS (
-    SELECT ship_size_class, alliance, CAST(sum(total_calls) AS BIGINT) AS total_calls, count(*) AS mart_rows,
-           sum(CAST(round(avg_berth_hours * 100) AS BIGINT)) AS b, count(avg_berth_hours) AS bn,
-           sum(CAST(round(avg_turnaround_hours * 100) AS BIGINT)) AS t, count(avg_turnaround_hours) AS tn,
-           sum(CAST(round(avg_waiting_hours * 100) AS BIGINT)) AS w, count(avg_waiting_hours) AS wn,
-           sum(CAST(round(delay_rate_pct * 10) AS BIGINT)) AS d, count(delay_rate_pct) AS dn,
-           sum(CAST(avg_teu_per_call AS BIGINT)) AS p, count(avg_teu_per_call) AS pn
-    FROM mart GROUP BY ship_size_class, alliance
-)
-SELECT ship_size_class, alliance, total_calls, mart_rows,
-       CASE WHEN bn > 0 THEN sign(b) * sign(10 * bn) * ((2 * abs(b) + abs(10 * bn)) // (2 * abs(10 * bn))) / 10.0 END AS avg_berth_hours,
-       CASE WHEN tn > 0 THEN sign(t) * sign(10 * tn) * ((2 * abs(t) + abs(10 * tn)) // (2 * abs(10 * tn))) / 10.0 END AS avg_turnaround_hours,
-       CASE WHEN wn > 0 THEN sign(w) * sign(10 * wn) * ((2 * abs(w) + abs(10 * wn)) // (2 * abs(10 * wn))) / 10.0 END AS avg_waiting_hours,
-       CASE WHEN dn > 0 THEN sign(d) * sign(dn) * ((2 * abs(d) + abs(dn)) // (2 * abs(dn))) / 10.0 END AS avg_delay_rate_pct,
-       CASE WHEN pn > 0 THEN CAST(sign(p) * sign(pn) * ((2 * abs(p) + abs(pn)) // (2 * abs(pn))) AS DOUBLE) END AS avg_teu_per_call
-FROM g
-)) AS row_count
-UNION ALL
-SELECT 'top_congested_routes' AS query_name, (SELECT count(*) FROM (
-WITH mart AS (
-WITH cargo AS (
-    SELECT route_key, port_key, direction_key, date_key // 10000 AS year,
-           (((date_key // 100) % 100) - 1) // 3 + 1 AS quarter,
-           count(*) AS movement_count, sum(teu_count) AS teu, sum(weight_tonnes) AS weight,
-           sum(CAST(cargo_value_usd * 100 AS BIGINT)) AS cents
-    FROM fact_cargo_movements WHERE direction_key IN (1, 2, 3, 4)
-    GROUP BY 1, 2, 3, 4, 5
-), calls AS (
-    SELECT route_key, port_key, year, (month - 1) // 3 + 1 AS quarter, count(*) AS n, sum(is_delayed) AS delayed,
-           sum(CAST(berth_waiting_hours * 100 AS BIGINT)) AS w, count(berth_waiting_hours) AS wn,
-           sum(CAST(turnaround_hours * 100 AS BIGINT)) AS t, count(turnaround_hours) AS tn
-    FROM fact_port_calls GROUP BY 1, 2, 3, 4
-), joined AS (
-    SELECT r.route_name, r.trade_lane, r.origin_region, r.destination_region, r.avg_transit_days, p.port_name,
-           CASE g.direction_key WHEN 1 THEN 'Import' WHEN 2 THEN 'Export' WHEN 3 THEN 'Transshipment' ELSE 'Coastal' END
-               AS direction_name,
-           g.year, g.quarter, g.movement_count, CAST(g.teu AS BIGINT) AS total_teu,
-           CAST(g.weight AS DOUBLE) AS total_weight_tonnes,
-           CAST(sign(g.cents) * ((2 * abs(g.cents) + 100) // 200) AS DOUBLE) AS total_value_usd,
-           coalesce(CASE WHEN c.wn > 0 THEN sign(c.w) * ((2 * abs(c.w) + c.wn) // (2 * c.wn)) END, 0) AS wait_cents,
-           coalesce(CASE WHEN c.tn > 0 THEN sign(c.t) * ((2 * abs(c.t) + c.tn) // (2 * c.tn)) / 100.0 END, 0)
-               AS avg_turnaround_hours,
-           coalesce(CASE WHEN c.n > 0 THEN sign(c.delayed) * ((2000 * abs(c.delayed) + c.n) // (2 * c.n)) / 10.0 END, 0)
-               AS delay_rate_pct
-    FROM cargo g
-    JOIN dim_route r ON r.route_key = g.route_key
-    JOIN dim_port p ON p.port_key = g.port_key
-    LEFT JOIN calls c ON c.route_key = g.route_key AND c.port_key = g.port_key AND c.year = g.year
-                     AND c.quarter = g.quarter
-)
-SELECT route_name, trade_lane, origin_region, destination_region, avg_transit_days, port_name, direction_name,
-       year, quarter, movement_count, total_teu, total_weight_tonnes, total_value_usd,
-       wait_cents / 100.0 AS avg_waiting_hours, avg_turnaround_hours, delay_rate_pct,
-       CASE WHEN avg_transit_days <> 0
-            THEN sign(wait_cents) * ((2 * 100 * abs(wait_cents) + 24 * avg_transit_days) // (2 * 24 * avg_transit_days)) / 100.0
-       END AS congestion_index_pct
-FROM joined
-), g AS (
-    SELECT port_name, route_name, trade_lane, CAST(sum(movement_count) AS BIGINT) AS total_movements,
-           CAST(sum(total_teu) AS BIGINT) AS total_teu,
-           sum(CAST(round(avg_waiting_hours * 100) AS BIGINT)) AS w, count(avg_waiting_hours) AS wn,
-           sum(CAST(round(avg_turnaround_hours * 100) AS BIGINT)) AS t, count(avg_turnaround_hours) AS tn,
-           sum(CAST(round(delay_rate_pct * 10) AS BIGINT)) AS d, count(delay_rate_pct) AS dn,
-           sum(CAST(round(congestion_index_pct * 100) AS BIGINT)) AS c, count(congestion_index_pct) AS cn
-    FROM mart GROUP BY port_name, route_name, trade_lane
-), r AS (
-    SELECT port_name, route_name, trade_lane, total_movements, total_teu,
-           CASE WHEN wn > 0 THEN sign(w) * sign(10 * wn) * ((2 * abs(w) + abs(10 * wn)) // (2 * abs(10 * wn))) / 10.0 END AS avg_waiting_hours,
-           CASE WHEN tn > 0 THEN sign(t) * sign(10 * tn) * ((2 * abs(t) + abs(10 * tn)) // (2 * abs(10 * tn))) / 10.0 END AS avg_turnaround_hours,
-           CASE WHEN dn > 0 THEN sign(d) * sign(dn) * ((2 * abs(d) + abs(dn)) // (2 * abs(dn))) / 10.0 END AS avg_delay_rate_pct,
-           CASE WHEN cn > 0 THEN sign(c) * sign(cn) * ((2 * abs(c) + abs(cn)) // (2 * abs(cn))) / 100.0 END AS avg_congestion_index
-    FROM g
-)
-SELECT * FROM r ORDER BY avg_congestion_index DESC NULLS LAST, port_name, route_name, trade_lane LIMIT 10
-)) AS row_count
-UNION ALL
-SELECT 'seasonality_index' AS query_name, (SELECT count(*) FROM (
-WITH active AS (
-    SELECT port_key, year, month, count(*) AS calls FROM fact_port_calls
-    WHERE year BETWEEN 2022 AND 2024 AND month BETWEEN 1 AND 12 GROUP BY 1, 2, 3
-), teu AS (
-    SELECT port_key, date_key // 10000 AS year, (date_key // 100) % 100 AS month, coalesce(sum(teu_count), 0) AS teu
-    FROM fact_cargo_movements GROUP BY 1, 2, 3
-), m AS (
-    SELECT p.port_name, a.year, a.month, a.calls, CAST(coalesce(t.teu, 0) AS BIGINT) AS teu
-    FROM active a JOIN dim_port p ON p.port_key = a.port_key
-    LEFT JOIN teu t ON t.port_key = a.port_key AND t.year = a.year AND t.month = a.month
-), w AS (
-    SELECT *, sum(teu) OVER (PARTITION BY port_name, year) AS s, count(*) OVER (PARTITION BY port_name, year) AS n
-    FROM m
-)
-SELECT port_name, year, month, monthname(make_date(year, month, 1)) AS month_name, (month - 1) // 3 + 1 AS quarter,
-       teu AS total_teu, calls AS total_calls,
-       CASE WHEN s <> 0 THEN sign(teu) * sign(s) * ((2 * 1000 * abs(teu) * n + abs(s)) // (2 * abs(s))) / 10.0 END
-           AS seasonality_index
-FROM w
-)) AS row_count
-UNION ALL
-SELECT 'carrier_share_for_year' AS query_name, (SELECT count(*) FROM (
-WITH mart AS (
-WITH joined AS (
-    SELECT c.port_key, c.carrier_key, c.date_key // 10000 AS year, c.port_call_id, m.teu_count, m.weight_tonnes
-    FROM fact_cargo_movements m JOIN fact_port_calls c ON c.port_call_id = m.port_call_id
-    WHERE c.date_key BETWEEN 20220101 AND 20241231
-), g AS (
-    SELECT p.port_name, k.carrier_name, k.alliance, j.year,
-           CAST(sum(j.teu_count) AS BIGINT) AS carrier_teu,
-           CAST(sum(j.weight_tonnes) AS DOUBLE) AS carrier_weight_tonnes,
-           count(DISTINCT j.port_call_id) AS carrier_calls
-    FROM joined j JOIN dim_port p ON p.port_key = j.port_key JOIN dim_carrier k ON k.carrier_key = j.carrier_key
-    GROUP BY p.port_name, k.carrier_name, k.alliance, j.year
-), t AS (
-    SELECT *, sum(carrier_teu) OVER (PARTITION BY port_name, year) AS all_teu,
-              sum(carrier_calls) OVER (PARTITION BY port_name, year) AS all_calls
-    FROM g
-)
-SELECT port_name, carrier_name, alliance, year, carrier_teu, carrier_weight_tonnes, carrier_calls,
-       CASE WHEN all_teu <> 0 THEN sign(carrier_teu * all_teu) * ((20000 * abs(carrier_teu) + abs(all_teu)) // (2 * abs(all_teu))) / 100.0 END
-           AS teu_share_pct,
-       CASE WHEN all_calls <> 0 THEN ((20000 * carrier_calls + all_calls) // (2 * all_calls)) / 100.0 END AS call_share_pct
-FROM t
-)
-SELECT port_name, carrier_name, alliance, carrier_teu, carrier_calls, teu_share_pct, call_share_pct
-FROM mart WHERE year = 2024
-)) AS row_count
-UNION ALL
-SELECT 'trade_balance' AS query_name, (SELECT count(*) FROM (
-WITH active AS (
-    SELECT DISTINCT port_key, year, month FROM fact_port_calls
-    WHERE year BETWEEN 2022 AND 2024 AND port_key IN (SELECT port_key FROM dim_port)
-), cargo AS (
-    SELECT port_key, date_key // 10000 AS year, (date_key // 100) % 100 AS month,
-           coalesce(sum(teu_count) FILTER (WHERE direction_key = 1), 0) AS imp,
-           coalesce(sum(teu_count) FILTER (WHERE direction_key = 2), 0) AS exp,
-           coalesce(sum(teu_count) FILTER (WHERE direction_key = 3), 0) AS tra
-    FROM fact_cargo_movements GROUP BY 1, 2, 3
-), annual AS (
-    SELECT p.port_name, a.year, CAST(sum(coalesce(c.imp, 0)) AS BIGINT) AS annual_import_teu,
-           CAST(sum(coalesce(c.exp, 0)) AS BIGINT) AS annual_export_teu,
-           CAST(sum(coalesce(c.tra, 0)) AS BIGINT) AS annual_transshipment_teu
-    FROM active a JOIN dim_port p ON p.port_key = a.port_key
-    LEFT JOIN cargo c ON c.port_key = a.port_key AND c.year = a.year AND c.month = a.month
-    GROUP BY p.port_name, a.year
-)
-SELECT *, CASE WHEN annual_export_teu > 0
-               THEN ((200 * annual_import_teu + annual_export_teu) // (2 * annual_export_teu)) / 100.0 END
-          AS import_export_ratio
-FROM annual
-)) AS row_count
+-- Rows of the seven business query results. A name in braces stands for that query's own SQL.
+SELECT 'annual_throughput' AS query_name, count(*) AS row_count FROM {annual_throughput}
+UNION ALL SELECT 'terminal_efficiency_rank' AS query_name, count(*) AS row_count FROM {terminal_efficiency_rank}
+UNION ALL SELECT 'dwell_by_size_and_alliance' AS query_name, count(*) AS row_count FROM {dwell_by_size_and_alliance}
+UNION ALL SELECT 'top_congested_routes' AS query_name, count(*) AS row_count FROM {top_congested_routes}
+UNION ALL SELECT 'seasonality_index' AS query_name, count(*) AS row_count FROM {seasonality_index}
+UNION ALL SELECT 'carrier_share_for_year' AS query_name, count(*) AS row_count FROM {carrier_share_for_year}
+UNION ALL SELECT 'trade_balance' AS query_name, count(*) AS row_count FROM {trade_balance}

@@ -1,450 +1,18 @@
--- Rows of the seventeen dashboard datasets; written independently for DuckDB.
-SELECT 'kpi_cards' AS dataset, (SELECT count(*) FROM (
-SELECT (SELECT CAST(coalesce(sum(teu_count), 0) AS BIGINT) FROM fact_cargo_movements) AS total_teu,
-       count(*) AS total_calls,
-       ((2000 * count(*) FILTER (WHERE is_delayed = 1) + count(*)) // (2 * count(*))) / 10.0 AS delay_rate_pct,
-       (sign(sum(CAST(turnaround_hours * 100 AS BIGINT)))
-        * ((2 * abs(sum(CAST(turnaround_hours * 100 AS BIGINT))) + count(turnaround_hours))
-           // (2 * count(turnaround_hours)))) / 100.0 AS avg_turnaround_hours
-FROM fact_port_calls
-)) AS row_count
-UNION ALL
-SELECT 'annual_teu_by_port' AS dataset, (SELECT count(*) FROM (
-WITH mart AS (
-WITH calls AS (
-    SELECT port_key, year,
-           count(*) AS total_calls,
-           count(*) FILTER (WHERE is_delayed = 1) AS delayed,
-           sum(CAST(berth_waiting_hours * 100 AS BIGINT)) AS wait_cents, count(berth_waiting_hours) AS wait_n,
-           sum(CAST(turnaround_hours * 100 AS BIGINT)) AS turn_cents, count(turnaround_hours) AS turn_n,
-           sum(crane_moves_total) AS moves, count(crane_moves_total) AS moves_n
-    FROM fact_port_calls
-    GROUP BY port_key, year
-), cargo AS (
-    SELECT port_key, date_key // 10000 AS year,
-           sum(teu_count) AS teu,
-           sum(weight_tonnes) AS weight,
-           sum(CAST(cargo_value_usd * 100 AS BIGINT)) AS value_cents
-    FROM fact_cargo_movements
-    GROUP BY port_key, date_key // 10000
-)
-SELECT p.port_name, p.country_name, p.continent, p.port_type, c.year,
-       c.total_calls,
-       CAST(coalesce(g.teu, 0) AS BIGINT) AS total_teu,
-       CAST(coalesce(g.weight, 0) AS DOUBLE) AS total_weight_tonnes,
-       CAST(coalesce(sign(g.value_cents) * ((2 * abs(g.value_cents) + 100) // 200), 0) AS DOUBLE) AS total_cargo_value_usd,
-       CASE WHEN c.wait_n > 0 THEN sign(c.wait_cents) * ((2 * abs(c.wait_cents) + c.wait_n) // (2 * c.wait_n)) / 100.0 END
-           AS avg_waiting_hours,
-       CASE WHEN c.turn_n > 0 THEN sign(c.turn_cents) * ((2 * abs(c.turn_cents) + c.turn_n) // (2 * c.turn_n)) / 100.0 END
-           AS avg_turnaround_hours,
-       CASE WHEN c.moves_n > 0 THEN CAST(sign(c.moves) * ((2 * abs(c.moves) + c.moves_n) // (2 * c.moves_n)) AS DOUBLE) END
-           AS avg_crane_moves,
-       ((2000 * c.delayed + c.total_calls) // (2 * c.total_calls)) / 10.0 AS delay_rate_pct,
-       CASE WHEN p.annual_capacity_teu > 0
-            THEN ((2000 * coalesce(g.teu, 0) + p.annual_capacity_teu) // (2 * p.annual_capacity_teu)) / 10.0 END
-           AS capacity_utilisation_pct
-FROM calls c
-JOIN dim_port p ON p.port_key = c.port_key
-LEFT JOIN cargo g ON g.port_key = c.port_key AND g.year = c.year
-)
-SELECT port_name, year, total_teu FROM mart
-)) AS row_count
-UNION ALL
-SELECT 'monthly_teu_trend' AS dataset, (SELECT count(*) FROM (
-WITH mart AS (
-WITH months AS (
-    SELECT y AS year, m AS month FROM range(2022, 2025) t(y), range(1, 13) s(m)
-), calls AS (
-    SELECT port_key, year, month, count(*) AS n, count(*) FILTER (WHERE is_delayed = 1) AS delayed,
-           sum(CAST(berth_waiting_hours * 100 AS BIGINT)) AS w, count(berth_waiting_hours) AS wn,
-           sum(CAST(at_berth_hours * 100 AS BIGINT)) AS b, count(at_berth_hours) AS bn,
-           sum(CAST(turnaround_hours * 100 AS BIGINT)) AS t, count(turnaround_hours) AS tn,
-           sum(crane_moves_total) AS mv, count(crane_moves_total) AS mn
-    FROM fact_port_calls GROUP BY port_key, year, month
-), cargo AS (
-    SELECT port_key, date_key // 10000 AS year, (date_key // 100) % 100 AS month,
-           sum(teu_count) AS teu, sum(weight_tonnes) AS weight, sum(CAST(cargo_value_usd * 100 AS BIGINT)) AS cents,
-           sum(teu_count) FILTER (WHERE direction_key = 1) AS imp,
-           sum(teu_count) FILTER (WHERE direction_key = 2) AS exp,
-           sum(teu_count) FILTER (WHERE direction_key = 3) AS tra,
-           sum(is_hazardous) AS haz
-    FROM fact_cargo_movements GROUP BY 1, 2, 3
-)
-SELECT p.port_name, p.country_name, p.continent, p.port_type, g.year, g.month,
-       monthname(make_date(g.year, g.month, 1)) AS month_name, (g.month - 1) // 3 + 1 AS quarter,
-       coalesce(c.n, 0) AS total_port_calls, coalesce(c.delayed, 0) AS delayed_calls,
-       CASE WHEN c.n > 0 THEN ((2000 * c.delayed + c.n) // (2 * c.n)) / 10.0 END AS delay_rate_pct,
-       coalesce(CASE WHEN c.wn > 0 THEN sign(c.w) * ((2 * abs(c.w) + c.wn) // (2 * c.wn)) / 100.0 END, 0) AS avg_waiting_hours,
-       coalesce(CASE WHEN c.bn > 0 THEN sign(c.b) * ((2 * abs(c.b) + c.bn) // (2 * c.bn)) / 100.0 END, 0) AS avg_berth_hours,
-       coalesce(CASE WHEN c.tn > 0 THEN sign(c.t) * ((2 * abs(c.t) + c.tn) // (2 * c.tn)) / 100.0 END, 0) AS avg_turnaround_hours,
-       coalesce(CASE WHEN c.mn > 0 THEN CAST(sign(c.mv) * ((2 * abs(c.mv) + c.mn) // (2 * c.mn)) AS DOUBLE) END, 0) AS avg_crane_moves,
-       CAST(coalesce(x.teu, 0) AS BIGINT) AS total_teu,
-       CAST(coalesce(x.weight, 0) AS DOUBLE) AS total_weight_tonnes,
-       CAST(coalesce(sign(x.cents) * ((2 * abs(x.cents) + 100) // 200), 0) AS DOUBLE) AS total_cargo_value_usd,
-       CAST(coalesce(x.imp, 0) AS BIGINT) AS import_teu, CAST(coalesce(x.exp, 0) AS BIGINT) AS export_teu,
-       CAST(coalesce(x.tra, 0) AS BIGINT) AS transshipment_teu, CAST(coalesce(x.haz, 0) AS BIGINT) AS hazardous_movements,
-       CASE WHEN x.exp > 0 THEN ((200 * coalesce(x.imp, 0) + x.exp) // (2 * x.exp)) / 100.0 END AS import_export_ratio
-FROM dim_port p CROSS JOIN months g
-LEFT JOIN calls c ON c.port_key = p.port_key AND c.year = g.year AND c.month = g.month
-LEFT JOIN cargo x ON x.port_key = p.port_key AND x.year = g.year AND x.month = g.month
-)
-SELECT year, month, month_name, CAST(coalesce(sum(total_teu), 0) AS BIGINT) AS total_teu
-FROM mart GROUP BY year, month, month_name
-)) AS row_count
-UNION ALL
-SELECT 'capacity_gauge' AS dataset, (SELECT count(*) FROM (
-WITH mart AS (
-WITH calls AS (
-    SELECT port_key, year,
-           count(*) AS total_calls,
-           count(*) FILTER (WHERE is_delayed = 1) AS delayed,
-           sum(CAST(berth_waiting_hours * 100 AS BIGINT)) AS wait_cents, count(berth_waiting_hours) AS wait_n,
-           sum(CAST(turnaround_hours * 100 AS BIGINT)) AS turn_cents, count(turnaround_hours) AS turn_n,
-           sum(crane_moves_total) AS moves, count(crane_moves_total) AS moves_n
-    FROM fact_port_calls
-    GROUP BY port_key, year
-), cargo AS (
-    SELECT port_key, date_key // 10000 AS year,
-           sum(teu_count) AS teu,
-           sum(weight_tonnes) AS weight,
-           sum(CAST(cargo_value_usd * 100 AS BIGINT)) AS value_cents
-    FROM fact_cargo_movements
-    GROUP BY port_key, date_key // 10000
-)
-SELECT p.port_name, p.country_name, p.continent, p.port_type, c.year,
-       c.total_calls,
-       CAST(coalesce(g.teu, 0) AS BIGINT) AS total_teu,
-       CAST(coalesce(g.weight, 0) AS DOUBLE) AS total_weight_tonnes,
-       CAST(coalesce(sign(g.value_cents) * ((2 * abs(g.value_cents) + 100) // 200), 0) AS DOUBLE) AS total_cargo_value_usd,
-       CASE WHEN c.wait_n > 0 THEN sign(c.wait_cents) * ((2 * abs(c.wait_cents) + c.wait_n) // (2 * c.wait_n)) / 100.0 END
-           AS avg_waiting_hours,
-       CASE WHEN c.turn_n > 0 THEN sign(c.turn_cents) * ((2 * abs(c.turn_cents) + c.turn_n) // (2 * c.turn_n)) / 100.0 END
-           AS avg_turnaround_hours,
-       CASE WHEN c.moves_n > 0 THEN CAST(sign(c.moves) * ((2 * abs(c.moves) + c.moves_n) // (2 * c.moves_n)) AS DOUBLE) END
-           AS avg_crane_moves,
-       ((2000 * c.delayed + c.total_calls) // (2 * c.total_calls)) / 10.0 AS delay_rate_pct,
-       CASE WHEN p.annual_capacity_teu > 0
-            THEN ((2000 * coalesce(g.teu, 0) + p.annual_capacity_teu) // (2 * p.annual_capacity_teu)) / 10.0 END
-           AS capacity_utilisation_pct
-FROM calls c
-JOIN dim_port p ON p.port_key = c.port_key
-LEFT JOIN cargo g ON g.port_key = c.port_key AND g.year = c.year
-)
-SELECT port_name, year, total_teu, capacity_utilisation_pct FROM mart
-)) AS row_count
-UNION ALL
-SELECT 'delay_heatmap' AS dataset, (SELECT count(*) FROM (
-WITH m AS (
-    SELECT port_key, month, count(*) AS n, count(*) FILTER (WHERE is_delayed = 1) AS d
-    FROM fact_port_calls GROUP BY port_key, month
-), r AS (
-    SELECT port_key, month, ((2000 * d + n) // (2 * n)) / 10.0 AS rate FROM m
-)
-SELECT p.port_name,
-       max(rate) FILTER (WHERE month = 1) AS m01, max(rate) FILTER (WHERE month = 2) AS m02,
-       max(rate) FILTER (WHERE month = 3) AS m03, max(rate) FILTER (WHERE month = 4) AS m04,
-       max(rate) FILTER (WHERE month = 5) AS m05, max(rate) FILTER (WHERE month = 6) AS m06,
-       max(rate) FILTER (WHERE month = 7) AS m07, max(rate) FILTER (WHERE month = 8) AS m08,
-       max(rate) FILTER (WHERE month = 9) AS m09, max(rate) FILTER (WHERE month = 10) AS m10,
-       max(rate) FILTER (WHERE month = 11) AS m11, max(rate) FILTER (WHERE month = 12) AS m12
-FROM dim_port p LEFT JOIN r ON r.port_key = p.port_key
-GROUP BY p.port_name
-)) AS row_count
-UNION ALL
-SELECT 'teu_by_direction' AS dataset, (SELECT count(*) FROM (
-WITH mart AS (
-SELECT p.port_name, p.country_name, r.route_name, r.trade_lane,
-       CASE m.direction_key WHEN 1 THEN 'Import' WHEN 2 THEN 'Export' WHEN 3 THEN 'Transshipment' ELSE 'Coastal' END
-           AS direction_name,
-       t.cargo_type_name, t.cargo_category, m.date_key // 10000 AS year,
-       (((m.date_key // 100) % 100) - 1) // 3 + 1 AS quarter,
-       count(*) AS movement_count, CAST(sum(m.teu_count) AS BIGINT) AS total_teu,
-       CAST(sum(m.weight_tonnes) AS DOUBLE) AS total_weight_tonnes, CAST(sum(m.cargo_value_usd) AS DOUBLE) AS total_value_usd,
-       CAST(sum(m.is_hazardous) AS BIGINT) AS hazardous_movement_count
-FROM fact_cargo_movements m
-JOIN dim_port p ON p.port_key = m.port_key
-JOIN dim_route r ON r.route_key = m.route_key
-JOIN dim_cargo_type t ON t.cargo_type_key = m.cargo_type_key
-WHERE m.direction_key IN (1, 2, 3, 4) AND m.date_key BETWEEN 20220101 AND 20241231
-GROUP BY 1, 2, 3, 4, 5, 6, 7, 8, 9
-)
-SELECT direction_name, CAST(coalesce(sum(total_teu), 0) AS BIGINT) AS total_teu, sum(movement_count) AS movement_count
-FROM mart GROUP BY direction_name
-)) AS row_count
-UNION ALL
-SELECT 'top_routes_by_teu' AS dataset, (SELECT count(*) FROM (
-WITH mart AS (
-SELECT p.port_name, p.country_name, r.route_name, r.trade_lane,
-       CASE m.direction_key WHEN 1 THEN 'Import' WHEN 2 THEN 'Export' WHEN 3 THEN 'Transshipment' ELSE 'Coastal' END
-           AS direction_name,
-       t.cargo_type_name, t.cargo_category, m.date_key // 10000 AS year,
-       (((m.date_key // 100) % 100) - 1) // 3 + 1 AS quarter,
-       count(*) AS movement_count, CAST(sum(m.teu_count) AS BIGINT) AS total_teu,
-       CAST(sum(m.weight_tonnes) AS DOUBLE) AS total_weight_tonnes, CAST(sum(m.cargo_value_usd) AS DOUBLE) AS total_value_usd,
-       CAST(sum(m.is_hazardous) AS BIGINT) AS hazardous_movement_count
-FROM fact_cargo_movements m
-JOIN dim_port p ON p.port_key = m.port_key
-JOIN dim_route r ON r.route_key = m.route_key
-JOIN dim_cargo_type t ON t.cargo_type_key = m.cargo_type_key
-WHERE m.direction_key IN (1, 2, 3, 4) AND m.date_key BETWEEN 20220101 AND 20241231
-GROUP BY 1, 2, 3, 4, 5, 6, 7, 8, 9
-), routes AS (
-    SELECT route_name, trade_lane, CAST(sum(coalesce(total_teu, 0)) AS BIGINT) AS total_teu
-    FROM mart GROUP BY route_name, trade_lane
-)
-SELECT route_name, trade_lane, total_teu,
-       CAST(row_number() OVER (ORDER BY total_teu DESC, route_name) AS INTEGER) AS rank_by_teu
-FROM routes ORDER BY total_teu DESC, route_name LIMIT 10
-)) AS row_count
-UNION ALL
-SELECT 'cargo_mix' AS dataset, (SELECT count(*) FROM (
-WITH mart AS (
-SELECT p.port_name, p.country_name, r.route_name, r.trade_lane,
-       CASE m.direction_key WHEN 1 THEN 'Import' WHEN 2 THEN 'Export' WHEN 3 THEN 'Transshipment' ELSE 'Coastal' END
-           AS direction_name,
-       t.cargo_type_name, t.cargo_category, m.date_key // 10000 AS year,
-       (((m.date_key // 100) % 100) - 1) // 3 + 1 AS quarter,
-       count(*) AS movement_count, CAST(sum(m.teu_count) AS BIGINT) AS total_teu,
-       CAST(sum(m.weight_tonnes) AS DOUBLE) AS total_weight_tonnes, CAST(sum(m.cargo_value_usd) AS DOUBLE) AS total_value_usd,
-       CAST(sum(m.is_hazardous) AS BIGINT) AS hazardous_movement_count
-FROM fact_cargo_movements m
-JOIN dim_port p ON p.port_key = m.port_key
-JOIN dim_route r ON r.route_key = m.route_key
-JOIN dim_cargo_type t ON t.cargo_type_key = m.cargo_type_key
-WHERE m.direction_key IN (1, 2, 3, 4) AND m.date_key BETWEEN 20220101 AND 20241231
-GROUP BY 1, 2, 3, 4, 5, 6, 7, 8, 9
-)
-SELECT port_name, cargo_category, CAST(coalesce(sum(total_teu), 0) AS BIGINT) AS total_teu,
-       sum(movement_count) AS movement_count
-FROM mart GROUP BY port_name, cargo_category
-)) AS row_count
-UNION ALL
-SELECT 'value_vs_weight' AS dataset, (SELECT count(*) FROM (
-SELECT p.port_name, CAST(sum(m.weight_tonnes) AS DOUBLE) AS total_weight_tonnes,
-       CAST(sum(m.cargo_value_usd) AS DOUBLE) AS total_value_usd, count(*) AS movement_count
-FROM fact_cargo_movements m
-JOIN dim_port p ON p.port_key = m.port_key
-JOIN dim_route r ON r.route_key = m.route_key
-JOIN dim_cargo_type t ON t.cargo_type_key = m.cargo_type_key
-WHERE m.direction_key IN (1, 2, 3, 4) AND m.date_key BETWEEN 20220101 AND 20241231
-GROUP BY p.port_name
-)) AS row_count
-UNION ALL
-SELECT 'hazardous_trend' AS dataset, (SELECT count(*) FROM (
-WITH mart AS (
-SELECT p.port_name, p.country_name, r.route_name, r.trade_lane,
-       CASE m.direction_key WHEN 1 THEN 'Import' WHEN 2 THEN 'Export' WHEN 3 THEN 'Transshipment' ELSE 'Coastal' END
-           AS direction_name,
-       t.cargo_type_name, t.cargo_category, m.date_key // 10000 AS year,
-       (((m.date_key // 100) % 100) - 1) // 3 + 1 AS quarter,
-       count(*) AS movement_count, CAST(sum(m.teu_count) AS BIGINT) AS total_teu,
-       CAST(sum(m.weight_tonnes) AS DOUBLE) AS total_weight_tonnes, CAST(sum(m.cargo_value_usd) AS DOUBLE) AS total_value_usd,
-       CAST(sum(m.is_hazardous) AS BIGINT) AS hazardous_movement_count
-FROM fact_cargo_movements m
-JOIN dim_port p ON p.port_key = m.port_key
-JOIN dim_route r ON r.route_key = m.route_key
-JOIN dim_cargo_type t ON t.cargo_type_key = m.cargo_type_key
-WHERE m.direction_key IN (1, 2, 3, 4) AND m.date_key BETWEEN 20220101 AND 20241231
-GROUP BY 1, 2, 3, 4, 5, 6, 7, 8, 9
-)
-SELECT port_name, year, quarter, CAST(coalesce(sum(hazardous_movement_count), 0) AS BIGINT) AS hazardous_movements,
-       sum(movement_count) AS movement_count
-FROM mart GROUP BY port_name, year, quarter
-)) AS row_count
-UNION ALL
-SELECT 'latest_year_share' AS dataset, (SELECT count(*) FROM (
-WITH mart AS (
-WITH joined AS (
-    SELECT c.port_key, c.carrier_key, c.date_key // 10000 AS year, c.port_call_id, m.teu_count, m.weight_tonnes
-    FROM fact_cargo_movements m JOIN fact_port_calls c ON c.port_call_id = m.port_call_id
-    WHERE c.date_key BETWEEN 20220101 AND 20241231
-), g AS (
-    SELECT p.port_name, k.carrier_name, k.alliance, j.year,
-           CAST(sum(j.teu_count) AS BIGINT) AS carrier_teu,
-           CAST(sum(j.weight_tonnes) AS DOUBLE) AS carrier_weight_tonnes,
-           count(DISTINCT j.port_call_id) AS carrier_calls
-    FROM joined j JOIN dim_port p ON p.port_key = j.port_key JOIN dim_carrier k ON k.carrier_key = j.carrier_key
-    GROUP BY p.port_name, k.carrier_name, k.alliance, j.year
-), t AS (
-    SELECT *, sum(carrier_teu) OVER (PARTITION BY port_name, year) AS all_teu,
-              sum(carrier_calls) OVER (PARTITION BY port_name, year) AS all_calls
-    FROM g
-)
-SELECT port_name, carrier_name, alliance, year, carrier_teu, carrier_weight_tonnes, carrier_calls,
-       CASE WHEN all_teu <> 0 THEN sign(carrier_teu * all_teu) * ((20000 * abs(carrier_teu) + abs(all_teu)) // (2 * abs(all_teu))) / 100.0 END
-           AS teu_share_pct,
-       CASE WHEN all_calls <> 0 THEN ((20000 * carrier_calls + all_calls) // (2 * all_calls)) / 100.0 END AS call_share_pct
-FROM t
-), latest AS (SELECT max(year) AS year FROM mart),
-c AS (
-    SELECT m.year, m.carrier_name, m.alliance, CAST(sum(m.carrier_teu) AS BIGINT) AS carrier_teu
-    FROM mart m JOIN latest l ON l.year = m.year GROUP BY m.year, m.carrier_name, m.alliance
-), t AS (SELECT sum(carrier_teu) AS all_teu FROM c)
-SELECT year, carrier_name, alliance, carrier_teu,
-       CASE WHEN all_teu <> 0 THEN sign(10000 * carrier_teu) * sign(all_teu) * ((2 * abs(10000 * carrier_teu) + abs(all_teu)) // (2 * abs(all_teu))) / 100.0 END AS teu_share_pct
-FROM c, t
-)) AS row_count
-UNION ALL
-SELECT 'alliance_share' AS dataset, (SELECT count(*) FROM (
-WITH mart AS (
-WITH joined AS (
-    SELECT c.port_key, c.carrier_key, c.date_key // 10000 AS year, c.port_call_id, m.teu_count, m.weight_tonnes
-    FROM fact_cargo_movements m JOIN fact_port_calls c ON c.port_call_id = m.port_call_id
-    WHERE c.date_key BETWEEN 20220101 AND 20241231
-), g AS (
-    SELECT p.port_name, k.carrier_name, k.alliance, j.year,
-           CAST(sum(j.teu_count) AS BIGINT) AS carrier_teu,
-           CAST(sum(j.weight_tonnes) AS DOUBLE) AS carrier_weight_tonnes,
-           count(DISTINCT j.port_call_id) AS carrier_calls
-    FROM joined j JOIN dim_port p ON p.port_key = j.port_key JOIN dim_carrier k ON k.carrier_key = j.carrier_key
-    GROUP BY p.port_name, k.carrier_name, k.alliance, j.year
-), t AS (
-    SELECT *, sum(carrier_teu) OVER (PARTITION BY port_name, year) AS all_teu,
-              sum(carrier_calls) OVER (PARTITION BY port_name, year) AS all_calls
-    FROM g
-)
-SELECT port_name, carrier_name, alliance, year, carrier_teu, carrier_weight_tonnes, carrier_calls,
-       CASE WHEN all_teu <> 0 THEN sign(carrier_teu * all_teu) * ((20000 * abs(carrier_teu) + abs(all_teu)) // (2 * abs(all_teu))) / 100.0 END
-           AS teu_share_pct,
-       CASE WHEN all_calls <> 0 THEN ((20000 * carrier_calls + all_calls) // (2 * all_calls)) / 100.0 END AS call_share_pct
-FROM t
-), a AS (
-    SELECT alliance, CAST(sum(carrier_teu) AS BIGINT) AS alliance_teu FROM mart GROUP BY alliance
-), t AS (SELECT sum(alliance_teu) AS all_teu FROM a)
-SELECT alliance, alliance_teu,
-       CASE WHEN all_teu <> 0 THEN sign(10000 * alliance_teu) * sign(all_teu) * ((2 * abs(10000 * alliance_teu) + abs(all_teu)) // (2 * abs(all_teu))) / 100.0 END AS teu_share_pct
-FROM a, t
-)) AS row_count
-UNION ALL
-SELECT 'carrier_dwell' AS dataset, (SELECT count(*) FROM (
-WITH d AS (
-    SELECT k.carrier_name, c.turnaround_hours
-    FROM fact_port_calls c
-    JOIN dim_port p ON p.port_key = c.port_key
-    JOIN dim_terminal t ON t.terminal_key = c.terminal_key
-    JOIN dim_vessel v ON v.vessel_key = c.vessel_key
-    JOIN dim_carrier k ON k.carrier_key = c.carrier_key
-    JOIN dim_ship_size_class s ON s.ship_size_class_key = c.ship_size_class_key
-    JOIN dim_route r ON r.route_key = c.route_key
-    WHERE c.date_key BETWEEN 20220101 AND 20241231
-), g AS (
-    SELECT carrier_name, count(*) AS calls, sum(CAST(turnaround_hours * 100 AS BIGINT)) AS t, count(turnaround_hours) AS tn
-    FROM d GROUP BY carrier_name
-)
-SELECT carrier_name, calls,
-       CASE WHEN tn > 0 THEN sign(t) * ((2 * abs(t) + tn) // (2 * tn)) / 100.0 END AS avg_turnaround_hours
-FROM g
-)) AS row_count
-UNION ALL
-SELECT 'carrier_delay_rate' AS dataset, (SELECT count(*) FROM (
-WITH d AS (
-    SELECT k.carrier_name, c.is_delayed
-    FROM fact_port_calls c
-    JOIN dim_port p ON p.port_key = c.port_key
-    JOIN dim_terminal t ON t.terminal_key = c.terminal_key
-    JOIN dim_vessel v ON v.vessel_key = c.vessel_key
-    JOIN dim_carrier k ON k.carrier_key = c.carrier_key
-    JOIN dim_ship_size_class s ON s.ship_size_class_key = c.ship_size_class_key
-    JOIN dim_route r ON r.route_key = c.route_key
-    WHERE c.date_key BETWEEN 20220101 AND 20241231
-), g AS (
-    SELECT carrier_name, count(*) AS calls, sum(is_delayed) AS flags, count(is_delayed) AS n FROM d GROUP BY carrier_name
-)
-SELECT carrier_name, calls,
-       CASE WHEN n > 0 THEN sign(flags) * ((2 * 10000 * abs(flags) + n) // (2 * n)) / 10000.0 END AS avg_delay_flag
-FROM g
-)) AS row_count
-UNION ALL
-SELECT 'carrier_share_trend' AS dataset, (SELECT count(*) FROM (
-WITH mart AS (
-WITH joined AS (
-    SELECT c.port_key, c.carrier_key, c.date_key // 10000 AS year, c.port_call_id, m.teu_count, m.weight_tonnes
-    FROM fact_cargo_movements m JOIN fact_port_calls c ON c.port_call_id = m.port_call_id
-    WHERE c.date_key BETWEEN 20220101 AND 20241231
-), g AS (
-    SELECT p.port_name, k.carrier_name, k.alliance, j.year,
-           CAST(sum(j.teu_count) AS BIGINT) AS carrier_teu,
-           CAST(sum(j.weight_tonnes) AS DOUBLE) AS carrier_weight_tonnes,
-           count(DISTINCT j.port_call_id) AS carrier_calls
-    FROM joined j JOIN dim_port p ON p.port_key = j.port_key JOIN dim_carrier k ON k.carrier_key = j.carrier_key
-    GROUP BY p.port_name, k.carrier_name, k.alliance, j.year
-), t AS (
-    SELECT *, sum(carrier_teu) OVER (PARTITION BY port_name, year) AS all_teu,
-              sum(carrier_calls) OVER (PARTITION BY port_name, year) AS all_calls
-    FROM g
-)
-SELECT port_name, carrier_name, alliance, year, carrier_teu, carrier_weight_tonnes, carrier_calls,
-       CASE WHEN all_teu <> 0 THEN sign(carrier_teu * all_teu) * ((20000 * abs(carrier_teu) + abs(all_teu)) // (2 * abs(all_teu))) / 100.0 END
-           AS teu_share_pct,
-       CASE WHEN all_calls <> 0 THEN ((20000 * carrier_calls + all_calls) // (2 * all_calls)) / 100.0 END AS call_share_pct
-FROM t
-), per_year AS (
-    SELECT carrier_name, year, CAST(sum(carrier_teu) AS BIGINT) AS carrier_teu FROM mart GROUP BY carrier_name, year
-), totals AS (SELECT year, sum(carrier_teu) AS all_teu FROM per_year GROUP BY year),
-shares AS (
-    SELECT p.carrier_name, p.year, p.carrier_teu,
-           CASE WHEN t.all_teu <> 0 THEN sign(p.carrier_teu) * sign(t.all_teu)
-                * ((2 * 10000 * abs(p.carrier_teu) + abs(t.all_teu)) // (2 * abs(t.all_teu))) END AS share_bp
-    FROM per_year p JOIN totals t ON t.year = p.year
-), top AS (
-    SELECT carrier_name FROM per_year GROUP BY carrier_name
-    ORDER BY sum(carrier_teu) DESC NULLS LAST, carrier_name LIMIT 5
-)
-SELECT s.carrier_name, s.year, s.carrier_teu, s.share_bp / 100.0 AS teu_share_pct,
-       (s.share_bp - prev.share_bp) / 100.0 AS share_change_pp
-FROM shares s JOIN top USING (carrier_name)
-LEFT JOIN shares prev ON prev.carrier_name = s.carrier_name AND prev.year = s.year - 1
-)) AS row_count
-UNION ALL
-SELECT 'size_class_teu' AS dataset, (SELECT count(*) FROM (
-WITH mart AS (
-WITH calls AS (
-    SELECT carrier_key, ship_size_class_key, port_key, year, count(*) AS n, sum(is_delayed) AS delayed,
-           sum(CAST(berth_waiting_hours * 100 AS BIGINT)) AS w, count(berth_waiting_hours) AS wn,
-           sum(CAST(at_berth_hours * 100 AS BIGINT)) AS b, count(at_berth_hours) AS bn,
-           sum(CAST(turnaround_hours * 100 AS BIGINT)) AS t, count(turnaround_hours) AS tn,
-           sum(CAST(delay_hours * 100 AS BIGINT)) AS dh, count(delay_hours) AS dn,
-           sum(crane_moves_total) AS mv, count(crane_moves_total) AS mn
-    FROM fact_port_calls GROUP BY 1, 2, 3, 4
-), cargo AS (
-    SELECT carrier_key, ship_size_class_key, port_key, date_key // 10000 AS year,
-           sum(teu_count) AS teu, sum(weight_tonnes) AS weight
-    FROM fact_cargo_movements GROUP BY 1, 2, 3, 4
-)
-SELECT k.carrier_name, k.alliance, k.hq_country, s.class_name AS ship_size_class, p.port_name, c.year,
-       c.n AS total_calls, c.delayed AS delayed_calls,
-       sign(c.delayed) * ((2000 * abs(c.delayed) + c.n) // (2 * c.n)) / 10.0 AS delay_rate_pct,
-       CASE WHEN c.wn > 0 THEN sign(c.w) * ((2 * abs(c.w) + c.wn) // (2 * c.wn)) / 100.0 END AS avg_waiting_hours,
-       CASE WHEN c.bn > 0 THEN sign(c.b) * ((2 * abs(c.b) + c.bn) // (2 * c.bn)) / 100.0 END AS avg_berth_hours,
-       CASE WHEN c.tn > 0 THEN sign(c.t) * ((2 * abs(c.t) + c.tn) // (2 * c.tn)) / 100.0 END AS avg_turnaround_hours,
-       CASE WHEN c.dn > 0 THEN sign(c.dh) * ((2 * abs(c.dh) + c.dn) // (2 * c.dn)) / 100.0 END AS avg_delay_hours,
-       CASE WHEN c.mn > 0 THEN CAST(sign(c.mv) * ((2 * abs(c.mv) + c.mn) // (2 * c.mn)) AS DOUBLE) END AS avg_crane_moves,
-       CAST(coalesce(g.teu, 0) AS BIGINT) AS total_teu, CAST(coalesce(g.weight, 0) AS DOUBLE) AS total_weight_tonnes,
-       CAST(sign(coalesce(g.teu, 0)) * ((2 * abs(coalesce(g.teu, 0)) + c.n) // (2 * c.n)) AS DOUBLE) AS avg_teu_per_call
-FROM calls c
-JOIN dim_carrier k ON k.carrier_key = c.carrier_key
-JOIN dim_ship_size_class s ON s.ship_size_class_key = c.ship_size_class_key
-JOIN dim_port p ON p.port_key = c.port_key
-LEFT JOIN cargo g ON g.carrier_key = c.carrier_key AND g.ship_size_class_key = c.ship_size_class_key
-                 AND g.port_key = c.port_key AND g.year = c.year
-)
-SELECT carrier_name, ship_size_class, CAST(sum(total_teu) AS BIGINT) AS total_teu, CAST(sum(total_calls) AS BIGINT) AS total_calls
-FROM mart GROUP BY carrier_name, ship_size_class
-)) AS row_count
-UNION ALL
-SELECT 'slowest_calls' AS dataset, (SELECT count(*) FROM (
-WITH d AS (
-    SELECT c.port_call_id, p.port_name, t.terminal_name, v.vessel_name, k.carrier_name, c.arrival_datetime,
-           c.turnaround_hours
-    FROM fact_port_calls c
-    JOIN dim_port p ON p.port_key = c.port_key
-    JOIN dim_terminal t ON t.terminal_key = c.terminal_key
-    JOIN dim_vessel v ON v.vessel_key = c.vessel_key
-    JOIN dim_carrier k ON k.carrier_key = c.carrier_key
-    JOIN dim_ship_size_class s ON s.ship_size_class_key = c.ship_size_class_key
-    JOIN dim_route r ON r.route_key = c.route_key
-    WHERE c.date_key BETWEEN 20220101 AND 20241231 AND c.turnaround_hours IS NOT NULL
-)
-SELECT *, CAST(row_number() OVER (ORDER BY turnaround_hours DESC, port_call_id) AS INTEGER) AS rank_by_turnaround
-FROM d ORDER BY turnaround_hours DESC, port_call_id LIMIT 20
-)) AS row_count
+-- Rows of every dashboard dataset. A name in braces stands for that query's own SQL.
+SELECT 'kpi_cards' AS dataset, count(*) AS row_count FROM {kpi_cards}
+UNION ALL SELECT 'annual_teu_by_port' AS dataset, count(*) AS row_count FROM {annual_teu_by_port}
+UNION ALL SELECT 'monthly_teu_trend' AS dataset, count(*) AS row_count FROM {monthly_teu_trend}
+UNION ALL SELECT 'capacity_gauge' AS dataset, count(*) AS row_count FROM {capacity_gauge}
+UNION ALL SELECT 'delay_heatmap' AS dataset, count(*) AS row_count FROM {delay_heatmap}
+UNION ALL SELECT 'teu_by_direction' AS dataset, count(*) AS row_count FROM {teu_by_direction}
+UNION ALL SELECT 'top_routes_by_teu' AS dataset, count(*) AS row_count FROM {top_routes_by_teu}
+UNION ALL SELECT 'cargo_mix' AS dataset, count(*) AS row_count FROM {cargo_mix}
+UNION ALL SELECT 'value_vs_weight' AS dataset, count(*) AS row_count FROM {value_vs_weight}
+UNION ALL SELECT 'hazardous_trend' AS dataset, count(*) AS row_count FROM {hazardous_trend}
+UNION ALL SELECT 'latest_year_share' AS dataset, count(*) AS row_count FROM {latest_year_share}
+UNION ALL SELECT 'alliance_share' AS dataset, count(*) AS row_count FROM {alliance_share}
+UNION ALL SELECT 'carrier_dwell' AS dataset, count(*) AS row_count FROM {carrier_dwell}
+UNION ALL SELECT 'carrier_delay_rate' AS dataset, count(*) AS row_count FROM {carrier_delay_rate}
+UNION ALL SELECT 'carrier_share_trend' AS dataset, count(*) AS row_count FROM {carrier_share_trend}
+UNION ALL SELECT 'size_class_teu' AS dataset, count(*) AS row_count FROM {size_class_teu}
+UNION ALL SELECT 'slowest_calls' AS dataset, count(*) AS row_count FROM {slowest_calls}

@@ -1,294 +1,13 @@
--- Rows of the calendar, staging tables and nine marts; written independently for DuckDB.
-SELECT 'mart_port_monthly_throughput' AS table_name, (SELECT count(*) FROM (
-WITH months AS (
-    SELECT y AS year, m AS month FROM range(2022, 2025) t(y), range(1, 13) s(m)
-), calls AS (
-    SELECT port_key, year, month, count(*) AS n, count(*) FILTER (WHERE is_delayed = 1) AS delayed,
-           sum(CAST(berth_waiting_hours * 100 AS BIGINT)) AS w, count(berth_waiting_hours) AS wn,
-           sum(CAST(at_berth_hours * 100 AS BIGINT)) AS b, count(at_berth_hours) AS bn,
-           sum(CAST(turnaround_hours * 100 AS BIGINT)) AS t, count(turnaround_hours) AS tn,
-           sum(crane_moves_total) AS mv, count(crane_moves_total) AS mn
-    FROM fact_port_calls GROUP BY port_key, year, month
-), cargo AS (
-    SELECT port_key, date_key // 10000 AS year, (date_key // 100) % 100 AS month,
-           sum(teu_count) AS teu, sum(weight_tonnes) AS weight, sum(CAST(cargo_value_usd * 100 AS BIGINT)) AS cents,
-           sum(teu_count) FILTER (WHERE direction_key = 1) AS imp,
-           sum(teu_count) FILTER (WHERE direction_key = 2) AS exp,
-           sum(teu_count) FILTER (WHERE direction_key = 3) AS tra,
-           sum(is_hazardous) AS haz
-    FROM fact_cargo_movements GROUP BY 1, 2, 3
-)
-SELECT p.port_name, p.country_name, p.continent, p.port_type, g.year, g.month,
-       monthname(make_date(g.year, g.month, 1)) AS month_name, (g.month - 1) // 3 + 1 AS quarter,
-       coalesce(c.n, 0) AS total_port_calls, coalesce(c.delayed, 0) AS delayed_calls,
-       CASE WHEN c.n > 0 THEN ((2000 * c.delayed + c.n) // (2 * c.n)) / 10.0 END AS delay_rate_pct,
-       coalesce(CASE WHEN c.wn > 0 THEN sign(c.w) * ((2 * abs(c.w) + c.wn) // (2 * c.wn)) / 100.0 END, 0) AS avg_waiting_hours,
-       coalesce(CASE WHEN c.bn > 0 THEN sign(c.b) * ((2 * abs(c.b) + c.bn) // (2 * c.bn)) / 100.0 END, 0) AS avg_berth_hours,
-       coalesce(CASE WHEN c.tn > 0 THEN sign(c.t) * ((2 * abs(c.t) + c.tn) // (2 * c.tn)) / 100.0 END, 0) AS avg_turnaround_hours,
-       coalesce(CASE WHEN c.mn > 0 THEN CAST(sign(c.mv) * ((2 * abs(c.mv) + c.mn) // (2 * c.mn)) AS DOUBLE) END, 0) AS avg_crane_moves,
-       CAST(coalesce(x.teu, 0) AS BIGINT) AS total_teu,
-       CAST(coalesce(x.weight, 0) AS DOUBLE) AS total_weight_tonnes,
-       CAST(coalesce(sign(x.cents) * ((2 * abs(x.cents) + 100) // 200), 0) AS DOUBLE) AS total_cargo_value_usd,
-       CAST(coalesce(x.imp, 0) AS BIGINT) AS import_teu, CAST(coalesce(x.exp, 0) AS BIGINT) AS export_teu,
-       CAST(coalesce(x.tra, 0) AS BIGINT) AS transshipment_teu, CAST(coalesce(x.haz, 0) AS BIGINT) AS hazardous_movements,
-       CASE WHEN x.exp > 0 THEN ((200 * coalesce(x.imp, 0) + x.exp) // (2 * x.exp)) / 100.0 END AS import_export_ratio
-FROM dim_port p CROSS JOIN months g
-LEFT JOIN calls c ON c.port_key = p.port_key AND c.year = g.year AND c.month = g.month
-LEFT JOIN cargo x ON x.port_key = p.port_key AND x.year = g.year AND x.month = g.month
-)) AS row_count
-UNION ALL
-SELECT 'mart_port_throughput' AS table_name, (SELECT count(*) FROM (
-WITH months AS (
-    SELECT y AS year, m AS month FROM range(2022, 2025) t(y), range(1, 13) s(m)
-), staged_calls AS (
-    SELECT c.port_call_id, c.port_key, c.year, c.month, c.is_delayed,
-           CAST(coalesce(c.berth_waiting_hours, 0) * 100 AS BIGINT) AS w,
-           CAST(coalesce(c.at_berth_hours, 0) * 100 AS BIGINT) AS b,
-           CAST(coalesce(c.turnaround_hours, 0) * 100 AS BIGINT) AS t,
-           coalesce(c.crane_moves_total, 0) AS moves
-    FROM fact_port_calls c JOIN dim_port p ON p.port_key = c.port_key
-    WHERE c.date_key BETWEEN 20220101 AND 20241231
-), rates AS (
-    SELECT *, CASE WHEN b > 0 THEN sign(moves) * ((2 * 10000 * abs(moves) + b) // (2 * b)) END AS crane_cents
-    FROM staged_calls
-), calls AS (
-    SELECT port_key, year, month, count(*) AS n, count(*) FILTER (WHERE is_delayed = 1) AS delayed,
-           sum(w) AS w, sum(b) AS b, sum(t) AS t, sum(crane_cents) AS cr, count(crane_cents) AS crn,
-           count(*) FILTER (WHERE t < 2400) AS fast, count(*) FILTER (WHERE t >= 2400 AND t < 4800) AS normal,
-           count(*) FILTER (WHERE t >= 4800 AND t < 7200) AS slow, count(*) FILTER (WHERE t >= 7200) AS very_slow
-    FROM rates GROUP BY 1, 2, 3
-), cargo AS (
-    SELECT m.port_key, m.date_key // 10000 AS year, (m.date_key // 100) % 100 AS month,
-           sum(coalesce(m.teu_count, 0)) AS teu, sum(coalesce(m.weight_tonnes, 0)) AS weight,
-           sum(CAST(coalesce(m.cargo_value_usd, 0) * 100 AS BIGINT)) AS cents,
-           sum(coalesce(m.teu_count, 0)) FILTER (WHERE m.direction_key = 1) AS imp,
-           sum(coalesce(m.teu_count, 0)) FILTER (WHERE m.direction_key = 2) AS exp,
-           sum(coalesce(m.teu_count, 0)) FILTER (WHERE m.direction_key = 3) AS tra,
-           sum(coalesce(m.is_hazardous, 0)) AS haz
-    FROM fact_cargo_movements m
-    JOIN dim_port p ON p.port_key = m.port_key
-    JOIN staged_calls s ON s.port_call_id = m.port_call_id
-    WHERE m.date_key BETWEEN 20220101 AND 20241231
-    GROUP BY 1, 2, 3
-)
-SELECT p.port_name, p.country_name, p.continent, p.port_type, g.year, g.month,
-       monthname(make_date(g.year, g.month, 1)) AS month_name, (g.month - 1) // 3 + 1 AS quarter,
-       coalesce(c.n, 0) AS total_calls, coalesce(c.delayed, 0) AS delayed_calls,
-       CASE WHEN c.n > 0 THEN ((2000 * c.delayed + c.n) // (2 * c.n)) / 10.0 END AS delay_rate_pct,
-       coalesce(sign(c.w) * ((2 * abs(c.w) + c.n) // (2 * c.n)) / 100.0, 0) AS avg_waiting_hours,
-       coalesce(sign(c.b) * ((2 * abs(c.b) + c.n) // (2 * c.n)) / 100.0, 0) AS avg_berth_hours,
-       coalesce(sign(c.t) * ((2 * abs(c.t) + c.n) // (2 * c.n)) / 100.0, 0) AS avg_turnaround_hours,
-       coalesce(CASE WHEN c.crn > 0 THEN sign(c.cr) * ((2 * abs(c.cr) + 10 * c.crn) // (20 * c.crn)) / 10.0 END, 0)
-           AS avg_crane_moves_per_hour,
-       coalesce(c.fast, 0) AS fast_calls, coalesce(c.normal, 0) AS normal_calls, coalesce(c.slow, 0) AS slow_calls,
-       coalesce(c.very_slow, 0) AS very_slow_calls,
-       CAST(coalesce(x.teu, 0) AS BIGINT) AS total_teu, CAST(coalesce(x.weight, 0) AS DOUBLE) AS total_weight_tonnes,
-       CAST(coalesce(sign(x.cents) * ((2 * abs(x.cents) + 100) // 200), 0) AS DOUBLE) AS total_cargo_value_usd,
-       CAST(coalesce(x.imp, 0) AS BIGINT) AS import_teu, CAST(coalesce(x.exp, 0) AS BIGINT) AS export_teu,
-       CAST(coalesce(x.tra, 0) AS BIGINT) AS transshipment_teu, CAST(coalesce(x.haz, 0) AS BIGINT) AS hazardous_movements,
-       CASE WHEN x.exp > 0 THEN ((200 * coalesce(x.imp, 0) + x.exp) // (2 * x.exp)) / 100.0 END AS import_export_ratio
-FROM dim_port p CROSS JOIN months g
-LEFT JOIN calls c ON c.port_key = p.port_key AND c.year = g.year AND c.month = g.month
-LEFT JOIN cargo x ON x.port_key = p.port_key AND x.year = g.year AND x.month = g.month
-)) AS row_count
-UNION ALL
-SELECT 'mart_terminal_performance' AS table_name, (SELECT count(*) FROM (
-WITH calls AS (
-    SELECT terminal_key, port_key, year, (month - 1) // 3 + 1 AS quarter, count(*) AS n,
-           count(*) FILTER (WHERE is_delayed = 1) AS delayed,
-           sum(CAST(berth_waiting_hours * 100 AS BIGINT)) AS w, count(berth_waiting_hours) AS wn,
-           sum(CAST(at_berth_hours * 100 AS BIGINT)) AS b, count(at_berth_hours) AS bn,
-           sum(CAST(turnaround_hours * 100 AS BIGINT)) AS t, count(turnaround_hours) AS tn,
-           sum(crane_moves_total) AS mv, count(crane_moves_total) AS mn
-    FROM fact_port_calls GROUP BY 1, 2, 3, 4
-), cargo AS (
-    SELECT terminal_key, date_key // 10000 AS year, (((date_key // 100) % 100) - 1) // 3 + 1 AS quarter,
-           sum(teu_count) AS teu, sum(weight_tonnes) AS weight
-    FROM fact_cargo_movements GROUP BY 1, 2, 3
-), r AS (
-    SELECT c.*, CASE WHEN c.bn > 0 THEN sign(c.b) * ((2 * abs(c.b) + c.bn) // (2 * c.bn)) END AS berth_cents,
-           CASE WHEN c.mn > 0 THEN sign(c.mv) * ((2 * abs(c.mv) + c.mn) // (2 * c.mn)) END AS moves
-    FROM calls c
-)
-SELECT p.port_name, t.terminal_name, t.terminal_type, t.crane_count, r.year, r.quarter, r.n AS total_calls,
-       CAST(coalesce(g.teu, 0) AS BIGINT) AS total_teu, CAST(coalesce(g.weight, 0) AS DOUBLE) AS total_weight_tonnes,
-       CASE WHEN r.wn > 0 THEN sign(r.w) * ((2 * abs(r.w) + r.wn) // (2 * r.wn)) / 100.0 END AS avg_waiting_hours,
-       r.berth_cents / 100.0 AS avg_berth_hours,
-       CASE WHEN r.tn > 0 THEN sign(r.t) * ((2 * abs(r.t) + r.tn) // (2 * r.tn)) / 100.0 END AS avg_turnaround_hours,
-       CAST(r.moves AS DOUBLE) AS avg_crane_moves,
-       CASE WHEN t.crane_count > 0 AND r.berth_cents > 0
-            THEN sign(r.moves) * ((2 * 10000 * abs(r.moves) + t.crane_count * r.berth_cents)
-                                  // (2 * t.crane_count * r.berth_cents)) / 100.0 END AS crane_moves_per_crane_per_hour,
-       ((2000 * r.delayed + r.n) // (2 * r.n)) / 10.0 AS delay_rate_pct
-FROM r
-JOIN dim_terminal t ON t.terminal_key = r.terminal_key
-JOIN dim_port p ON p.port_key = r.port_key
-LEFT JOIN cargo g ON g.terminal_key = r.terminal_key AND g.year = r.year AND g.quarter = r.quarter
-)) AS row_count
-UNION ALL
-SELECT 'mart_cargo_by_route_and_direction' AS table_name, (SELECT count(*) FROM (
-SELECT p.port_name, p.country_name, r.route_name, r.trade_lane,
-       CASE m.direction_key WHEN 1 THEN 'Import' WHEN 2 THEN 'Export' WHEN 3 THEN 'Transshipment' ELSE 'Coastal' END
-           AS direction_name,
-       t.cargo_type_name, t.cargo_category, m.date_key // 10000 AS year,
-       (((m.date_key // 100) % 100) - 1) // 3 + 1 AS quarter,
-       count(*) AS movement_count, CAST(sum(m.teu_count) AS BIGINT) AS total_teu,
-       CAST(sum(m.weight_tonnes) AS DOUBLE) AS total_weight_tonnes, CAST(sum(m.cargo_value_usd) AS DOUBLE) AS total_value_usd,
-       CAST(sum(m.is_hazardous) AS BIGINT) AS hazardous_movement_count
-FROM fact_cargo_movements m
-JOIN dim_port p ON p.port_key = m.port_key
-JOIN dim_route r ON r.route_key = m.route_key
-JOIN dim_cargo_type t ON t.cargo_type_key = m.cargo_type_key
-WHERE m.direction_key IN (1, 2, 3, 4) AND m.date_key BETWEEN 20220101 AND 20241231
-GROUP BY 1, 2, 3, 4, 5, 6, 7, 8, 9
-)) AS row_count
-UNION ALL
-SELECT 'mart_carrier_market_share' AS table_name, (SELECT count(*) FROM (
-WITH joined AS (
-    SELECT c.port_key, c.carrier_key, c.date_key // 10000 AS year, c.port_call_id, m.teu_count, m.weight_tonnes
-    FROM fact_cargo_movements m JOIN fact_port_calls c ON c.port_call_id = m.port_call_id
-    WHERE c.date_key BETWEEN 20220101 AND 20241231
-), g AS (
-    SELECT p.port_name, k.carrier_name, k.alliance, j.year,
-           CAST(sum(j.teu_count) AS BIGINT) AS carrier_teu,
-           CAST(sum(j.weight_tonnes) AS DOUBLE) AS carrier_weight_tonnes,
-           count(DISTINCT j.port_call_id) AS carrier_calls
-    FROM joined j JOIN dim_port p ON p.port_key = j.port_key JOIN dim_carrier k ON k.carrier_key = j.carrier_key
-    GROUP BY p.port_name, k.carrier_name, k.alliance, j.year
-), t AS (
-    SELECT *, sum(carrier_teu) OVER (PARTITION BY port_name, year) AS all_teu,
-              sum(carrier_calls) OVER (PARTITION BY port_name, year) AS all_calls
-    FROM g
-)
-SELECT port_name, carrier_name, alliance, year, carrier_teu, carrier_weight_tonnes, carrier_calls,
-       CASE WHEN all_teu <> 0 THEN sign(carrier_teu * all_teu) * ((20000 * abs(carrier_teu) + abs(all_teu)) // (2 * abs(all_teu))) / 100.0 END
-           AS teu_share_pct,
-       CASE WHEN all_calls <> 0 THEN ((20000 * carrier_calls + all_calls) // (2 * all_calls)) / 100.0 END AS call_share_pct
-FROM t
-)) AS row_count
-UNION ALL
-SELECT 'mart_port_comparison_annual' AS table_name, (SELECT count(*) FROM (
-WITH calls AS (
-    SELECT port_key, year,
-           count(*) AS total_calls,
-           count(*) FILTER (WHERE is_delayed = 1) AS delayed,
-           sum(CAST(berth_waiting_hours * 100 AS BIGINT)) AS wait_cents, count(berth_waiting_hours) AS wait_n,
-           sum(CAST(turnaround_hours * 100 AS BIGINT)) AS turn_cents, count(turnaround_hours) AS turn_n,
-           sum(crane_moves_total) AS moves, count(crane_moves_total) AS moves_n
-    FROM fact_port_calls
-    GROUP BY port_key, year
-), cargo AS (
-    SELECT port_key, date_key // 10000 AS year,
-           sum(teu_count) AS teu,
-           sum(weight_tonnes) AS weight,
-           sum(CAST(cargo_value_usd * 100 AS BIGINT)) AS value_cents
-    FROM fact_cargo_movements
-    GROUP BY port_key, date_key // 10000
-)
-SELECT p.port_name, p.country_name, p.continent, p.port_type, c.year,
-       c.total_calls,
-       CAST(coalesce(g.teu, 0) AS BIGINT) AS total_teu,
-       CAST(coalesce(g.weight, 0) AS DOUBLE) AS total_weight_tonnes,
-       CAST(coalesce(sign(g.value_cents) * ((2 * abs(g.value_cents) + 100) // 200), 0) AS DOUBLE) AS total_cargo_value_usd,
-       CASE WHEN c.wait_n > 0 THEN sign(c.wait_cents) * ((2 * abs(c.wait_cents) + c.wait_n) // (2 * c.wait_n)) / 100.0 END
-           AS avg_waiting_hours,
-       CASE WHEN c.turn_n > 0 THEN sign(c.turn_cents) * ((2 * abs(c.turn_cents) + c.turn_n) // (2 * c.turn_n)) / 100.0 END
-           AS avg_turnaround_hours,
-       CASE WHEN c.moves_n > 0 THEN CAST(sign(c.moves) * ((2 * abs(c.moves) + c.moves_n) // (2 * c.moves_n)) AS DOUBLE) END
-           AS avg_crane_moves,
-       ((2000 * c.delayed + c.total_calls) // (2 * c.total_calls)) / 10.0 AS delay_rate_pct,
-       CASE WHEN p.annual_capacity_teu > 0
-            THEN ((2000 * coalesce(g.teu, 0) + p.annual_capacity_teu) // (2 * p.annual_capacity_teu)) / 10.0 END
-           AS capacity_utilisation_pct
-FROM calls c
-JOIN dim_port p ON p.port_key = c.port_key
-LEFT JOIN cargo g ON g.port_key = c.port_key AND g.year = c.year
-)) AS row_count
-UNION ALL
-SELECT 'mart_vessel_performance' AS table_name, (SELECT count(*) FROM (
-WITH calls AS (
-    SELECT carrier_key, ship_size_class_key, port_key, year, count(*) AS n, sum(is_delayed) AS delayed,
-           sum(CAST(berth_waiting_hours * 100 AS BIGINT)) AS w, count(berth_waiting_hours) AS wn,
-           sum(CAST(at_berth_hours * 100 AS BIGINT)) AS b, count(at_berth_hours) AS bn,
-           sum(CAST(turnaround_hours * 100 AS BIGINT)) AS t, count(turnaround_hours) AS tn,
-           sum(CAST(delay_hours * 100 AS BIGINT)) AS dh, count(delay_hours) AS dn,
-           sum(crane_moves_total) AS mv, count(crane_moves_total) AS mn
-    FROM fact_port_calls GROUP BY 1, 2, 3, 4
-), cargo AS (
-    SELECT carrier_key, ship_size_class_key, port_key, date_key // 10000 AS year,
-           sum(teu_count) AS teu, sum(weight_tonnes) AS weight
-    FROM fact_cargo_movements GROUP BY 1, 2, 3, 4
-)
-SELECT k.carrier_name, k.alliance, k.hq_country, s.class_name AS ship_size_class, p.port_name, c.year,
-       c.n AS total_calls, c.delayed AS delayed_calls,
-       sign(c.delayed) * ((2000 * abs(c.delayed) + c.n) // (2 * c.n)) / 10.0 AS delay_rate_pct,
-       CASE WHEN c.wn > 0 THEN sign(c.w) * ((2 * abs(c.w) + c.wn) // (2 * c.wn)) / 100.0 END AS avg_waiting_hours,
-       CASE WHEN c.bn > 0 THEN sign(c.b) * ((2 * abs(c.b) + c.bn) // (2 * c.bn)) / 100.0 END AS avg_berth_hours,
-       CASE WHEN c.tn > 0 THEN sign(c.t) * ((2 * abs(c.t) + c.tn) // (2 * c.tn)) / 100.0 END AS avg_turnaround_hours,
-       CASE WHEN c.dn > 0 THEN sign(c.dh) * ((2 * abs(c.dh) + c.dn) // (2 * c.dn)) / 100.0 END AS avg_delay_hours,
-       CASE WHEN c.mn > 0 THEN CAST(sign(c.mv) * ((2 * abs(c.mv) + c.mn) // (2 * c.mn)) AS DOUBLE) END AS avg_crane_moves,
-       CAST(coalesce(g.teu, 0) AS BIGINT) AS total_teu, CAST(coalesce(g.weight, 0) AS DOUBLE) AS total_weight_tonnes,
-       CAST(sign(coalesce(g.teu, 0)) * ((2 * abs(coalesce(g.teu, 0)) + c.n) // (2 * c.n)) AS DOUBLE) AS avg_teu_per_call
-FROM calls c
-JOIN dim_carrier k ON k.carrier_key = c.carrier_key
-JOIN dim_ship_size_class s ON s.ship_size_class_key = c.ship_size_class_key
-JOIN dim_port p ON p.port_key = c.port_key
-LEFT JOIN cargo g ON g.carrier_key = c.carrier_key AND g.ship_size_class_key = c.ship_size_class_key
-                 AND g.port_key = c.port_key AND g.year = c.year
-)) AS row_count
-UNION ALL
-SELECT 'mart_route_analysis' AS table_name, (SELECT count(*) FROM (
-WITH cargo AS (
-    SELECT route_key, port_key, direction_key, date_key // 10000 AS year,
-           (((date_key // 100) % 100) - 1) // 3 + 1 AS quarter,
-           count(*) AS movement_count, sum(teu_count) AS teu, sum(weight_tonnes) AS weight,
-           sum(CAST(cargo_value_usd * 100 AS BIGINT)) AS cents
-    FROM fact_cargo_movements WHERE direction_key IN (1, 2, 3, 4)
-    GROUP BY 1, 2, 3, 4, 5
-), calls AS (
-    SELECT route_key, port_key, year, (month - 1) // 3 + 1 AS quarter, count(*) AS n, sum(is_delayed) AS delayed,
-           sum(CAST(berth_waiting_hours * 100 AS BIGINT)) AS w, count(berth_waiting_hours) AS wn,
-           sum(CAST(turnaround_hours * 100 AS BIGINT)) AS t, count(turnaround_hours) AS tn
-    FROM fact_port_calls GROUP BY 1, 2, 3, 4
-), joined AS (
-    SELECT r.route_name, r.trade_lane, r.origin_region, r.destination_region, r.avg_transit_days, p.port_name,
-           CASE g.direction_key WHEN 1 THEN 'Import' WHEN 2 THEN 'Export' WHEN 3 THEN 'Transshipment' ELSE 'Coastal' END
-               AS direction_name,
-           g.year, g.quarter, g.movement_count, CAST(g.teu AS BIGINT) AS total_teu,
-           CAST(g.weight AS DOUBLE) AS total_weight_tonnes,
-           CAST(sign(g.cents) * ((2 * abs(g.cents) + 100) // 200) AS DOUBLE) AS total_value_usd,
-           coalesce(CASE WHEN c.wn > 0 THEN sign(c.w) * ((2 * abs(c.w) + c.wn) // (2 * c.wn)) END, 0) AS wait_cents,
-           coalesce(CASE WHEN c.tn > 0 THEN sign(c.t) * ((2 * abs(c.t) + c.tn) // (2 * c.tn)) / 100.0 END, 0)
-               AS avg_turnaround_hours,
-           coalesce(CASE WHEN c.n > 0 THEN sign(c.delayed) * ((2000 * abs(c.delayed) + c.n) // (2 * c.n)) / 10.0 END, 0)
-               AS delay_rate_pct
-    FROM cargo g
-    JOIN dim_route r ON r.route_key = g.route_key
-    JOIN dim_port p ON p.port_key = g.port_key
-    LEFT JOIN calls c ON c.route_key = g.route_key AND c.port_key = g.port_key AND c.year = g.year
-                     AND c.quarter = g.quarter
-)
-SELECT route_name, trade_lane, origin_region, destination_region, avg_transit_days, port_name, direction_name,
-       year, quarter, movement_count, total_teu, total_weight_tonnes, total_value_usd,
-       wait_cents / 100.0 AS avg_waiting_hours, avg_turnaround_hours, delay_rate_pct,
-       CASE WHEN avg_transit_days <> 0
-            THEN sign(wait_cents) * ((2 * 100 * abs(wait_cents) + 24 * avg_transit_days) // (2 * 24 * avg_transit_days)) / 100.0
-       END AS congestion_index_pct
-FROM joined
-)) AS row_count
-UNION ALL
-SELECT 'calendar_dim_date' AS table_name, (SELECT count(*) FROM range(DATE '2022-01-01', DATE '2025-01-01', INTERVAL 1 DAY)) AS row_count
-UNION ALL
-SELECT 'stg_port_calls' AS table_name, (SELECT count(*) FROM fact_port_calls c JOIN dim_port p ON p.port_key = c.port_key
-        WHERE c.date_key BETWEEN 20220101 AND 20241231) AS row_count
-UNION ALL
-SELECT 'stg_cargo_movements' AS table_name, (SELECT count(*) FROM fact_cargo_movements m JOIN dim_port p ON p.port_key = m.port_key
-        JOIN (SELECT c.port_call_id FROM fact_port_calls c JOIN dim_port q ON q.port_key = c.port_key
-              WHERE c.date_key BETWEEN 20220101 AND 20241231) s ON s.port_call_id = m.port_call_id
-        WHERE m.date_key BETWEEN 20220101 AND 20241231) AS row_count
-UNION ALL
-SELECT 'mart_vessel_dwell_analysis' AS table_name, (SELECT count(*) FROM fact_port_calls c JOIN dim_port p ON p.port_key = c.port_key
-        JOIN dim_terminal t ON t.terminal_key = c.terminal_key JOIN dim_vessel v ON v.vessel_key = c.vessel_key
-        JOIN dim_carrier k ON k.carrier_key = c.carrier_key
-        JOIN dim_ship_size_class s ON s.ship_size_class_key = c.ship_size_class_key
-        JOIN dim_route r ON r.route_key = c.route_key WHERE c.date_key BETWEEN 20220101 AND 20241231) AS row_count
+-- Rows of every table that the marts job writes. A name in braces stands for that query's own SQL.
+SELECT 'mart_port_monthly_throughput' AS table_name, count(*) AS row_count FROM {mart_port_monthly_throughput}
+UNION ALL SELECT 'mart_port_throughput' AS table_name, count(*) AS row_count FROM {mart_port_throughput}
+UNION ALL SELECT 'mart_terminal_performance' AS table_name, count(*) AS row_count FROM {mart_terminal_performance}
+UNION ALL SELECT 'mart_cargo_by_route_and_direction' AS table_name, count(*) AS row_count FROM {mart_cargo_by_route_and_direction}
+UNION ALL SELECT 'mart_carrier_market_share' AS table_name, count(*) AS row_count FROM {mart_carrier_market_share}
+UNION ALL SELECT 'mart_port_comparison_annual' AS table_name, count(*) AS row_count FROM {mart_port_comparison_annual}
+UNION ALL SELECT 'mart_vessel_performance' AS table_name, count(*) AS row_count FROM {mart_vessel_performance}
+UNION ALL SELECT 'mart_route_analysis' AS table_name, count(*) AS row_count FROM {mart_route_analysis}
+UNION ALL SELECT 'calendar_dim_date' AS table_name, count(*) AS row_count FROM {calendar_dim_date}
+UNION ALL SELECT 'stg_port_calls' AS table_name, count(*) AS row_count FROM {stg_port_calls}
+UNION ALL SELECT 'stg_cargo_movements' AS table_name, count(*) AS row_count FROM {stg_cargo_movements}
+UNION ALL SELECT 'mart_vessel_dwell_analysis' AS table_name, count(*) AS row_count FROM {mart_vessel_dwell_analysis}

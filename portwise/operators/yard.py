@@ -69,7 +69,7 @@ def utc_day(ts: Column) -> Column:
 
 
 def validate(
-    cmds: DataFrame, ports: DataFrame, terminals: DataFrame, carriers: DataFrame, calls: DataFrame
+    cmds: DataFrame, ports: DataFrame, terminals: DataFrame, carriers: DataFrame, calls: DataFrame | None = None
 ) -> DataFrame:
     """Commands with the container number upper-cased, ``reasons`` (the request rules each one
     breaks) and ``valid``.
@@ -78,23 +78,26 @@ def validate(
     fold drops them after its one shuffle by container (copies share container and seq), so the
     log is never shuffled by seq just to deduplicate it. Dimension lookups are joins against small
     tables. The call lookup is a join on port_call_id; commands without a call id get a distinct
-    negative key so they spread over tasks instead of all hashing to the partition of NULL.
+    negative key so they spread over tasks instead of all hashing to the partition of NULL. Gate-ins
+    alone need no ``calls``; without them every call id counts as unknown.
     """
     c = cmds.select(*COMMAND_COLUMNS).withColumn("container_number", F.upper("container_number"))
     port_ok = ports.select("port_key", F.lit(True).alias("_port_ok")).dropDuplicates(["port_key"])
     terminal_ok = terminals.select("terminal_key", F.lit(True).alias("_terminal_ok")).dropDuplicates(["terminal_key"])
     carrier_ok = carriers.select("carrier_key", F.lit(True).alias("_carrier_ok")).dropDuplicates(["carrier_key"])
-    call_ok = calls.select(F.col("port_call_id").alias("_call_key"), F.lit(True).alias("_call_ok")).dropDuplicates(
-        ["_call_key"]
-    )
-    call_key = F.coalesce(F.col("port_call_id"), -1 - F.pmod(F.col("seq"), F.lit(4096)))
     c = (
         c.join(port_ok, "port_key", "left")
         .join(terminal_ok, "terminal_key", "left")
         .join(carrier_ok, "carrier_key", "left")
-        .withColumn("_call_key", call_key)
-        .join(call_ok, "_call_key", "left")
     )
+    if calls is None:
+        c = c.withColumn("_call_ok", F.lit(None).cast("boolean"))
+    else:
+        call_ok = calls.select(
+            F.col("port_call_id").alias("_call_key"), F.lit(True).alias("_call_ok")
+        ).dropDuplicates(["_call_key"])
+        call_key = F.coalesce(F.col("port_call_id"), -1 - F.pmod(F.col("seq"), F.lit(4096)))
+        c = c.withColumn("_call_key", call_key).join(call_ok, "_call_key", "left")
     kind = F.col("kind")
     is_gate, is_move, is_event = kind == GATE_IN, kind == MOVE, kind == EVENT
     rules = [

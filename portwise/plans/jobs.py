@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import ordering
-from ..operators import analysis, dashboards, maintenance, marts, quality, staging, yard, yard_history
+from ..operators import (
+    analysis, dashboards, maintenance, marts, quality, staging, voyages, yard, yard_history, yard_stays,
+)
 from ..sources.warehouse import Warehouse
 
 AS_OF = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
@@ -72,6 +74,34 @@ slowest_calls = _over_warehouse(dashboards.slowest_calls, "slowest_calls")
 apply_slicers = _over_warehouse(dashboards.apply_slicers, "apply_slicers")
 
 
+berth_utilisation = _over_warehouse(voyages.berth_utilisation, "berth_utilisation")
+carrier_on_time_trend = _over_warehouse(voyages.carrier_on_time_trend, "carrier_on_time_trend")
+voyage_legs = _over_warehouse(voyages.voyage_legs, "voyage_legs")
+
+#: Market share against service, per carrier and year; means are rounded half away from zero.
+SHARE_AND_SERVICE = """
+WITH share AS (
+    SELECT carrier_name, year, coalesce(sum(carrier_teu), 0) AS carrier_teu
+    FROM mart_carrier_market_share GROUP BY carrier_name, year
+), service AS (
+    SELECT carrier_name, year(arrival_datetime) AS year, count(*) AS calls,
+           count_if(is_delayed = 1) AS delayed_calls, count(turnaround_hours) AS timed,
+           sum(CAST(turnaround_hours * 100 AS BIGINT)) AS hundredths
+    FROM mart_vessel_dwell_analysis GROUP BY carrier_name, year(arrival_datetime)
+)
+SELECT carrier_name, year, carrier_teu, coalesce(calls, 0) AS calls, coalesce(delayed_calls, 0) AS delayed_calls,
+       CAST(CASE WHEN timed > 0 THEN CAST(sign(hundredths) AS INT) * ((2 * abs(hundredths) + timed) div (2 * timed)) END
+            * 0.01 AS DECIMAL(10, 2)) AS avg_turnaround_hours
+FROM share LEFT JOIN service USING (carrier_name, year)
+"""
+
+
+def sql_over_views(spark: SparkSession, path: str, question: str = SHARE_AND_SERVICE) -> DataFrame:
+    """The answer to an SQL question over the tables, staging and marts, all known by their names."""
+    Warehouse.open(spark, path).register_views()
+    return spark.sql(question)
+
+
 def turnaround_percentiles_approx(spark: SparkSession, path: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 90th percentile turnaround per port and month (Greenwald-Khanna sketch).
 
@@ -183,6 +213,36 @@ def container_state(spark: SparkSession, path: str) -> DataFrame:
     return yard.container_state(validated_commands(Warehouse.open(spark, path)))
 
 
+def container_state_as_of(spark: SparkSession, path: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """The container master as it stood at ``as_of``, from the commands received before it."""
+    wh = Warehouse.open(spark, path)
+    return yard.container_state(validated_commands(wh, wh.yard_commands.where(F.col("received_at") < F.lit(as_of))))
+
+
+def _stays(op: Callable[[DataFrame, int], DataFrame], spark: SparkSession, path: str) -> DataFrame:
+    wh = Warehouse.open(spark, path)
+    width = ordering.bucket_width(wh.yard_commands, "seq")
+    return op(yard.fold(validated_commands(wh), width=width), width)
+
+
+def block_dwell_times(spark: SparkSession, path: str) -> DataFrame:
+    """Time each container spent in each yard block."""
+    return _stays(yard_stays.block_dwell_times, spark, path)
+
+
+def container_dwell_days(spark: SparkSession, path: str) -> DataFrame:
+    """Days containers stay from gate-in to departure, per terminal and month."""
+    return _stays(yard_stays.container_dwell_days, spark, path)
+
+
+def call_yard_reconcile(spark: SparkSession, path: str) -> DataFrame:
+    """Each call's cargo records compared with the containers the yard handled for it."""
+    wh = Warehouse.open(spark, path)
+    start = wh.yard_commands.agg(F.min("received_at").alias("first_received"))
+    return yard_stays.call_yard_reconcile(wh.fact_port_calls, wh.fact_cargo_movements,
+                                          yard.event_log(folded_commands(wh)), start)
+
+
 def container_event_log(spark: SparkSession, path: str) -> DataFrame:
     """The audit row of every accepted command."""
     return yard.event_log(_folded(spark, path))
@@ -194,8 +254,10 @@ def rejected_commands(spark: SparkSession, path: str) -> DataFrame:
 
 
 def gate_in_upsert(spark: SparkSession, path: str) -> DataFrame:
-    """Gate-in commands applied alone."""
-    return yard.gate_in_upsert(validated_commands(Warehouse.open(spark, path)))
+    """Gate-in commands applied alone; they name no calls, so the call fact isn't read."""
+    wh = Warehouse.open(spark, path)
+    gates = wh.yard_commands.where(F.col("kind") == yard.GATE_IN)
+    return yard.gate_in_upsert(yard.validate(gates, wh.dim_port, wh.dim_terminal, wh.dim_carrier))
 
 
 def move_containers(spark: SparkSession, path: str) -> DataFrame:
