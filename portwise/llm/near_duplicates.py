@@ -101,7 +101,7 @@ def _sharing_rare_shingles(classes: DataFrame, sets: DataFrame, percent: int) ->
 
     Order both sets from rare to common. The first shingle that they share lies early in each, else too
     few would be left for the similarity: within a fifth of the larger set and a ninth of the smaller
-    one at 80 percent.
+    one at 80 percent. What follows it in both sets bounds how much they can share.
     """
     shingles = classes.join(sets, "id").select("id", "n", "component", F.explode("shingles").alias("shingle"))
     common = shingles.groupBy("shingle").agg(F.count("*").alias("many"))
@@ -113,9 +113,12 @@ def _sharing_rare_shingles(classes: DataFrame, sets: DataFrame, percent: int) ->
         "rare",
     )
     smaller = first.where((100 + percent) * (F.col("place") - 1) <= (100 - percent) * F.col("n"))
-    larger = first.select("shingle", F.struct("id", "n", "component").alias("other"))
+    larger = first.select("shingle", F.struct("id", "n", "component", "place").alias("other"))
     in_order = F.struct("n", "id") < F.struct("other.n", "other.id")
-    return smaller.join(larger, "shingle").where(in_order & (100 * F.col("n") >= percent * F.col("other.n")))
+    most = 1 + F.least(F.col("n") - F.col("place"), F.col("other.n") - F.col("other.place"))
+    enough = (100 + percent) * most >= percent * (F.col("n") + F.col("other.n"))
+    differ = F.col("component") != F.col("other.component")
+    return smaller.join(larger, "shingle").where(in_order & differ & enough)
 
 
 def _relabel(members: DataFrame, links: DataFrame) -> DataFrame:
