@@ -4,6 +4,7 @@ import os
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -111,6 +112,28 @@ def test_secrets_with_and_without_a_known_name(spark):
     assert secrets.learn_secrets(docs.where("doc_id between 40 and 79")) is None
 
 
+def test_secrets_of_letters_alone(spark):
+    # made-up credentials
+    draw = random.Random(8)
+    code = lambda: "".join(draw.choice("abcdefghijkmnopqrstuvwxyz") + draw.choice("ABCDEFGHJKLMNPQRSTUVWXYZ") for _ in range(9))
+    texts = [f"please log in with password={code()} there" for _ in range(40)]
+    texts += ["please wait for the Harbour Master in front of the northern gate"] * 40
+    texts += ["please log in with phrase=QwErTyUiOpAsDfGhJk there"]
+    docs = frame(spark, texts)
+    model = secrets.learn_secrets(docs.where("doc_id < 80"))
+    clean = docs.select("doc_id", secrets.redact_secrets(F.col("text"), model).alias("t")).where("doc_id >= 40").collect()
+    assert {r.t for r in clean} == {texts[40], "please log in with [secret] there"}
+
+
+def test_stretches_decode_like_the_whole_sequence():
+    draw = np.random.default_rng(1)
+    for _ in range(500):
+        scores, steps = draw.normal(size=(draw.integers(1, 15), 3)) * 2 + [2, 0, 0], draw.normal(size=(3, 3))
+        steps[0, 2] = secrets.IMPOSSIBLE
+        whole = [(k, tag) for k, tag in enumerate(secrets.best_tags(scores, steps)) if tag]
+        assert secrets.secret_words(scores, steps) == whole
+
+
 def test_sentence_pieces_equal_the_encoder_and_decode(spark):
     from sentencepiece import SentencePieceProcessor
 
@@ -121,4 +144,3 @@ def test_sentence_pieces_equal_the_encoder_and_decode(spark):
     assert {r.doc_id: r.ids for r in encoded} == {i: model.encode(t or "") for i, t in enumerate([*texts, None, ""])}
     decoded = decode_ids(spark.createDataFrame(encoded, "doc_id long, ids array<int>")).collect()
     assert {r.doc_id: r.text for r in decoded} == dict(enumerate([*texts, "", ""]))
-
