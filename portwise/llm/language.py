@@ -28,6 +28,10 @@ PER_LANGUAGE = 300
 MAX_SAMPLE = 3000
 LANDMARKS = 256
 RIDGE = 1e-2
+LEFT_OUT = 0.005
+
+#: The score of a text that shares nothing with the texts learnt from.
+UNFAMILIAR = 0.5
 
 #: Long texts are read in slices of this many characters.
 SLICE = 1 << 20
@@ -150,6 +154,16 @@ def predict_language(text: Column, model: LanguageModel) -> Column:
     return predict(text)
 
 
+def least_familiar_score(held_out: DataFrame, model: LanguageModel, left_out: float = LEFT_OUT) -> float:
+    """The score that all but a share ``left_out`` of held-out texts of known languages reach.
+
+    Takes a bounded sample with columns ``label`` and ``text``. Texts in other languages are like no
+    language's texts, so their best score stays near one half, below nearly all familiar texts.
+    """
+    right = held_out.select("label", predict_language(F.col("text"), model).alias("found")).where("label = found.lang_pred")
+    return right.agg(F.percentile_approx("found.score", left_out)).first()[0] or 0.0
+
+
 def is_held_out(doc_id: Column) -> Column:
     """A third of the documents, chosen by a checksum of their id, never teaches a model."""
     return F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from portwise.llm import personal_data, secrets
 from portwise.llm.language import fit_languages, predict_language
 from portwise.llm.near_duplicates import near_duplicates
@@ -58,6 +59,17 @@ def test_languages_of_held_out_texts(spark):
     assert frame(spark, texts).select(predict_language(F.col("text"), nothing)["lang_pred"]).distinct().collect()[0][0] == "und"
 
 
+def test_unlabelled_languages_are_left_out(spark):
+    # made-up languages; nobody has labelled the texts of the last two
+    draw = random.Random(5)
+    sounds = {"aa": ["ka", "lo", "mi", "tu"], "bb": ["sch", "ber", "ung", "ein"], "cc": ["zwy", "prz", "ow", "dje"], "dd": ["привет", "река"]}
+    text = lambda k: " ".join("".join(draw.choices(sounds[k], k=3)) for _ in range(30))
+    rows = [(i, text(k), k if k in ("aa", "bb") else None) for i, k in enumerate(["aa", "bb"] * 60 + ["cc", "dd"] * 5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.drop_unknown_language(spark, docs, "")
+    assert sorted(r.doc_id for r in kept.collect()) == list(range(120))
+
+
 @pytest.mark.parametrize("words", [2, 5])
 def test_near_duplicates_equal_all_pairs(spark, words):
     draw = random.Random(words)
