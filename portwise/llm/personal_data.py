@@ -1,9 +1,10 @@
-"""Personal data in whole texts: fixed patterns first, then identifiers known by their labels.
+"""Personal data in whole texts: fixed patterns first, then identifiers known by their contexts.
 
 E-mail addresses, IP addresses, payment cards and phone numbers are found by pattern and check digit.
-Many identifiers follow a label such as ``tel:`` or ``member:``. The values found by pattern are the
-seeds: labels that mostly introduce known values are trusted, what else they introduce becomes known,
-and that may earn further labels trust, for a few rounds over the graph of labels and values.
+Many identifiers follow a label such as ``tel:`` or stand in a phrase such as ``call me on``. The values
+found by pattern are the seeds: contexts that mostly introduce known values are trusted, what else they
+introduce becomes known, and that may earn further contexts trust, for a few rounds over the graph of
+contexts and values. A context is a label with its mark, two words before, two words after, or one of each.
 Everything runs as Spark SQL expressions and joins; only texts' spans are shuffled, never texts.
 
 A NULL text counts as empty. Rows with a NULL id get the fixed patterns only.
@@ -28,17 +29,19 @@ _CARD = r"[0-9](?:[\x20-]?[0-9]){12,}+"
 _PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
-#: A label, a colon, equals or number sign, and a value with a digit or an at sign.
-_MENTION = (
-    r"(?<![^\s(])\p{L}[\p{L}.'-]{0,30}+\x20?[:=#]\x20?"
-    r"[^\s0-9@,;]{0,40}[0-9@][^\s,;]{0,80}(?:[\x20-][0-9()]{2,10}+){0,5}"
+#: A word with a digit or an at sign, and the groups of digits that follow it.
+_VALUE = (
+    r"(?<![^\s:=#,;(\[\"'<])[^\s0-9@,;:=#(\[\"'<]{0,40}[0-9@][^\s,;]{0,80}(?:[\x20-][0-9()]{2,10}+){0,5}"
 )
-_LABEL = r"^([^:=#]*?)\x20?[:=#]"
-_VALUE = r"^[^:=#]*[:=#]\x20?[\"'(]?(.*?)[\"').]*$"
+_LABEL = r"(?<![^\s(])(\p{L}[\p{L}.'-]{0,30}+)\x20?[:=#]\x20?[\"'(]?$"
+_CLOSING = r"[\"').]+$"
+NEAR = 80
 
 ROUNDS = 3
 LEAST_KNOWN = 3
 TRUST = 0.5
+
+#: Values with fewer digits and no at sign are found by trusted contexts, but are too common to earn trust.
 LEAST_DIGITS = 5
 
 
@@ -70,34 +73,51 @@ def fixed_spans(text: Column) -> Column:
     return F.concat(*[as_spans(m, k) for k, m in zip(KINDS, (email, ip, card, phone))])
 
 
-def labelled_mentions(text: Column) -> Column:
-    """Values that follow a label: ``label``, ``value``, ``start`` and ``end`` of the value."""
-    found = _when_in(text, text.rlike(r"[:=#]"), pattern_matches(text, _MENTION))
-    value = lambda m: F.regexp_extract(m["match"], _VALUE, 1)
-    parts = F.transform(
-        found,
-        lambda m: F.struct(
-            F.lower(F.regexp_extract(m["match"], _LABEL, 1)).alias("label"), value(m).alias("value"),
-            (m["start"] + F.length(F.regexp_extract(m["match"], r"^([^:=#]*[:=#]\x20?[\"'(]?)", 1))).alias("start"),
+def mentions_in_context(text: Column) -> Column:
+    """Values that may be identifiers: ``value``, its ``start`` and ``end``, and its contexts as ``labels``."""
+    found = _when_in(text, text.rlike("[0-9@]"), pattern_matches(text, _VALUE))
+    gaps = F.when(text.rlike("[0-9@]"), F.split(text, _VALUE, -1)).otherwise(F.array(F.lit("")))
+    words = lambda part: F.filter(F.split(F.lower(part), r"\s+"), lambda w: w != "")
+    around = F.zip_with(
+        F.slice(gaps, 1, F.size(found)), F.slice(gaps, 2, F.size(found)),
+        lambda before, after: F.struct(
+            F.regexp_extract(F.lower(F.right(before, F.lit(NEAR))), _LABEL, 1).alias("label"),
+            F.reverse(words(F.right(before, F.lit(NEAR)))).alias("before"),
+            words(F.regexp_replace(F.left(after, F.lit(NEAR)), r"^[\"').]+", "")).alias("after"),
+        ),
+    )
+    word = lambda side, k: F.try_element_at(side, F.lit(k))
+    contexts = lambda x: F.array(
+        F.when(x["label"] != "", F.concat(x["label"], F.lit(": _"))),
+        F.concat(word(x["before"], 2), F.lit(" "), word(x["before"], 1), F.lit(" _")),
+        F.concat(word(x["before"], 1), F.lit(" _ "), word(x["after"], 1)),
+        F.concat(F.lit("_ "), word(x["after"], 1), F.lit(" "), word(x["after"], 2)),
+    )
+    parts = F.zip_with(
+        found, around,
+        lambda m, x: F.struct(
+            F.regexp_replace(m["match"], _CLOSING, "").alias("value"), m["start"].alias("start"),
+            F.array_compact(contexts(x)).alias("labels"),
         ),
     )
     return F.transform(
         parts,
         lambda p: F.struct(
-            p["label"].alias("label"), p["value"].alias("value"), p["start"].alias("start"),
-            (p["start"] + F.length(p["value"])).alias("end"),
+            p["value"].alias("value"), p["start"].alias("start"),
+            (p["start"] + F.length(p["value"])).alias("end"), F.filter(p["labels"], lambda x: x.rlike(r"\p{L}")).alias("labels"),
         ),
     )
 
 
 def trusted_labels(mentions: DataFrame) -> DataFrame:
-    """Labels that mostly introduce known values, from ``label``, ``value`` and ``known``."""
+    """Contexts that mostly introduce known values, from ``label``, ``value`` and ``known``."""
     graph = stored(mentions.groupBy("label", "value").agg(F.max("known").alias("known")), "labels")
+    telling = (F.length(_digits(F.col("value"))) >= LEAST_DIGITS) | F.contains("value", F.lit("@"))
     for _ in range(ROUNDS):
         labels = graph.groupBy("label").agg(
             F.count_if("known").alias("seeds"), F.count("*").alias("values")
         ).where((F.col("seeds") >= LEAST_KNOWN) & (F.col("seeds") >= TRUST * F.col("values"))).select("label")
-        gained = graph.join(labels, "label").select("value").distinct().withColumn("gained", F.lit(True))
+        gained = graph.join(labels, "label").where(telling).select("value").distinct().withColumn("gained", F.lit(True))
         graph = stored(
             graph.join(gained, "value", "left").select("label", "value", (F.col("known") | F.col("gained").isNotNull()).alias("known")),
             "labels",
@@ -110,16 +130,14 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     text = F.coalesce(F.col(text_col), F.lit(""))
     found = stored(
         docs.select(F.col(id_col).alias("id"), text.alias("text")).select(
-            "id", fixed_spans(F.col("text")).alias("spans"), labelled_mentions(F.col("text")).alias("mentions")
+            "id", fixed_spans(F.col("text")).alias("spans"), mentions_in_context(F.col("text")).alias("mentions")
         ),
         "personal",
     )
     inside = lambda m: F.exists("spans", lambda s: (s["start"] < m["end"]) & (m["start"] < s["end"]))
     mentions = found.select("id", "spans", F.explode("mentions").alias("m")).select(
-        "id", "m.*", inside(F.col("m")).alias("known")
+        "id", "m.start", "m.end", "m.value", inside(F.col("m")).alias("known"), F.explode("m.labels").alias("label")
     )
-    enough = F.length(_digits(F.col("value"))) >= LEAST_DIGITS
-    mentions = mentions.where(enough | F.col("known"))
     more = (
         mentions.where("not known and id is not null").join(trusted_labels(mentions), "label")
         .select("id", F.struct(F.lit(LABELLED).alias("kind"), "start", "end").alias("span"))

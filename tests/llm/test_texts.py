@@ -106,6 +106,16 @@ def test_labels_lead_to_further_identifiers(spark):
     assert [found[i] for i in range(6, 11)] == ["labelled:8:15", "", "email:0:11,card:16:35", "", ""]
 
 
+def test_phrases_lead_to_further_identifiers(spark):
+    # made-up contacts in running prose
+    texts = [f"{w} call me on +1 555 010 {1000 + i} {w}" for i, w in enumerate(["now", "or", "please", "then"])]
+    texts += [f"{w} write to {w}@mail.example {w}" for w in ["ann", "bob", "cy", "dee"]]
+    texts += ["you can call me on 5550199 tonight", "ring and call me on 112.", "and write to dee@localhost today", "berth 5550199 is free"]
+    rows = personal_data.find_personal_data(frame(spark, texts)).where("doc_id >= 8").orderBy("doc_id").collect()
+    found = [[texts[r.doc_id][s.start : s.end] for s in r.spans] for r in rows]
+    assert found == [["5550199"], ["112"], ["dee@localhost"], []]
+
+
 def test_secrets_with_and_without_a_known_name(spark):
     # made-up credentials
     draw = random.Random(6)
