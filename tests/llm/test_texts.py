@@ -1,5 +1,6 @@
 """Text operators on small made-up texts, against plain versions and the tokenizers themselves."""
 
+import hashlib
 import os
 import random
 from collections import Counter
@@ -12,6 +13,7 @@ import corpus_pipeline
 from portwise.llm import personal_data, secrets
 from portwise.llm.language import fit_languages, predict_language
 from portwise.llm.near_duplicates import near_duplicates
+from portwise.llm.queries import sentence_piece_ids
 from portwise.llm.repetition import repetition_rules
 from portwise.llm.sentence_pieces import decode_ids, encode_texts
 from portwise.llm.spans import spans_text
@@ -166,3 +168,10 @@ def test_sentence_pieces_equal_the_encoder_and_decode(spark):
     assert {r.doc_id: r.ids for r in encoded} == {i: model.encode(t or "") for i, t in enumerate([*texts, None, ""])}
     decoded = decode_ids(spark.createDataFrame(encoded, "doc_id long, ids array<int>")).collect()
     assert {r.doc_id: r.text for r in decoded} == dict(enumerate([*texts, "", ""]))
+
+
+def test_ids_of_a_table_come_with_what_they_decode_to(spark, tmp_path):
+    texts = ["Grüße aus  dem Hafen\n", "日本 🙂", "", None]
+    frame(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r.doc_id: r.decoded_sha256 for r in sentence_piece_ids(spark, str(tmp_path)).collect()}
+    assert found == {i: hashlib.sha256((t or "").encode()).hexdigest() for i, t in enumerate(texts)}
