@@ -20,19 +20,22 @@ class UnparsableValues(ValueError):
     """A CSV file holds values that do not parse as their column's declared type."""
 
 
-def read_typed_csv(spark: SparkSession, path: str, table: str, check: bool = True) -> DataFrame | None:
+def read_typed_csv(
+    spark: SparkSession, path: str, table: str, check: bool = True, line_breaks: bool = True
+) -> DataFrame | None:
     """Read a header CSV export of ``table`` into its declared types; None when the file is missing.
 
     Columns bind by header name, in any order; an empty field is NULL. Values are read as text and
     cast to the declared type; with ``check`` a value that does not parse fails the load (one
-    aggregate over the file), whatever the session's ANSI setting. Quoted fields may hold line breaks,
-    so one file is read by one task: split large exports into several files.
+    aggregate over the file), whatever the session's ANSI setting. With ``line_breaks``
+    quoted fields may hold line breaks, so one file is read by one task. Switch it off for files without
+    such fields, and many tasks share a large file.
     """
     declared = TABLES[table]
     try:
         raw = (
             spark.read.option("header", True).option("inferSchema", False).option("encoding", "UTF-8")
-            .option("mode", "FAILFAST").options(**QUOTING, multiLine=True).csv(path)
+            .option("mode", "FAILFAST").options(**QUOTING, multiLine=line_breaks).csv(path)
         )
         header = set(raw.columns)
     except AnalysisException as err:

@@ -33,6 +33,20 @@ def test_unparsable_value_fails_the_load(spark, tmp_path):
         files.read_typed_csv(spark, str(path), "dim_route")
 
 
+def test_a_file_without_line_breaks_in_fields_is_split(spark, tmp_path):
+    rows = "".join(f"{i},R{i},Route,Lane,A,B,12\n" for i in range(500))
+    (tmp_path / "routes.csv").write_text(
+        "route_key,route_code,route_name,trade_lane,origin_region,destination_region,avg_transit_days\n" + rows, encoding="utf-8")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    try:
+        read = [files.read_typed_csv(spark, str(tmp_path), "dim_route", line_breaks=b) for b in (True, False)]
+        assert read[0].rdd.getNumPartitions() == 1 < read[1].rdd.getNumPartitions()
+        assert [sorted(r.route_key for r in df.collect()) for df in read] == [list(range(500))] * 2
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
 def test_conform_schema_adds_defaults_and_is_idempotent(spark, sf001):
     calls = Warehouse.open(spark, sf001).fact_port_calls
     older = calls.drop("at_berth_hours", "is_delayed")
