@@ -3,8 +3,8 @@
 E-mail addresses, IP addresses, payment cards and phone numbers are found by pattern and check digit.
 Many identifiers follow a label such as ``tel:`` or stand in a phrase such as ``call me on``. The values
 found by pattern are the seeds: contexts that mostly introduce known values are trusted, what else they
-introduce becomes known, and that may earn further contexts trust, for a few rounds over the graph of
-contexts and values. A context is a label with its mark, two words before, two words after, or one of each.
+introduce becomes known, and that may earn further contexts trust, until no more are trusted in the graph
+of contexts and values. A context is a label with its mark, two words before, two words after, or one of each.
 Everything runs as Spark SQL expressions and joins; only texts' spans are shuffled, never texts.
 
 A NULL text counts as empty. Rows with a NULL id get the fixed patterns only.
@@ -37,7 +37,6 @@ _LABEL = r"(?<![^\s(])(\p{L}[\p{L}.'-]{0,30}+)\x20?[:=#]\x20?[\"'(]?$"
 _CLOSING = r"[\"').]+$"
 NEAR = 80
 
-ROUNDS = 3
 LEAST_KNOWN = 3
 TRUST = 0.5
 
@@ -113,16 +112,20 @@ def trusted_labels(mentions: DataFrame) -> DataFrame:
     """Contexts that mostly introduce known values, from ``label``, ``value`` and ``known``."""
     graph = stored(mentions.groupBy("label", "value").agg(F.max("known").alias("known")), "labels")
     telling = (F.length(_digits(F.col("value"))) >= LEAST_DIGITS) | F.contains("value", F.lit("@"))
-    for _ in range(ROUNDS):
+    trusted = 0
+    while True:  # known values only grow, and so do the contexts trusted for them
         labels = graph.groupBy("label").agg(
             F.count_if("known").alias("seeds"), F.count("*").alias("values")
         ).where((F.col("seeds") >= LEAST_KNOWN) & (F.col("seeds") >= TRUST * F.col("values"))).select("label")
+        labels, before = stored(labels, "trusted"), trusted
+        trusted = labels.count()
+        if trusted == before:
+            return labels
         gained = graph.join(labels, "label").where(telling).select("value").distinct().withColumn("gained", F.lit(True))
         graph = stored(
             graph.join(gained, "value", "left").select("label", "value", (F.col("known") | F.col("gained").isNotNull()).alias("known")),
             "labels",
         )
-    return labels
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

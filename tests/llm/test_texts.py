@@ -118,6 +118,13 @@ def test_phrases_lead_to_further_identifiers(spark):
     assert found == [["5550199"], ["112"], ["dee@localhost"], []]
 
 
+def test_trust_goes_along_a_chain_of_contexts(spark):
+    # every context shares its values with the next one only
+    rows = [(f"c{k}", f"{10_000 + 3 * j + i}", k == 0) for k in range(7) for j in {max(k - 1, 0), k} for i in range(3)]
+    trusted = personal_data.trusted_labels(spark.createDataFrame(rows, "label string, value string, known boolean"))
+    assert sorted(r.label for r in trusted.collect()) == [f"c{k}" for k in range(7)]
+
+
 def test_secrets_with_and_without_a_known_name(spark):
     # made-up credentials
     draw = random.Random(6)
