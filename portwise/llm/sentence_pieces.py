@@ -22,6 +22,7 @@ from portwise.llm.components import stored
 VOCABULARY = "piece_bpe_32k.model"
 SPACE = "▁"
 NEVER = 2**31 - 1
+BLOCK = 256
 _UNIT = f"{SPACE}*[^{SPACE}]+|{SPACE}+"
 _SIDE = "array<struct<size: int, until: int>>"
 _PIECES = f"piece string, id int, rank int, lefts {_SIDE}, rights {_SIDE}"
@@ -52,30 +53,52 @@ def piece_table(model_file: str | None = None) -> list[tuple]:
     return [(p := model.id_to_piece(i), i, ranks[p], *_sides(p, ranks)) for i in ids]
 
 
-def _best_path(edges: Column) -> Column:
-    """Pieces of the one allowed path through edges sorted by end and start."""
+def _added(state: Column, items: Column) -> list[Column]:
+    """``block`` and ``blocks`` of a fold's state with more items; only the last block is copied each time."""
+    full = F.size(state["block"]) >= BLOCK
+    return [
+        F.when(full, items).when(F.size(items) > 0, F.concat(state["block"], items)).otherwise(state["block"]).alias("block"),
+        F.when(full, F.array_append(state["blocks"], state["block"])).otherwise(state["blocks"]).alias("blocks"),
+    ]
+
+
+def _best_path(edges: Column, longest: int) -> Column:
+    """Pieces of the one allowed path through edges sorted by end and start.
+
+    No piece is longer than ``longest``, so the fold looks only at edges that end so near to the current one.
+    """
+    none = F.slice(edges, 1, 0)
+    empty = [none.alias("block"), F.slice(F.array(edges), 1, 0).alias("blocks")]
 
     def step(seen: Column, edge: Column) -> Column:
-        last = F.element_at(F.filter(seen, lambda s: s["end"] == edge["start"]), 1)
+        best, least = seen["best"], edge["end"] - longest
+        last = F.element_at(F.filter(best, lambda s: s["end"] == edge["start"]), 1)
         crossed = F.exists(
-            edges,
+            seen["near"],
             lambda e: (e["start"] < edge["start"]) & (e["end"] > edge["start"])
             & F.exists(last["rights"], lambda r: (r["size"] == edge["start"] - e["start"]) & (e["rank"] < r["until"]))
             & F.exists(edge["lefts"], lambda x: (x["size"] == e["end"] - edge["start"]) & (e["rank"] <= x["until"])),
         )
-        reached = (edge["start"] == 0) | (F.exists(seen, lambda s: s["end"] == edge["start"]) & ~crossed)
-        return F.when(reached, F.array_append(F.filter(seen, lambda s: s["end"] != edge["end"]), edge)).otherwise(seen)
+        reached = (edge["start"] == 0) | (F.exists(best, lambda s: s["end"] == edge["start"]) & ~crossed)
+        kept = F.filter(best, lambda s: s["end"] >= least)
+        return F.struct(
+            F.array_append(F.filter(seen["near"], lambda e: e["end"] > least), edge).alias("near"),
+            F.when(reached, F.array_append(F.filter(kept, lambda s: s["end"] != edge["end"]), edge)).otherwise(kept).alias("best"),
+            *_added(seen, F.filter(best, lambda s: s["end"] < least)),
+        )
 
-    best = F.aggregate(edges, F.slice(edges, 1, 0), step)
-    back = F.aggregate(
+    best = F.aggregate(
+        edges, F.struct(none.alias("near"), none.alias("best"), *empty), step,
+        lambda s: F.concat(F.flatten(s["blocks"]), s["block"], s["best"]),
+    )
+    return F.aggregate(
         F.reverse(best),
-        F.struct(F.lit(-1).alias("at"), F.slice(edges, 1, 0).alias("path")),
+        F.struct(F.lit(-1).alias("at"), *empty),
         lambda s, e: F.when(
-            (s["at"] == -1) | (s["at"] == e["end"]),
-            F.struct(e["start"].alias("at"), F.array_append(s["path"], e).alias("path")),
+            (s["at"] == -1) | (s["at"] == e["end"]), F.struct(e["start"].alias("at"), *_added(s, F.array(e)))
         ).otherwise(s),
+        lambda s: F.reverse(F.concat(F.flatten(s["blocks"]), s["block"])),
     )
-    return F.reverse(back["path"])
 
 
 def encode_units(units: DataFrame, pieces: DataFrame, longest: int) -> DataFrame:
@@ -99,7 +122,7 @@ def encode_units(units: DataFrame, pieces: DataFrame, longest: int) -> DataFrame
         F.sequence(F.lit(1), F.octet_length(p)),
         lambda i: F.conv(F.substr(F.hex(F.encode(p, "UTF-8")), 2 * i - 1, F.lit(2)), 16, 10).cast("int") + 3,
     )
-    return lattice.select("unit", _best_path(F.col("edges")).alias("path")).select(
+    return lattice.select("unit", _best_path(F.col("edges"), longest).alias("path")).select(
         "unit",
         F.flatten(F.transform("path", lambda e: F.when(e["id"].isNotNull(), F.array(e["id"])).otherwise(in_bytes(e["piece"])))).alias("ids"),
     )

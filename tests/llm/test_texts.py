@@ -177,6 +177,15 @@ def test_sentence_pieces_equal_the_encoder_and_decode(spark):
     assert {r.doc_id: r.text for r in decoded} == dict(enumerate([*texts, "", ""]))
 
 
+def test_a_long_text_without_spaces_is_encoded(spark):
+    from sentencepiece import SentencePieceProcessor
+
+    model = SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    draw = random.Random(3)
+    text = "".join(draw.choices(["a", "e", "in", "the", "ß", "日", "st", "1"], k=10_000))
+    assert encode_texts(frame(spark, [text])).first().ids == model.encode(text)
+
+
 def test_ids_of_a_table_come_with_what_they_decode_to(spark, tmp_path):
     texts = ["Grüße aus  dem Hafen\n", "日本 🙂", "", None]
     frame(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
