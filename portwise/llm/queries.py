@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from portwise.llm import personal_data as pii
 from portwise.llm import secrets
+from portwise.llm.collocations import collocations
 from portwise.llm.components import stored
+from portwise.llm.exact_copies import exact_copies
 from portwise.llm.language import identify_languages
 from portwise.llm.near_duplicates import near_duplicates
 from portwise.llm.packing import MAX_TOKENS, pack
+from portwise.llm.periodic_runs import periodic_runs
 from portwise.llm.personal_data import find_personal_data
 from portwise.llm.repetition import repetition_rules
 from portwise.llm.sentence_pieces import decode_ids, encode_texts
@@ -59,6 +62,16 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
 
 
+def identical_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Group of identical texts of every document; the last of a group is kept."""
+    return exact_copies(_table(spark, folder, "documents"), "doc_id", F.col("text"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The best phrases of two or three words of each language over all documents."""
+    return collocations(_table(spark, folder, "documents"), F.col("text"), F.col("lang"))
+
+
 def byte_balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place in eight shards of nearly equal bytes."""
     text = F.coalesce("text", F.lit(""))
@@ -120,3 +133,17 @@ def sentence_piece_ids(spark: SparkSession, folder: str) -> DataFrame:
     return found.join(back, F.col("doc_id").eqNullSafe(F.col("id"))).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", "decoded_sha256"
     )
+
+
+def periodic_run_report(docs: DataFrame) -> DataFrame:
+    """Number of periodic runs of each document, its longest one, and digests of all and of what is left."""
+    ship_package(docs.sparkSession)
+    found = docs.select("doc_id", periodic_runs(F.col("text")).alias("found")).select("doc_id", "found.*")
+    longest = F.array_min(F.transform("runs", lambda r: F.struct((-r["length"]).alias("less"), r["start"], r["period"])))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    length, period = -F.col("longest.less"), F.col("longest.period")
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "longest.start", length.alias("length"), period.alias("period"),
+        F.floor(1000 * length / period).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
