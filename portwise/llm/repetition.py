@@ -43,13 +43,16 @@ _SPACE = b" \t\n\r\x0b\x0c"
 def repeat_lengths(words: np.ndarray) -> np.ndarray:
     """For each word, the length of the longest passage from it that also starts elsewhere.
 
-    ``words`` holds positive ids, below 2^21, that no two texts share; so passages never match
+    ``words`` holds positive ids, below 2^31, that no two texts share; so passages never match
     across texts. Passages of one or two words count as 0.
     """
     n = len(words)
     padded = np.zeros(n + 3, np.int64)
     padded[:n] = words
-    key = padded[:n] << 42 | padded[1 : n + 1] << 21 | padded[2 : n + 2]
+    first, bits = padded[:n] << 21 | padded[1 : n + 1], 21
+    if padded.max() >> 21:  # three such ids don't fit 63 bits, so the first two are numbered
+        first, bits = np.unique(padded[:n] << 31 | padded[1 : n + 1], return_inverse=True)[1], 31
+    key = first << bits | padded[2 : n + 2]
     order = np.argsort(key)
     new = np.ones(n, bool)
     new[1:] = key[order[1:]] != key[order[:-1]]
