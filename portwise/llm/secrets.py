@@ -32,7 +32,7 @@ MARGIN = 1.0
 IMPOSSIBLE = -1e9
 
 #: Scores of words are remembered until the words have this many characters.
-REMEMBERED = 4_000_000
+REMEMBERED = 1_000_000
 
 _ASSIGN = re.compile(
     r"((?ai:password|passwd|secret|token|api_?key))[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)"
@@ -41,6 +41,7 @@ _NAMES = ("passw", "secret", "token", "api")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 _WORD = re.compile(r"\S+")
+_PARTING = "&,;{}\"=:"  # marks that part words like white space, so that each value stands alone
 _SAMPLED = r"AKIA[A-Z0-9]{14}|[0-9a-f]{16}|(?i:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]"
 _FIELDS = [pa.field("kind", pa.string()), pa.field("start", pa.int32()), pa.field("end", pa.int32())]
 
@@ -55,6 +56,13 @@ def fixed_spans(text: str) -> list[tuple[str, int, int]]:
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
+def _spaced(text: str) -> str:
+    """The text with a space for every parting mark; places stay the same."""
+    for mark in _PARTING:
+        text = text.replace(mark, " ")
+    return text
+
+
 def _core(word: str) -> tuple[int, int]:
     """Where a word begins and ends without quotes, brackets and closing marks."""
     start, end = 0, len(word)
@@ -108,7 +116,7 @@ def examples(text: str) -> list[tuple[list[str], list[int]]]:
     values = [m.span() for p in (_ACCESS, _HEX) for m in p.finditer(text)]
     values = sorted(values + [m.span(2) for m in _ASSIGN.finditer(text) if len(m[2]) >= 12])
     words, tags, held, at = ["-"], [], None, 0
-    for match in _WORD.finditer(text):
+    for match in _WORD.finditer(_spaced(text)):
         while at < len(values) and values[at][1] <= match.start():
             at += 1
         value = values[at] if at < len(values) and values[at][0] < match.end() else None
@@ -196,8 +204,9 @@ class WordScores(dict):
         if self.characters > REMEMBERED:
             self.clear()
             self.forms.clear()
+            self.table = np.zeros((1024, 9))
             self.characters = 0
-        words = ["-", *text.split(), "-"]
+        words = ["-", *_spaced(text).split(), "-"]
         places = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
         rows = self.table[places]
         return rows[1:-1, :3] + rows[:-2, 3:6] + rows[2:, 6:] + self.model.scores([_whole(text), "any"]) + [MARGIN, 0, 0]
@@ -260,7 +269,7 @@ def learnt_spans(text: str, scores: WordScores, known: list[tuple[str, int, int]
     if not tagged:
         return []
     tags, found, known, at = dict(tagged), [], sorted(known, key=lambda s: s[1]), 0
-    for k, match in enumerate(_WORD.finditer(text)):
+    for k, match in enumerate(_WORD.finditer(_spaced(text))):
         if k not in tags:
             continue
         left, right = _core(match[0])

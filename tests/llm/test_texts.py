@@ -14,7 +14,7 @@ from portwise.llm import personal_data, secrets
 from portwise.llm.language import fit_languages, predict_language
 from portwise.llm.near_duplicates import near_duplicates
 from portwise.llm.queries import sentence_piece_ids
-from portwise.llm.repetition import repetition_rules
+from portwise.llm.repetition import repeat_lengths, repetition_rules
 from portwise.llm.sentence_pieces import decode_ids, encode_texts
 from portwise.llm.spans import spans_text
 from portwise.session import ship_package
@@ -46,6 +46,14 @@ def test_repetition_matches_counted_windows(spark):
     assert frame(spark, ["a"]).where("doc_id < 0").select(repetition_rules(F.col("text"))).count() == 0
 
 
+def test_repeats_among_more_than_two_million_distinct_words():
+    words = np.arange(1, 2_200_001)
+    assert not repeat_lengths(words).any()
+    words = np.concatenate([words, words[2_150_000:2_150_007]])
+    lengths = repeat_lengths(words)
+    assert lengths.max() == 7 and np.flatnonzero(lengths == 7).tolist() == [2_150_000, 2_200_000]
+
+
 def test_languages_of_held_out_texts(spark):
     draw = random.Random(4)
     sounds = {"aa": ["ka", "lo", "mi", "tu"], "bb": ["sch", "ber", "ung", "ein"]}
@@ -150,10 +158,15 @@ def test_secrets_of_letters_alone(spark):
     texts = [f"please log in with password={code()} there" for _ in range(40)]
     texts += ["please wait for the Harbour Master in front of the northern gate"] * 40
     texts += ["please log in with phrase=QwErTyUiOpAsDfGhJk there"]
+    texts += ["please log in with password=QwErTyUiOpAs&phrase=ZxCvBnMaSdFgHjKl there"]
+    texts += ['please log in with {"password":"QwErTyUiOpAs","phrase":"ZxCvBnMaSdFgHjKl"} there']
     docs = frame(spark, texts)
     model = secrets.learn_secrets(docs.where("doc_id < 80"))
     clean = docs.select("doc_id", secrets.redact_secrets(F.col("text"), model).alias("t")).where("doc_id >= 40").collect()
-    assert {r.t for r in clean} == {texts[40], "please log in with [secret] there"}
+    assert {r.t for r in clean} == {
+        texts[40], "please log in with phrase=[secret] there", "please log in with [secret]&phrase=[secret] there",
+        'please log in with {"[secret]","phrase":"[secret]"} there',
+    }
 
 
 def test_stretches_decode_like_the_whole_sequence():
