@@ -29,16 +29,16 @@ MOST_PER_LANGUAGE = 2000
 COVERED_PERCENT = 50
 
 #: Documents for each group of prefixes that is merged together.
-DOCS_PER_PART = 500
+DOCS_PER_PART = 50
 
 _BREAKS = re.compile(rb"[.,;:!?\n-\r]")
 _BITS = 21  # of a word number; three fill 63 bits
 _MASK = (1 << _BITS) - 1
-_BLOCK = 250_000  # words counted at once
+_BLOCK = 150_000  # words counted at once
 _OWN, _SHARED = 1024, 64  # containers of common and of rare words
 _SLOTS = _OWN + _SHARED
 _BURST = 50_000
-_FULL = 500_000
+_FULL = 300_000
 
 
 class PhraseTrie:

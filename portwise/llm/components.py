@@ -1,11 +1,22 @@
-"""Connected components of a graph whose links are rows."""
+"""What corpus operators share: stored tables, Python workers, and connected components of links."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from portwise.session import scratch_path
+from portwise.session import scratch_path, ship_package
+
+#: Texts that Spark hands to a Python worker at once; both hold a whole batch in memory.
+TEXTS_PER_BATCH = 1000
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Lets Python workers import this package and bounds the batches of texts they get in this session."""
+    ship_package(spark)
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= TEXTS_PER_BATCH:
+        spark.conf.set(setting, str(TEXTS_PER_BATCH))
 
 
 def stored(frame: DataFrame, name: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from portwise.llm import personal_data as pii
 from portwise.llm import secrets
 from portwise.llm.collocations import collocations
-from portwise.llm.components import stored
+from portwise.llm.components import prepare_workers, stored
 from portwise.llm.exact_copies import exact_copies
 from portwise.llm.language import identify_languages
 from portwise.llm.near_duplicates import near_duplicates
@@ -24,11 +24,11 @@ from portwise.llm.spans import count_kind, of_kinds, spans_text
 from portwise.llm.tokens import token_pieces
 from portwise.llm.vector_search import nearest
 from portwise.llm.web_archive import read_records, write_archive
-from portwise.session import scratch_path, ship_package
+from portwise.session import scratch_path
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    ship_package(spark)
+    prepare_workers(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
@@ -50,10 +50,8 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 def pack_documents(docs: DataFrame) -> DataFrame:
     """Place and checksum of the token pieces of each document's text."""
-    pieces = docs.select("doc_id", F.explode(token_pieces(F.col("text"), MAX_TOKENS)).alias("p")).select(
-        "doc_id", "p.piece", "p.start", "p.length", F.crc32("p.ids").alias("ids_crc32")
-    )
-    return pack(pieces, "length", ["doc_id", "piece"])
+    pieces = docs.select("doc_id", F.explode(token_pieces(F.col("text"), MAX_TOKENS, checksums=True)).alias("p"))
+    return pack(pieces.select("doc_id", "p.*"), "length", ["doc_id", "piece"])
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -137,7 +135,7 @@ def sentence_piece_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def periodic_run_report(docs: DataFrame) -> DataFrame:
     """Number of periodic runs of each document, its longest one, and digests of all and of what is left."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     found = docs.select("doc_id", periodic_runs(F.col("text")).alias("found")).select("doc_id", "found.*")
     longest = F.array_min(F.transform("runs", lambda r: F.struct((-r["length"]).alias("less"), r["start"], r["period"])))
     lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))

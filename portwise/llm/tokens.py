@@ -10,6 +10,7 @@ import os
 from collections.abc import Iterator
 from functools import cache
 from unicodedata import is_normalized
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,9 @@ from pyspark.sql import functions as F
 
 VOCABULARY = "word_bpe_49k.json"
 SEPARATOR_ID = 0
-MAX_KNOWN_WORDS = 1_000_000
+#: Ids of words are remembered until they take about this many bytes, of which a word takes ENTRY besides its own.
+MAX_KNOWN_BYTES = 40_000_000
+ENTRY = 180
 LONG_WORD = 64
 GROUP = 64
 BLOCK = 256
@@ -36,7 +39,7 @@ class WordIds:
         from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.for_letters = Tokenizer.from_file(path)  # the same merges without the steps letters don't need
+        self.for_letters = Tokenizer(self.tokenizer.model)  # shares the merges; lacks the steps letters don't need
         self.for_letters.normalizer = normalizers.Sequence([])
         self.for_letters.pre_tokenizer = pre_tokenizers.Sequence(
             [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
@@ -45,6 +48,7 @@ class WordIds:
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends[[k for word, k in vocabulary.items() if word.endswith("</w>")]] = True
         self.known: dict[bytes, bytes] = {}
+        self.known_bytes = 0
 
     def _encode(self, words: list[bytes]) -> dict[bytes, bytes]:
         """Ids of each word. Lower-case words go in groups, as each ends with a word-end token."""
@@ -75,13 +79,15 @@ class WordIds:
         plain = (words - closed) | {w[:-1] for w in closed} | {w[-1:] for w in closed}
         plain = [w for w in plain if w not in self.known]
         found = self._encode(plain)
-        if len(self.known) + len(found) + len(closed) > MAX_KNOWN_WORDS:
+        if self.known_bytes > MAX_KNOWN_BYTES:
             found |= {w: self.known[w] for x in closed for w in (x[:-1], x[-1:]) if w in self.known}
             self.known.clear()
+            self.known_bytes = 0
         self.known.update((w, ids) for w, ids in found.items() if len(w) <= LONG_WORD)
         get = lambda w: found.get(w) or self.known.get(w, b"")
         found |= {w: get(w[:-1]) + get(w[-1:]) for w in closed}
         self.known.update((w, found[w]) for w in closed if len(w) <= LONG_WORD)
+        self.known_bytes += sum(len(w) + len(ids) + ENTRY for w, ids in found.items() if len(w) <= LONG_WORD)
         return found
 
     def __call__(self, texts: list[bytes | None]) -> list[bytes]:
@@ -108,17 +114,18 @@ def _word_ids(path: str) -> WordIds:
     return WordIds(path)
 
 
-def token_pieces(text: Column, max_tokens: int, tokenizer_file: str | None = None) -> Column:
+def token_pieces(text: Column, max_tokens: int, tokenizer_file: str | None = None, checksums: bool = False) -> Column:
     """The text's ids and a closing 0, cut into pieces of at most ``max_tokens``.
 
     An array of ``piece`` (from 0), ``start``, ``length`` and ``ids`` (little-endian unsigned 32-bit
-    integers). A NULL or empty text is the closing 0 alone. Without ``tokenizer_file`` the vocabulary
+    integers), or with ``checksums`` their ``ids_crc32`` in place of ``ids``, which spares Spark the ids
+    themselves. A NULL or empty text is the closing 0 alone. Without ``tokenizer_file`` the vocabulary
     is read from the folder that ``TOKENIZER_DIR`` names on each machine.
     """
-    kind = pa.list_(pa.struct([("piece", pa.int32()), ("start", pa.int64()),
-                               ("length", pa.int64()), ("ids", pa.binary())]))
+    name, sort, stored = ("ids_crc32", "long", pa.int64()) if checksums else ("ids", "binary", pa.binary())
+    kind = pa.list_(pa.struct([("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), (name, stored)]))
 
-    @F.arrow_udf("array<struct<piece: int, start: long, length: long, ids: binary>>")
+    @F.arrow_udf(f"array<struct<piece: int, start: long, length: long, {name}: {sort}>>")
     def pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encode = _word_ids(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
         step = 4 * max_tokens
@@ -132,11 +139,11 @@ def token_pieces(text: Column, max_tokens: int, tokenizer_file: str | None = Non
                         number.append(k)
                         starts.append(at // 4)
                         lengths.append(len(part) // 4)
-                        ids.append(part)
+                        ids.append(crc32(part) if checksums else part)
                     ends.append(len(ids))
             values = pa.StructArray.from_arrays(
                 [pa.array(number, pa.int32()), pa.array(starts, pa.int64()),
-                 pa.array(lengths, pa.int64()), pa.array(ids, pa.binary())],
+                 pa.array(lengths, pa.int64()), pa.array(ids, stored)],
                 fields=list(kind.value_type),
             )
             yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
