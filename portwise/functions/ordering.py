@@ -99,3 +99,23 @@ def global_row_number(df: DataFrame, order: str, width: int, name: str = "row_nu
         .withColumn(name, (F.coalesce(F.col("__offset"), F.lit(0)) + F.row_number().over(within)).cast("long"))
         .drop("__bucket", "__offset")
     )
+
+
+def number_within(df: DataFrame, keys: list[str], order: str, name: str = "row_number", parts: int = 256) -> DataFrame:
+    """1, 2, 3 ... within each group of ``keys``, where one group may hold a large share of the rows.
+
+    Rows are numbered in ``parts`` parts of each group, told by a hash of ``order``, and shifted by the
+    counts of the parts before; so the numbers have no gaps but don't follow ``order``, which must be
+    unique. ``df`` is read twice. NULL keys form groups like others.
+    """
+    parted = df.withColumn("__part", F.pmod(F.xxhash64(order), F.lit(parts)).cast("int"))
+    before = Window.partitionBy(*keys).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = parted.groupBy(*keys, "__part").agg(F.count(F.lit(1)).alias("__n")).select(
+        *[F.col(k).alias(f"__{k}") for k in keys], F.col("__part").alias("__of"),
+        F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__shift"),
+    )
+    same = [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in keys]
+    within = Window.partitionBy(*keys, "__part").orderBy(order)
+    return parted.withColumn("__row", F.row_number().over(within)).join(
+        shifts, [F.col("__part") == F.col("__of"), *same]
+    ).select(*df.columns, (F.col("__row") + F.col("__shift")).cast("long").alias(name))

@@ -81,6 +81,11 @@ REFERENCE_SQL = (
     "carrier_on_time_trend",
     "voyage_legs",
     "sql_over_views",
+    "stack_check",
+    "block_closures",
+    "berth_peaks",
+    "stream_delay_alerts",
+    "repair_call_durations",
 )
 
 

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import ordering
+from ..functions.exact import div_round
 from .yard import utc_day
 
 RESERVATION_COLUMNS = [
@@ -58,7 +59,7 @@ def reserve_maintenance(requests: DataFrame, terminals: DataFrame, existing_max_
     )
 
 
-def active_maintenance(reservations: DataFrame, as_of: dt.datetime, terminal_key: int | None = None) -> DataFrame:
+def active_maintenance(reservations: DataFrame, as_of: dt.datetime | Column, terminal_key: int | None = None) -> DataFrame:
     """Reservations active at ``as_of``; both window ends count as inside."""
     at = F.lit(as_of)
     active = reservations.where(F.col("is_active") & (F.col("start_time") <= at) & (at <= F.col("end_time")))
@@ -70,6 +71,36 @@ def active_maintenance(reservations: DataFrame, as_of: dt.datetime, terminal_key
     ).orderBy("terminal_key", "start_time", "maintenance_id")
 
 
+def merge_windows(windows: DataFrame, keys: list[str], start: str, end: str, count: str) -> DataFrame:
+    """Windows of the same ``keys`` that overlap or touch, joined into one; ``count`` says how many it holds.
+
+    Windows are first merged among those that start in the same month, then what is left of them is
+    merged again, so a key with very many windows is spread over tasks.
+    """
+    month = F.date_trunc("month", F.col(start))
+    rows = windows.select(*keys, start, end, F.lit(1).alias(count), month.alias("__month"))
+    for group in ([*keys, "__month"], keys):
+        by_start = Window.partitionBy(*group).orderBy(start, end)
+        reached = F.max(end).over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+        begins = F.coalesce(F.col(start) > reached, F.lit(True)).cast("int")
+        rows = rows.withColumn("__begins", begins).withColumn("__joined", F.sum("__begins").over(
+            by_start.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        rows = rows.groupBy(*group, "__joined").agg(
+            F.min(start).alias(start), F.max(end).alias(end), F.sum(count).alias(count)
+        ).drop("__joined")
+    return rows
+
+
+def block_closures(reservations: DataFrame) -> DataFrame:
+    """The continuous periods for which reservations close each yard block."""
+    closed = merge_windows(reservations, ["terminal_key", "block_code"], "start_time", "end_time", "reservations")
+    micros = F.unix_micros("end_time") - F.unix_micros("start_time")
+    return closed.select(
+        "terminal_key", "block_code", F.col("start_time").alias("closed_from"), F.col("end_time").alias("closed_to"),
+        "reservations", div_round(micros, F.lit(3_600_000_000), 2, precision=14).alias("closed_hours"),
+    )
+
+
 def maintenance_conflicts(moves: DataFrame, reservations: DataFrame) -> DataFrame:
     """Accepted moves into a block while one of its reservations was active (a range join).
 

@@ -69,6 +69,11 @@ def _direction_teu() -> list[Column]:
     ]
 
 
+def monthly_hours(prefix: str, columns: dict[str, str]) -> list[Column]:
+    """Mean hours of a group of calls as the monthly mart shows them, each under ``prefix`` and its name there."""
+    return [F.coalesce(mean(F.col(c), 2), F.lit(0)).cast(DEC2).alias(f"{prefix}{name}") for name, c in columns.items()]
+
+
 def _port_month_grid(wh: Warehouse) -> DataFrame:
     """Every port × calendar month of the warehouse's range: each port row expanded by the months."""
     months = F.explode(F.array(*[

@@ -44,6 +44,38 @@ def berth_utilisation(wh: Warehouse) -> DataFrame:
     )
 
 
+def berth_peaks(wh: Warehouse) -> DataFrame:
+    """Most calls at berth at once per terminal and calendar day, since when, and whether berths suffice.
+
+    Calls are cut at midnight, as in ``berth_utilisation``. Ships that come and go at one moment are netted
+    before the running count, so one leaving as another berths isn't there with it.
+    """
+    first, last = F.lit(wh.calendar_start), F.lit(wh.calendar_end)
+    berth, departure = F.col("berth_datetime"), F.col("departure_datetime")
+    final = F.to_date(departure - F.expr("INTERVAL 1 MICROSECOND"))  # a ship leaving at midnight isn't there that day
+    midnight = F.col("day").cast("timestamp_ntz")
+    end = midnight + F.expr("INTERVAL 1 DAY")
+    changes = F.array(
+        F.struct(F.greatest(berth, midnight).alias("moment"), F.lit(1).alias("change")),
+        F.struct(F.when(departure < end, departure).alias("moment"), F.lit(-1).alias("change")),
+    )
+    there = wh.fact_port_calls.where((departure > berth) & (final >= first) & (F.to_date(berth) <= last)).select(
+        "terminal_key", berth, departure,
+        F.explode(F.sequence(F.greatest(F.to_date(berth), first), F.least(final, last))).alias("day"),
+    )
+    moments = there.select("terminal_key", "day", F.explode(changes).alias("c")).where("c.moment IS NOT NULL").groupBy(
+        "terminal_key", "day", "c.moment").agg(F.sum("c.change").alias("change"))
+    upto = Window.partitionBy("terminal_key", "day").orderBy("moment").rowsBetween(Window.unboundedPreceding, 0)
+    peaks = moments.withColumn("calls", F.sum("change").over(upto)).groupBy("terminal_key", "day").agg(
+        F.max(F.struct("calls", (-F.unix_micros(F.col("moment").cast("timestamp"))).alias("earliest"), "moment")).alias("peak"))
+    grid = wh.dim_terminal.select("terminal_key", "berths", F.explode(F.sequence(first, last)).alias("day"))
+    calls = F.coalesce(F.col("peak.calls"), F.lit(0))
+    return grid.join(peaks, ["terminal_key", "day"], "left").select(
+        "terminal_key", "day", calls.alias("peak_calls"), F.col("peak.moment").alias("peak_from"),
+        (calls > F.col("berths")).alias("over_berths"),
+    )
+
+
 def carrier_on_time_trend(wh: Warehouse, months: int = 3) -> DataFrame:
     """Share of delayed calls per carrier and month, and over the last ``months`` calendar months.
 

@@ -74,6 +74,7 @@ slowest_calls = _over_warehouse(dashboards.slowest_calls, "slowest_calls")
 apply_slicers = _over_warehouse(dashboards.apply_slicers, "apply_slicers")
 
 
+berth_peaks = _over_warehouse(voyages.berth_peaks, "berth_peaks")
 berth_utilisation = _over_warehouse(voyages.berth_utilisation, "berth_utilisation")
 carrier_on_time_trend = _over_warehouse(voyages.carrier_on_time_trend, "carrier_on_time_trend")
 voyage_legs = _over_warehouse(voyages.voyage_legs, "voyage_legs")
@@ -324,6 +325,11 @@ def active_maintenance(spark: SparkSession, path: str, as_of: dt.datetime = AS_O
     return maintenance.active_maintenance(reserve_maintenance(spark, path), as_of)
 
 
+def block_closures(spark: SparkSession, path: str) -> DataFrame:
+    """The continuous periods for which each yard block is closed by maintenance."""
+    return maintenance.block_closures(reserve_maintenance(spark, path))
+
+
 def maintenance_conflicts(spark: SparkSession, path: str) -> DataFrame:
     """Accepted moves into blocks under an active reservation."""
     wh = Warehouse.open(spark, path)

@@ -7,13 +7,14 @@ marts) are written once and read back, which also cuts the lineage of the later
 
 from __future__ import annotations
 
+import uuid
 from datetime import timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..operators import analysis, dashboards, marts, quality, yard, yard_history
+from ..operators import analysis, dashboards, key_changes, maintenance, marts, quality, restow, yard, yard_history
 from ..schemas import TABLES, WAREHOUSE_TABLES, key_column
 from ..session import scratch_path
 from ..sources import files, store
@@ -111,6 +112,26 @@ def write_partitioned_facts(spark: SparkSession, path: str, out: str | None = No
     return counts[0].unionByName(counts[1])
 
 
+def facts_by_call(spark: SparkSession, path: str, name: str | None = None, groups: int = 64) -> DataFrame:
+    """Store both facts in ``groups`` buckets by call, and count what each bucket holds.
+
+    The tables ``<name>_calls`` and ``<name>_cargo`` are bucketed and sorted by port_call_id, so matching
+    cargo to its call shuffles nothing. Rows appended with ``files.write_by_key`` and the same number of
+    groups join the right bucket. Orphan batches name no call.
+    """
+    name = name or f"facts_{uuid.uuid4().hex[:12]}"
+    wh, key = Warehouse.open(spark, path), "port_call_id"
+    calls = files.write_by_key(wh.fact_port_calls, f"{name}_calls", key, groups)
+    cargo = files.write_by_key(wh.fact_cargo_movements, f"{name}_cargo", key, groups)
+    per_call = calls.groupBy(key).agg(F.count(F.lit(1)).alias("calls"))
+    batches = cargo.groupBy(key).agg(F.count(F.lit(1)).alias("batches"))
+    known = F.coalesce("calls", F.lit(0))
+    return per_call.join(batches, key, "full_outer").groupBy(files.group_of(key, groups).alias("group_no")).agg(
+        F.sum(known).alias("calls"), F.coalesce(F.sum("batches"), F.lit(0)).alias("cargo_batches"),
+        F.coalesce(F.sum(F.when(known == 0, F.col("batches"))), F.lit(0)).alias("orphan_batches"),
+    )
+
+
 def read_partitioned_fact(spark: SparkSession, root: str, table: str) -> DataFrame:
     """A fact written by :func:`write_partitioned_facts`, with exactly its declared columns."""
     return spark.read.parquet(f"{root}/{table}").select(*[c.name for c in TABLES[table]])
@@ -206,6 +227,44 @@ def append_load(spark: SparkSession, target: str, batch: dict[str, DataFrame]) -
     return failed
 
 
+def repair_call_durations(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Correct calls whose stored hours disagree with their times, and refresh the marts from them.
+
+    Corrected calls, those set aside because their times can't be right, staging and marts are published
+    together. Returns how the monthly port means change. Another run with the same ``out`` starts from the
+    calls published there; when nothing is left to correct it publishes nothing.
+    """
+    out = out or scratch_path(spark, "repair")
+    wh = Warehouse.open(spark, path)
+    published = store.read_latest(spark, out, "fact_port_calls")
+    calls = published if published is not None else wh.fact_port_calls
+    version = store.new_version()
+    judged = spark.read.parquet(store.write_version(quality.judge_call_durations(calls), f"{out}/_work", "judged", version))
+    changed = judged.where(F.col("repair") == "corrected")
+    if published is None or not changed.isEmpty():
+        corrected = store.write_version(quality.corrected_durations(judged, calls.columns), out, "fact_port_calls", version)
+        aside = judged.where(F.col("repair") == "quarantined").drop("repair", "mismatches")
+        store.write_version(aside, out, "quarantine_fact_port_calls", version)
+        names = ["stg_port_calls", "stg_cargo_movements", *marts.MARTS]
+        _materialise(spark, wh.with_tables(fact_port_calls=spark.read.parquet(corrected)), out, names, version)
+        store.commit(spark, out, version, ["fact_port_calls", "quarantine_fact_port_calls", *names])
+    means = {"avg_waiting_hours": "berth_waiting_hours", "avg_berth_hours": "at_berth_hours",
+             "avg_turnaround_hours": "turnaround_hours"}
+    repaired = {name: f"new_{c}" for name, c in means.items()}
+    both = judged.withColumns({
+        f"new_{c}": F.when(F.col("repair") == "corrected", F.col(d)).otherwise(F.col(c)) for c, d in quality.DURATIONS.items()
+    })
+    shown = [c for name in means for c in (f"old_{name}", f"new_{name}")]
+    return (
+        both.groupBy("port_key", "year", "month")
+        .agg(F.count_if(F.col("repair") == "corrected").alias("corrected_calls"),
+             *marts.monthly_hours("old_", means), *marts.monthly_hours("new_", repaired))
+        .where((F.col("corrected_calls") > 0) & F.col("year").between(wh.calendar_start.year, wh.calendar_end.year))
+        .join(wh.dim_port.select("port_key"), "port_key")
+        .select("port_key", "year", "month", "corrected_calls", *shown)
+    )
+
+
 # Yard.
 def yard_batch_apply(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
     """Apply the whole command log: master, audit log, rejects and occupancy published together."""
@@ -233,6 +292,61 @@ def merge_container_state(spark: SparkSession, root: str, batch: DataFrame, wh:
     return spark.read.parquet(store.table_path(root, "container_state", version))
 
 
+def carry_key_changes(
+    spark: SparkSession, path: str, changes: dict[str, DataFrame], out: str | None = None
+) -> DataFrame:
+    """Follow changed keys to their end and publish the yard's blocks and audit log with the final ones.
+
+    ``changes`` maps port_key, terminal_key and container_number to pairs of old_key and new_key. Returns
+    one row per child column and changed value in it. Another run with the same ``out`` starts from the
+    tables published there, where no value is left to change.
+    """
+    out = out or scratch_path(spark, "keys")
+    wh = Warehouse.open(spark, path)
+    blocks, log = (store.read_latest(spark, out, t) for t in ("ops_yard_block", "container_event_log"))
+    children = {
+        "ops_yard_block": (blocks if blocks is not None else wh.ops_yard_block, ["port_key", "terminal_key"]),
+        "container_event_log": (log if log is not None else yard.event_log(folded_commands(wh)), ["container_number"]),
+    }
+    version, reports, carried = store.new_version(), [], {}
+    for table, (rows, columns) in children.items():
+        rows = spark.read.parquet(store.write_version(rows, f"{out}/_work", table, version))
+        carried[table] = rows
+        for column in columns:
+            followed = key_changes.follow_changes(changes[column])
+            counts = rows.groupBy(F.col(column).alias("old_key")).agg(F.count(F.lit(1)).alias("row_count"))
+            reports.append(counts.join(followed, "old_key").select(
+                F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), F.col("old_key").cast("string"),
+                F.col("new_key").cast("string"), "changes", "in_cycle", "row_count"))
+            carried[table] = key_changes.carry_keys(carried[table], followed, column)
+    store.publish(spark, out, carried, version)
+    return reduce(lambda a, b: a.unionByName(b), reports)
+
+
+def _stored_state(spark: SparkSession, wh: Warehouse, out: str | None) -> DataFrame:
+    """The container master, published once for the steps that read it several times."""
+    out = out or scratch_path(spark, "yard")
+    version = store.publish(spark, out, {"container_state": yard.container_state(validated_commands(wh))})
+    return spark.read.parquet(store.table_path(out, "container_state", version))
+
+
+def stack_check(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """How deep every container is buried, and which share a slot or hang in the air."""
+    return restow.stack_check(_stored_state(spark, Warehouse.open(spark, path), out))
+
+
+def restow_plan(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """A free, suitable slot for every misplaced container, outside blocks now under maintenance.
+
+    "Now" is when the latest yard command was received.
+    """
+    wh = Warehouse.open(spark, path)
+    latest = wh.yard_commands.agg(F.max(F.unix_micros("received_at"))).first()[0]
+    reserved = maintenance.reserve_maintenance(wh.maintenance_requests, wh.dim_terminal)
+    closed = maintenance.active_maintenance(reserved, F.timestamp_micros(F.lit(latest).cast("long")))
+    return restow.restow_plan(_stored_state(spark, wh, out), wh.ops_yard_block, closed)
+
+
 def _snapshot_history(spark: SparkSession, root: str) -> DataFrame | None:
     """End-of-day rows of the newest run that covers each day; None before the first run."""
     runs = store.read_all(spark, root, "runs")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..schemas import TABLES
@@ -87,3 +87,19 @@ def write_partitioned_by_year(df: DataFrame, path: str, year: str, sort_by: list
         .partitionBy(year)
         .parquet(path)
     )
+
+
+def write_by_key(df: DataFrame, table: str, key: str, groups: int, mode: str = "error") -> DataFrame:
+    """Save ``df`` as a catalog table in ``groups`` buckets of ``key``, each one sorted file, and read it back.
+
+    Tables with the same number of groups join on ``key`` without a shuffle. ``mode`` append adds rows to
+    a table of the same layout.
+    """
+    grouped = df.repartition(groups, key)  # as many tasks as buckets, each writing one file
+    grouped.write.mode(mode).format("parquet").bucketBy(groups, key).sortBy(key).saveAsTable(table)
+    return df.sparkSession.table(table)
+
+
+def group_of(key: str, groups: int) -> Column:
+    """The bucket in which ``write_by_key`` puts a key."""
+    return F.pmod(F.hash(key), F.lit(groups))
