@@ -4,6 +4,9 @@ Central rule: each fact is aggregated on its own, on integer keys, and only the
 are joined. Joining the facts first would weight call averages by the number of cargo rows (and
 shuffle the whole cargo fact by call). Labels from the dimensions are attached to the aggregates,
 never to the raw facts, unless a mart groups by the labels themselves.
+
+All counts are sums of a column ``n`` that is 1 for a fact row. So the marts can be computed from stored
+sums of facts as well: tables with the facts' columns, where one row stands for ``n`` rows.
 """
 
 from __future__ import annotations
@@ -35,16 +38,41 @@ def _zero(col: str, dtype: str) -> Column:
     return F.coalesce(F.col(col), F.lit(0).cast(dtype)).cast(dtype).alias(col)
 
 
+CALL_MEASURES = ("berth_waiting_hours", "at_berth_hours", "turnaround_hours", "delay_hours", "crane_moves_total")
+STAGED_CALL_MEASURES = (*CALL_MEASURES, "crane_moves_per_hour")
+
+
+def counted(facts: DataFrame, measures: tuple[str, ...] = ()) -> DataFrame:
+    """Fact rows with ``n``, and ``n_<measure>`` for known values; stored sums have them already."""
+    if "n" in facts.columns:
+        return facts
+    known = [F.col(m).isNotNull().cast("long").alias(f"n_{m}") for m in measures]
+    return facts.select("*", F.lit(1).cast("long").alias("n"), *known)
+
+
+def _count_where(condition: Column) -> Column:
+    return F.sum(F.when(condition, F.col("n")).otherwise(0))
+
+
+def _mean_of(measure: str, scale: int, value_scale: int = 2) -> Column:
+    """Exact mean of the known values of a ``counted`` measure."""
+    return div_round(F.sum(measure), F.sum(f"n_{measure}"), scale, num_scale=value_scale, precision=10)
+
+
+def _delayed_sum() -> Column:
+    return F.sum(F.col("is_delayed") * F.col("n"))
+
+
 def _call_kpis(delayed: Column | None = None) -> list[Column]:
     """Per-group call measures: counts and exact rounded means of the non-NULL values."""
-    delayed = delayed if delayed is not None else F.count_if(F.col("is_delayed") == 1)
+    delayed = delayed if delayed is not None else _count_where(F.col("is_delayed") == 1)
     return [
-        F.count(F.lit(1)).alias("total_calls"),
+        F.sum("n").alias("total_calls"),
         delayed.cast("long").alias("delayed_calls"),
-        mean(F.col("berth_waiting_hours"), 2).alias("avg_waiting_hours"),
-        mean(F.col("at_berth_hours"), 2).alias("avg_berth_hours"),
-        mean(F.col("turnaround_hours"), 2).alias("avg_turnaround_hours"),
-        mean(F.col("crane_moves_total"), 0, value_scale=0).alias("avg_crane_moves"),
+        _mean_of("berth_waiting_hours", 2).alias("avg_waiting_hours"),
+        _mean_of("at_berth_hours", 2).alias("avg_berth_hours"),
+        _mean_of("turnaround_hours", 2).alias("avg_turnaround_hours"),
+        _mean_of("crane_moves_total", 0, value_scale=0).alias("avg_crane_moves"),
     ]
 
 
@@ -119,7 +147,7 @@ def _monthly_grid_output(grid: DataFrame, calls: DataFrame, cargo: DataFrame, ca
 
 def mart_port_monthly_throughput(wh: Warehouse) -> DataFrame:
     """Port × month grid over the raw facts; empty cells are 0 except the two ratios (NULL)."""
-    calls = wh.fact_port_calls.groupBy("port_key", "year", "month").agg(*_call_kpis())
+    calls = counted(wh.fact_port_calls, CALL_MEASURES).groupBy("port_key", "year", "month").agg(*_call_kpis())
     call_cols = [
         _zero("total_calls", "bigint").alias("total_port_calls"),
         _zero("delayed_calls", "bigint"),
@@ -139,10 +167,10 @@ def mart_port_throughput(
     staged_calls = staged_calls if staged_calls is not None else wh.mart("stg_port_calls")
     staged_cargo = staged_cargo if staged_cargo is not None else wh.mart("stg_cargo_movements")
     band = F.col("turnaround_band_id")
-    calls = staged_calls.groupBy("port_key", "year", "month").agg(
+    calls = counted(staged_calls, STAGED_CALL_MEASURES).groupBy("port_key", "year", "month").agg(
         *_call_kpis(),
-        mean(F.col("crane_moves_per_hour"), 1, value_scale=2).alias("avg_crane_moves_per_hour"),
-        *[F.count_if(band == i).alias(name) for i, name in
+        _mean_of("crane_moves_per_hour", 1).alias("avg_crane_moves_per_hour"),
+        *[_count_where(band == i).alias(name) for i, name in
           enumerate(["fast_calls", "normal_calls", "slow_calls", "very_slow_calls"], start=1)],
     )
     call_cols = [
@@ -164,7 +192,7 @@ def mart_port_throughput(
 def mart_terminal_performance(wh: Warehouse) -> DataFrame:
     """Terminal × year × quarter KPIs with crane productivity per crane and hour."""
     calls = (
-        wh.fact_port_calls.withColumn("quarter", _quarter_of_month())
+        counted(wh.fact_port_calls, CALL_MEASURES).withColumn("quarter", _quarter_of_month())
         .groupBy("terminal_key", "port_key", "year", "quarter")
         .agg(*_call_kpis())
     )
@@ -230,11 +258,11 @@ def mart_cargo_by_route_and_direction(wh: Warehouse) -> DataFrame:
     """
     cal = F.broadcast(wh.calendar.select("date_key", "year", "quarter"))
     by_keys = (
-        wh.fact_cargo_movements.join(cal, "date_key")
+        counted(wh.fact_cargo_movements).join(cal, "date_key")
         .where(F.col("direction_key").isin(*bands.DIRECTIONS))
         .groupBy("port_key", "route_key", "direction_key", "cargo_type_key", "year", "quarter")
         .agg(
-            F.count(F.lit(1)).alias("movement_count"),
+            F.sum("n").alias("movement_count"),
             F.sum("teu_count").alias("total_teu"),
             F.sum("weight_tonnes").alias("total_weight_tonnes"),
             F.sum("cargo_value_usd").alias("total_value_usd"),
@@ -277,6 +305,11 @@ def mart_carrier_market_share(wh: Warehouse) -> DataFrame:
         .groupBy("port_key", "carrier_key", "year")
         .agg(F.sum("teu").alias("teu"), F.sum("weight").alias("weight"), F.count(F.lit(1)).alias("calls"))
     )
+    return carrier_shares(wh, by_keys)
+
+
+def carrier_shares(wh: Warehouse, by_keys: DataFrame) -> DataFrame:
+    """The market share mart from ``teu``, ``weight`` and ``calls`` per port_key, carrier_key and year."""
     names = ["port_name", "carrier_name", "alliance", "year"]
     grouped = (
         by_keys.join(wh.dim_port.select("port_key", "port_name"), "port_key")
@@ -298,7 +331,7 @@ def mart_carrier_market_share(wh: Warehouse) -> DataFrame:
 
 def mart_port_comparison_annual(wh: Warehouse) -> DataFrame:
     """Port × call year: calls, cargo, efficiency and capacity utilisation."""
-    calls = wh.fact_port_calls.groupBy("port_key", "year").agg(*_call_kpis())
+    calls = counted(wh.fact_port_calls, CALL_MEASURES).groupBy("port_key", "year").agg(*_call_kpis())
     cargo = (
         wh.fact_cargo_movements.withColumn("year", _year_of())
         .groupBy("port_key", "year")
@@ -329,9 +362,9 @@ def mart_port_comparison_annual(wh: Warehouse) -> DataFrame:
 def mart_vessel_performance(wh: Warehouse) -> DataFrame:
     """Carrier × ship size class × port × year performance with delay hours and TEU per call."""
     keys = ["carrier_key", "ship_size_class_key", "port_key", "year"]
-    calls = wh.fact_port_calls.groupBy(*keys).agg(
-        *_call_kpis(delayed=F.sum("is_delayed")),
-        mean(F.col("delay_hours"), 2).alias("avg_delay_hours"),
+    calls = counted(wh.fact_port_calls, CALL_MEASURES).groupBy(*keys).agg(
+        *_call_kpis(delayed=_delayed_sum()),
+        _mean_of("delay_hours", 2).alias("avg_delay_hours"),
     )
     cargo = (
         wh.fact_cargo_movements.withColumn("year", _year_of())
@@ -371,24 +404,24 @@ def mart_route_analysis(wh: Warehouse) -> DataFrame:
     call figures repeat for every direction.
     """
     cargo = (
-        wh.fact_cargo_movements.where(F.col("direction_key").isin(*bands.DIRECTIONS))
+        counted(wh.fact_cargo_movements).where(F.col("direction_key").isin(*bands.DIRECTIONS))
         .withColumn("year", _year_of())
         .withColumn("quarter", _quarter_of_month("(date_key div 100) % 100"))
         .groupBy("route_key", "port_key", "direction_key", "year", "quarter")
         .agg(
-            F.count(F.lit(1)).alias("movement_count"),
+            F.sum("n").alias("movement_count"),
             F.sum("teu_count").alias("total_teu"),
             F.sum("weight_tonnes").alias("total_weight_tonnes"),
             F.sum("cargo_value_usd").alias("total_value_usd"),
         )
     )
     calls = (
-        wh.fact_port_calls.withColumn("quarter", _quarter_of_month())
+        counted(wh.fact_port_calls, CALL_MEASURES).withColumn("quarter", _quarter_of_month())
         .groupBy("route_key", "port_key", "year", "quarter")
         .agg(
-            mean(F.col("berth_waiting_hours"), 2).alias("avg_waiting_hours"),
-            mean(F.col("turnaround_hours"), 2).alias("avg_turnaround_hours"),
-            pct(F.sum("is_delayed"), F.count(F.lit(1)), 1, precision=7).alias("delay_rate_pct"),
+            _mean_of("berth_waiting_hours", 2).alias("avg_waiting_hours"),
+            _mean_of("turnaround_hours", 2).alias("avg_turnaround_hours"),
+            pct(_delayed_sum(), F.sum("n"), 1, precision=7).alias("delay_rate_pct"),
         )
     )
     routes = wh.dim_route.select("route_key", "route_name", "trade_lane", "origin_region", "destination_region",

@@ -61,6 +61,14 @@ def committed(spark: SparkSession, root: str) -> DataFrame:
         raise
 
 
+def versions(spark: SparkSession, root: str) -> dict[str, list[str]]:
+    """Committed versions of every table, oldest first; one small read for jobs that open many tables."""
+    found: dict[str, list[str]] = {}
+    for row in committed(spark, root).select("table", "version").collect():
+        found.setdefault(row["table"], []).append(row["version"])
+    return {table: sorted(of_table) for table, of_table in found.items()}
+
+
 def latest_version(spark: SparkSession, root: str, table: str, before: str | None = None) -> str | None:
     """Newest committed version of ``table`` (optionally only versions sorting before ``before``)."""
     log = committed(spark, root).where(F.col("table") == table)
