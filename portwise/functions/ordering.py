@@ -39,15 +39,21 @@ def bucket_of(order: Column, width: int) -> Column:
 
 @dataclass(frozen=True)
 class Carry:
-    """A running value: ``value`` is NULL on rows that do not set it; ``inclusive`` lets a row see its own."""
+    """A running value: ``value`` is NULL on rows that do not set it; ``inclusive`` lets a row see its own,
+    and ``earliest`` keeps the first value instead of the latest."""
 
     name: str
     value: Column
     inclusive: bool = False
+    earliest: bool = False
+
+    @property
+    def pick(self):
+        return F.first if self.earliest else F.last
 
 
 def carry_forward(df: DataFrame, key: str, order: str, bucket: str, carries: list[Carry]) -> DataFrame:
-    """Add, per row, the latest non-NULL ``value`` of earlier rows (by ``order``) of the same ``key``.
+    """Add, per row, the latest (or earliest) non-NULL ``value`` of earlier rows of the same ``key`` by ``order``.
 
     ``order`` must be unique within ``key``. ``bucket`` must grow with ``order``.
     """
@@ -61,8 +67,8 @@ def carry_forward(df: DataFrame, key: str, order: str, bucket: str, carries: lis
     # so the rows are shuffled once for both.
     local = rows.select(
         "*",
-        *[F.last(t, ignorenulls=True).over(upto).alias(f"{t}_upto") for t in tmp],
-        *[F.last(t, ignorenulls=True).over(before).alias(f"{t}_before") for c, t in zip(carries, tmp)
+        *[c.pick(t, ignorenulls=True).over(upto).alias(f"{t}_upto") for c, t in zip(carries, tmp)],
+        *[c.pick(t, ignorenulls=True).over(before).alias(f"{t}_before") for c, t in zip(carries, tmp)
           if not c.inclusive],
     )
     local = local.select(
@@ -73,11 +79,13 @@ def carry_forward(df: DataFrame, key: str, order: str, bucket: str, carries: lis
     )
     earlier = Window.partitionBy(key).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     carried_in = summaries.select(
-        key, bucket, *[F.last(f"{t}_last", ignorenulls=True).over(earlier).alias(f"{t}_in") for t in tmp]
+        key, bucket,
+        *[c.pick(f"{t}_last", ignorenulls=True).over(earlier).alias(f"{t}_in") for c, t in zip(carries, tmp)]
     )
     return local.join(carried_in, [key, bucket], "left").select(
         *df.columns,
-        *[F.coalesce(F.col(f"{t}_local"), F.col(f"{t}_in")).alias(c.name) for c, t in zip(carries, tmp)],
+        *[F.coalesce(*[f"{t}_{x}" for x in (("in", "local") if c.earliest else ("local", "in"))]).alias(c.name)
+          for c, t in zip(carries, tmp)],
     )
 
 

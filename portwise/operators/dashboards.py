@@ -289,6 +289,8 @@ def slice_facts(
     if last_months is not None:
         # The latest month is one scalar; filtering on it as a literal lets the scan prune by it.
         last = wh.fact_port_calls.agg(F.max(_month_index(F.col("year"), F.col("month")))).first()[0]
+        if last is None:  # no calls, so no months
+            return calls, cargo.limit(0), None
         first = last - (last_months - 1)
         calls = calls.where(_month_index(F.col("year"), F.col("month")).between(first, last))
         cargo = cargo.where(_month_index(cargo_year, cargo_month).between(first, last))
@@ -296,17 +298,18 @@ def slice_facts(
     return calls, cargo, window
 
 
-def _month_label(idx: int) -> str:
-    return f"{idx // 12:04d}-{idx % 12 + 1:02d}"
+def _month_label(idx: int | None) -> str | None:
+    return None if idx is None else f"{idx // 12:04d}-{idx % 12 + 1:02d}"
 
 
 def apply_slicers(wh: Warehouse, port_key: int = 1, last_months: int = 12, **slicers) -> DataFrame:
     """Headline figures for one port over the last ``last_months`` months of data (further slicers:
-    see :func:`slice_facts`)."""
-    calls, cargo, (first, last) = slice_facts(wh, port_keys=[port_key], last_months=last_months, **slicers)
+    see :func:`slice_facts`). Without any call the months are NULL."""
+    calls, cargo, months = slice_facts(wh, port_keys=[port_key], last_months=last_months, **slicers)
+    first, last = months or (None, None)
     return _kpis(calls, cargo).select(
-        F.lit(_month_label(first)).alias("first_month"),
-        F.lit(_month_label(last)).alias("last_month"),
+        F.lit(_month_label(first)).cast("string").alias("first_month"),
+        F.lit(_month_label(last)).cast("string").alias("last_month"),
         "total_teu", "total_calls", "delay_rate_pct", "avg_turnaround_hours",
     )
 

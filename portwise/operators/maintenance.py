@@ -101,17 +101,22 @@ def block_closures(reservations: DataFrame) -> DataFrame:
     )
 
 
-def maintenance_conflicts(moves: DataFrame, reservations: DataFrame) -> DataFrame:
+def maintenance_conflicts(
+    moves: DataFrame, reservations: DataFrame, first_day: dt.date | None = None, last_day: dt.date | None = None
+) -> DataFrame:
     """Accepted moves into a block while one of its reservations was active (a range join).
 
     Each reservation is expanded to the UTC days it spans, and moves join on terminal, block and
     the day of the move; the exact time test then runs on the few candidates. A move matches a
     reservation on exactly one day, so no pair is reported twice, and a busy block is spread over
-    as many join keys as it has days.
+    as many join keys as it has days. ``first_day`` and ``last_day`` bound the days of the moves where
+    given, so a reservation without a sensible end adds no more rows than there are such days.
     """
-    res = reservations.where(F.col("is_active")).select(
+    first, last = F.lit(first_day).cast("date"), F.lit(last_day).cast("date")
+    starts, ends = utc_day(F.col("start_time")), utc_day(F.col("end_time"))
+    res = reservations.where(F.col("is_active") & F.coalesce((starts <= last) & (ends >= first), F.lit(True))).select(
         "maintenance_id", "terminal_key", F.col("block_code").alias("to_block"), "start_time", "end_time",
-        F.explode(F.sequence(utc_day(F.col("start_time")), utc_day(F.col("end_time")))).alias("_day"),
+        F.explode(F.sequence(F.greatest(starts, first), F.least(ends, last))).alias("_day"),
     )
     mv = moves.select("seq", "container_number", "terminal_key", "to_block", "move_time",
                       utc_day(F.col("move_time")).alias("_day"))

@@ -239,7 +239,7 @@ def fold(validated: DataFrame, prior: DataFrame | None = None, width: int | None
     """
     if width is None:
         width = ordering.bucket_width(validated, "seq")
-    # One shuffle by (container, seq range) serves the copy removal and both running passes.
+    # One shuffle by (container, seq range) serves the copy removal and the running values.
     rows = (
         _union_prior(validated, prior)
         .withColumn("_bucket", ordering.bucket_of(F.col("seq"), width))
@@ -247,22 +247,25 @@ def fold(validated: DataFrame, prior: DataFrame | None = None, width: int | None
         .dropDuplicates(["container_number", "_bucket", "seq"])
     )
     gate = F.when(F.col("_is_gate"), F.struct(F.col("seq").alias("seq"), F.col("terminal_key").alias("terminal")))
-    step1 = ordering.carry_forward(rows, "container_number", "seq", "_bucket", [ordering.Carry("_gate", gate, True)])
+    target = position(F.col("to_block"), F.col("to_row"), F.col("to_bay"), F.col("to_tier"))
+    move = F.when(F.col("_is_move"), F.struct(F.col("seq").alias("seq"), target.alias("position")))
+    carried = ordering.carry_forward(rows, "container_number", "seq", "_bucket", [
+        ordering.Carry("_gate", gate, inclusive=True),
+        ordering.Carry("_first_gate", F.when(F.col("_is_gate"), F.col("seq")), inclusive=True, earliest=True),
+        ordering.Carry("_move", move),
+    ])
     kind = F.col("kind")
     gated = F.col("_gate").isNotNull()
-    step1 = step1.withColumns(
+    # A move before the first gate-in was refused, and so were all before it.
+    placed = F.when(F.col("_move.seq") >= F.col("_first_gate"), F.col("_move.position"))
+    return carried.withColumns(
         {
             "not_gated_in": kind.isin(MOVE, EVENT) & ~gated,
             "accepted": F.col("valid") & (kind.isin(GATE_IN, PRIOR) | gated),
             "terminal_at": F.col("_gate.terminal"),
+            "placed_before": placed,
         }
-    )
-    target = position(F.col("to_block"), F.col("to_row"), F.col("to_bay"), F.col("to_tier"))
-    placed = F.when(F.col("accepted") & F.col("_is_move"), target)
-    step2 = ordering.carry_forward(
-        step1, "container_number", "seq", "_bucket", [ordering.Carry("placed_before", placed, False)]
-    )
-    return step2.where(kind != PRIOR).drop("_gate", "_bucket", "_is_gate", "_is_move", "_prior_status")
+    ).where(kind != PRIOR).drop("_gate", "_first_gate", "_move", "_bucket", "_is_gate", "_is_move", "_prior_status")
 
 
 def event_log(folded: DataFrame) -> DataFrame:

@@ -134,7 +134,7 @@ def daily_yard_occupancy(commands: DataFrame, validated: DataFrame, blocks: Data
     deltas = _changes(states, "is_standing", ["terminal_key", "block_code"])
     # Every active block expanded by the days of the log: the grid is the size of the output.
     first_day, last_day = day_range(commands).first()
-    grid = active_blocks(blocks).withColumn("day", F.explode(F.sequence(F.lit(first_day), F.lit(last_day))))
+    grid = active_blocks(blocks).withColumn("day", F.explode(F.sequence(F.lit(first_day).cast("date"), F.lit(last_day).cast("date"))))
     per_block = Window.partitionBy("yard_block_id").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     capacity = (F.col("row_count") * F.col("bay_count") * F.col("tier_count")).cast("int")
     occupied = F.sum(F.coalesce(F.col("delta"), F.lit(0))).over(per_block).cast("bigint")

@@ -334,5 +334,5 @@ def maintenance_conflicts(spark: SparkSession, path: str) -> DataFrame:
     """Accepted moves into blocks under an active reservation."""
     wh = Warehouse.open(spark, path)
     moved = yard.moves(folded_commands(wh))
-    return maintenance.maintenance_conflicts(moved, maintenance.reserve_maintenance(wh.maintenance_requests,
-                                                                                    wh.dim_terminal))
+    reserved = maintenance.reserve_maintenance(wh.maintenance_requests, wh.dim_terminal)
+    return maintenance.maintenance_conflicts(moved, reserved, *yard_history.day_range(wh.yard_commands).first())

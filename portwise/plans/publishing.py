@@ -323,6 +323,21 @@ def carry_key_changes(
     return reduce(lambda a, b: a.unionByName(b), reports)
 
 
+def store_reservations(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Append the maintenance requests not stored yet as reservations, and return the whole table.
+
+    Their ids continue after the largest one stored, in request order. A request is stored once.
+    """
+    out = out or scratch_path(spark, "maintenance")
+    wh, table = Warehouse.open(spark, path), "ops_maintenance_block"
+    stored, requests, largest = store.read_all(spark, out, table), wh.maintenance_requests, 0
+    if stored is not None:
+        requests = requests.join(stored.select("request_seq"), "request_seq", "left_anti")
+        largest = stored.agg(F.max("maintenance_id")).first()[0] or 0
+    store.publish(spark, out, {table: maintenance.reserve_maintenance(requests, wh.dim_terminal, largest)})
+    return store.read_all(spark, out, table)
+
+
 def _stored_state(spark: SparkSession, wh: Warehouse, out: str | None) -> DataFrame:
     """The container master, published once for the steps that read it several times."""
     out = out or scratch_path(spark, "yard")
@@ -387,6 +402,9 @@ def incremental_container_state(spark: SparkSession, path: str, out: str | None
         commands_left = commands.where(day >= F.lit(first))
     else:
         first, commands_left = received.agg(F.min("day")).first()[0], commands
+        if first is None:  # no commands, so no days to store
+            return yard_history.daily_container_counts(
+                commands, yard_history.daily_states(validated_commands(wh), yard_history.DAY_THEN_SEQ))
     states = yard_history.daily_states(validated_commands(wh, commands_left), yard_history.DAY_THEN_SEQ, prior, before)
     if before is not None:
         states = states.where(F.col("day") > F.lit(before))
