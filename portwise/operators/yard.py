@@ -425,3 +425,22 @@ def distinct_containers_approx(log: DataFrame, relative_sd: float = 0.01) -> Dat
     return log.groupBy("terminal_key", utc_day(F.col("created_at")).alias("day")).agg(
         F.approx_count_distinct("container_number", relative_sd).alias("approx_containers")
     )
+
+
+def repair_numbers(cmds: DataFrame) -> DataFrame:
+    """Commands with mistyped container numbers repaired where only one number can be meant.
+
+    A number without 11 characters loses the spaces around it. If 10 characters are left, it takes the one
+    11-character number of the log that begins with them. Other numbers stay as given.
+    """
+    given, meant = F.upper("container_number"), F.trim(F.upper("container_number"))
+    right = F.coalesce(F.length(given) == 11, F.lit(False))
+    mistyped = cmds.where(~right).select("container_number", meant.alias("_meant")).distinct()
+    whole = cmds.select(meant.alias("_number")).where(F.length("_number") == 11).distinct()
+    only = whole.groupBy(F.substring("_number", 1, 10).alias("_meant")).agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_number").alias("_only")).where("_n = 1")
+    repaired = mistyped.join(only, "_meant", "left").select(
+        "container_number", F.when(F.length("_meant") == 11, F.col("_meant")).otherwise(F.col("_only")).alias("_repaired"))
+    fixed = cmds.where(~right).join(repaired, "container_number", "left").withColumn(
+        "container_number", F.coalesce("_repaired", "container_number"))
+    return cmds.where(right).unionByName(fixed.select(*cmds.columns))

@@ -8,13 +8,13 @@ marts) are written once and read back, which also cuts the lineage of the later
 from __future__ import annotations
 
 import uuid
-from datetime import timedelta
+from datetime import date, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..operators import analysis, dashboards, key_changes, maintenance, marts, quality, restow, yard, yard_history
+from ..operators import analysis, dashboards, key_changes, maintenance, marts, quality, restow, summaries, yard, yard_history
 from ..schemas import TABLES, WAREHOUSE_TABLES, key_column
 from ..session import scratch_path
 from ..sources import files, store
@@ -323,6 +323,43 @@ def carry_key_changes(
     return reduce(lambda a, b: a.unionByName(b), reports)
 
 
+def replay_rejected_commands(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Repair mistyped container numbers, apply the whole log again, and report on what was rejected before.
+
+    Publishes the master, the audit log and the commands still rejected. An accepted command has no reasons.
+    """
+    out = out or scratch_path(spark, "replay")
+    wh = Warehouse.open(spark, path)
+    repaired, version = yard.repair_numbers(wh.yard_commands), store.new_version()
+    replayed = spark.read.parquet(store.write_version(folded_commands(wh, repaired), f"{out}/_work", "folded", version))
+    store.publish(spark, out, {
+        "container_state": yard.container_state(validated_commands(wh, repaired)),
+        "container_event_log": yard.event_log(replayed), "rejected_commands": yard.rejected(replayed),
+    }, version)
+    still = spark.read.parquet(store.table_path(out, "rejected_commands", version)).select("seq", "reasons")
+    before = yard.rejected(folded_commands(wh)).select("seq")
+    return replayed.select("seq", "kind", "container_number").join(before, "seq").join(still, "seq", "left").select(
+        "seq", "kind", "container_number", F.col("reasons").isNull().alias("accepted"),
+        F.coalesce("reasons", F.array().cast("array<string>")).alias("reasons"),
+    )
+
+
+#: Periods of the summary by default: a year, some months across its quarters, and one day.
+PERIODS = [(date(2024, 1, 1), date(2024, 12, 31)), (date(2024, 2, 10), date(2024, 5, 20)), (date(2024, 7, 4), date(2024, 7, 4))]
+
+
+def period_summary_approx(
+    spark: SparkSession, path: str, periods: list[tuple[date, date]] = PERIODS, out: str | None = None
+) -> DataFrame:
+    """Store daily summaries per terminal, and answer for every period from them alone."""
+    out = out or scratch_path(spark, "summaries")
+    wh = Warehouse.open(spark, path)
+    store.publish(spark, out, {"daily_containers": summaries.daily_containers(yard.event_log(folded_commands(wh))),
+                               "daily_turnarounds": summaries.daily_turnarounds(wh.fact_port_calls)})
+    stored = [store.read_latest(spark, out, name) for name in ("daily_containers", "daily_turnarounds")]
+    return summaries.period_summary(*stored, wh.dim_terminal, periods)
+
+
 def store_reservations(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
     """Append the maintenance requests not stored yet as reservations, and return the whole table.
 
