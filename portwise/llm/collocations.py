@@ -28,8 +28,9 @@ MOST_PER_LANGUAGE = 2000
 #: A phrase is left out when a longer one makes up this percentage of its occurrences.
 COVERED_PERCENT = 50
 
-#: Documents for each group of prefixes that is merged together.
-DOCS_PER_PART = 50
+#: Groups of prefixes for each shuffle partition. Every run has a row for each group, so their number
+#: follows the cluster's settings and not the size of a corpus.
+PARTS_PER_PARTITION = 4
 
 _BREAKS = re.compile(rb"[.,;:!?\n-\r]")
 _BITS = 21  # of a word number; three fill 63 bits
@@ -179,7 +180,7 @@ def count_phrases(docs: DataFrame, text: Column, language: Column) -> DataFrame:
 
     Phrases have 1 to ``MAX_WORDS`` words; those met less than ``MIN_COUNT`` times are left out.
     """
-    parts = max(64, docs.count() // DOCS_PER_PART)
+    parts = PARTS_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = PhraseCounter(parts)
