@@ -30,7 +30,7 @@ COVERED_PERCENT = 50
 
 #: Groups of prefixes for each shuffle partition. Every run has a row for each group, so their number
 #: follows the cluster's settings and not the size of a corpus.
-PARTS_PER_PARTITION = 4
+PARTS_PER_PARTITION = 16
 
 _BREAKS = re.compile(rb"[.,;:!?\n-\r]")
 _BITS = 21  # of a word number; three fill 63 bits
