@@ -28,9 +28,9 @@ MOST_PER_LANGUAGE = 2000
 #: A phrase is left out when a longer one makes up this percentage of its occurrences.
 COVERED_PERCENT = 50
 
-#: Groups of prefixes for each shuffle partition. Every run has a row for each group, so their number
-#: follows the cluster's settings and not the size of a corpus.
-PARTS_PER_PARTITION = 16
+#: Groups of prefixes, each merged in one task. Every run has a row for each, so rows grow with the corpus
+#: alone; clusters that run more tasks at once take more.
+PARTS = 1024
 
 _BREAKS = re.compile(rb"[.,;:!?\n-\r]")
 _BITS = 21  # of a word number; three fill 63 bits
@@ -175,12 +175,11 @@ def _blocks(texts: list[bytes | None]) -> Iterator[tuple[list[bytes | None], int
     yield words, len(words)
 
 
-def count_phrases(docs: DataFrame, text: Column, language: Column) -> DataFrame:
+def count_phrases(docs: DataFrame, text: Column, language: Column, parts: int = PARTS) -> DataFrame:
     """``lang``, ``phrase`` and ``f``, how often it occurs within pieces of text; '' counts all words.
 
     Phrases have 1 to ``MAX_WORDS`` words; those met less than ``MIN_COUNT`` times are left out.
     """
-    parts = PARTS_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = PhraseCounter(parts)
