@@ -85,6 +85,7 @@ REFERENCE_SQL = (
     "block_closures",
     "berth_peaks",
     "stream_delay_alerts",
+    "stream_overstay_alerts",
     "repair_call_durations",
 )
 

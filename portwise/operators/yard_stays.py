@@ -1,13 +1,13 @@
 """How long containers stay, in a yard block and on a terminal, and how the yard log matches the cargo.
 
-All three read the fold of the command log (:func:`portwise.operators.yard.fold`). Values from earlier
+All read the fold of the command log (:func:`portwise.operators.yard.fold`) or its audit rows. Values from earlier
 commands are carried forward per range of ``seq``, so a container number with a large share of the log
 is spread over many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import ordering
@@ -82,6 +82,41 @@ def container_dwell_days(folded: DataFrame, width: int) -> DataFrame:
     )
 
 
+def visits(log: DataFrame, width: int, staying: DataFrame | None = None) -> DataFrame:
+    """Each container's visits from gate-in to the next load or gate-out, in the order of the audit rows.
+
+    ``event_id``, ``terminal_key`` and ``gate_in_at`` are those of the gate-in, and ``left_id`` is the
+    ``event_id`` of the departure, NULL for a container that is still there. ``staying`` holds visits, without
+    ``left_id``, that began before the log. ``alerted`` is theirs, and false for other visits.
+    """
+    turns = log.where(F.col("event_type").isin("gate-in", *DEPARTURES)).select(
+        F.col("event_id").alias("seq"), "container_number", "terminal_key", F.col("created_at").alias("gate_in_at"),
+        F.col("event_type").isin(*DEPARTURES).alias("departs"), F.lit(False).alias("alerted"),
+    )
+    if staying is not None:
+        turns = turns.unionByName(staying.withColumnRenamed("event_id", "seq").withColumn("departs", F.lit(False)))
+    turns = _after(turns, "since", F.when(F.col("departs"), F.col("seq")), width)
+    entry = F.struct(F.col("seq").alias("event_id"), "terminal_key", "gate_in_at", "alerted")
+    return (
+        turns.groupBy("container_number", "since")
+        .agg(F.min_by(entry, F.when(~F.col("departs"), F.col("seq"))).alias("entry"),
+             F.max(F.when(F.col("departs"), F.col("seq"))).alias("left_id"))
+        .where("entry is not null").select("container_number", "entry.*", "left_id")
+    )
+
+
+def latest_received(cmds: DataFrame, width: int, earlier: int | None = None) -> DataFrame:
+    """Per ``seq``, the latest time in microseconds at which any command up to it was received, or ``earlier``."""
+    rows = cmds.select("seq", F.unix_micros("received_at").alias("at"), ordering.bucket_of(F.col("seq"), width).alias("bucket"))
+    before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)  # one row per bucket
+    starts = rows.groupBy("bucket").agg(F.max("at").alias("top")).select("bucket", F.max("top").over(before).alias("before"))
+    upto = Window.partitionBy("bucket").orderBy("seq").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        rows.withColumn("upto", F.max("at").over(upto)).dropDuplicates(["bucket", "seq"]).join(F.broadcast(starts), "bucket")
+        .select("seq", F.greatest("upto", "before", F.lit(earlier).cast("long")).alias("latest"))
+    )
+
+
 def call_yard_reconcile(calls: DataFrame, cargo: DataFrame, log: DataFrame, log_start: DataFrame) -> DataFrame:
     """Each call's cargo records beside the containers that the yard log discharged or loaded for it.
 

@@ -68,9 +68,14 @@ class YardStream:
         max_seq = max(hwm, int(top)) if top is not None else hwm
         progress = self.spark.createDataFrame([(max_seq,)], "max_seq long")
         store.write_version(progress, self.target, PROGRESS, version)
-        store.commit(self.spark, self.target, version, [SNAPSHOT, AUDIT, REJECTS, OCCUPANCY, PROGRESS])
+        more = self.write_more(fresh, folded, version, width)
+        store.commit(self.spark, self.target, version, [SNAPSHOT, AUDIT, REJECTS, OCCUPANCY, PROGRESS, *more])
         fresh.unpersist()
 
+    def write_more(self, fresh: DataFrame, folded: DataFrame, version: str, width: int) -> list[str]:
+        """Write further tables of a batch, from its commands and their fold, and name them."""
+        return []
+
     def start(self, source: str, checkpoint: str, files_per_batch: int = 1, available_now: bool = True):
         """Start the stream over command files in ``source``; progress is kept in ``checkpoint``."""
         stream = (
@@ -83,17 +88,18 @@ class YardStream:
         return writer.start()
 
     # Published tables.
-    def _appended(self, table: str) -> DataFrame:
+    def appended(self, table: str) -> DataFrame:
+        """The rows that all batches so far wrote to ``table``."""
         versions = store.committed(self.spark, self.target).where(F.col("table") == table).select("version")
         return self.spark.read.parquet(f"{self.target}/{table}").join(versions.distinct(), "version", "left_semi").drop(
             "version")
 
     def audit(self) -> DataFrame:
         """All audit rows appended so far."""
-        return self._appended(AUDIT)
+        return self.appended(AUDIT)
 
     def rejects(self) -> DataFrame:
-        return self._appended(REJECTS)
+        return self.appended(REJECTS)
 
     def snapshot(self) -> DataFrame | None:
         return store.read_latest(self.spark, self.target, SNAPSHOT)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from portwise.plans import jobs, publishing
 from portwise.schemas import struct_type
 from portwise.sources.warehouse import Warehouse
+from portwise.streaming import stay_alerts
 
 GROWING = ["fact_port_calls", "fact_cargo_movements", "yard_commands", "maintenance_requests"]
 
@@ -32,7 +33,7 @@ def test_slicers_without_calls_give_one_row(spark, empty):
 @pytest.mark.parametrize("job", [
     jobs.daily_yard_occupancy, publishing.incremental_container_state, publishing.restow_plan, publishing.stack_check,
     jobs.block_closures, jobs.maintenance_conflicts, publishing.repair_call_durations, publishing.store_reservations,
-    jobs.check_foreign_keys,
+    jobs.check_foreign_keys, stay_alerts.stream_overstay_alerts,
 ])
 def test_jobs_without_rows_give_no_rows(spark, empty, job):
     assert job(spark, empty).where("table_name <> 'ops_yard_block'" if job is jobs.check_foreign_keys else "true").count() == 0
