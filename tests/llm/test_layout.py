@@ -3,12 +3,13 @@
 import hashlib
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from portwise.llm.packing import pack
+from portwise.llm.packing import best_plan, pack
 from portwise.llm.sharding import shard_by_bytes
 from portwise.llm.tokens import token_pieces
 from portwise.llm.vector_search import nearest
@@ -53,6 +54,31 @@ def test_pieces_spell_the_texts_and_fill_sequences(spark):
     assert pack(pieces.where("length < 0"), "length", ["doc_id", "piece"], 64).count() == 0
 
 
+def fewest(lengths, capacity):
+    """Fewest sequences for a few pieces, by trying every order of filling over all subsets."""
+    best = {0: (0, capacity)}  # pieces packed: full sequences before the open one, and the tokens in it
+    for chosen in range(1, 1 << len(lengths)):
+        options = []
+        for i, length in enumerate(lengths):
+            if chosen >> i & 1:
+                full, used = best[chosen & ~(1 << i)]
+                options.append((full, used + length) if used + length <= capacity else (full + 1, length))
+        best[chosen] = min(options)
+    return best[(1 << len(lengths)) - 1][0]
+
+
+def test_plans_need_the_fewest_sequences():
+    draw = random.Random(7)
+    cases = [(20, [9, 8, 7, 6, 6, 6, 6, 5, 4, 3])]
+    cases += [(c, [draw.randint(1, c) for _ in range(draw.randint(1, 10))]) for c in (12, 20, 50) for _ in range(60)]
+    cases += [(c, [draw.randint(c // 5, c // 2) for _ in range(10)]) for c in (20, 50, 100) for _ in range(20)]
+    for capacity, lengths in cases:
+        plan = best_plan(Counter(lengths), capacity)
+        assert Counter(x for filling, times in plan for x in filling * times) == Counter(lengths)
+        assert all(sum(filling) <= capacity for filling, _ in plan)
+        assert sum(times for _, times in plan) == fewest(lengths, capacity), (capacity, lengths)
+
+
 def docs_text(texts, doc_id):
     return texts[doc_id] if doc_id < len(texts) else ""
 
