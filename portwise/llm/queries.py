@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from portwise.llm import personal_data as pii
 from portwise.llm import secrets
 from portwise.llm.collocations import collocations
-from portwise.llm.components import prepare_workers, stored
+from portwise.llm.components import prepare_workers
 from portwise.llm.exact_copies import exact_copies
 from portwise.llm.language import identify_languages
 from portwise.llm.near_duplicates import near_duplicates
@@ -18,7 +18,7 @@ from portwise.llm.packing import MAX_TOKENS, pack
 from portwise.llm.periodic_runs import periodic_runs
 from portwise.llm.personal_data import find_personal_data
 from portwise.llm.repetition import repetition_rules
-from portwise.llm.sentence_pieces import decode_ids, encode_texts
+from portwise.llm.sentence_pieces import encode_texts, spelt_text
 from portwise.llm.sharding import shard_by_bytes
 from portwise.llm.spans import count_kind, of_kinds, spans_text
 from portwise.llm.tokens import token_pieces
@@ -126,10 +126,9 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 def sentence_piece_ids(spark: SparkSession, folder: str) -> DataFrame:
     """SentencePiece ids of every whole document, and a digest of the text they decode to."""
-    found = stored(encode_texts(_table(spark, folder, "documents")), "ids")
-    back = decode_ids(found).select(F.col("doc_id").alias("id"), F.sha2("text", 256).alias("decoded_sha256"))
-    return found.join(back, F.col("doc_id").eqNullSafe(F.col("id"))).select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", "decoded_sha256"
+    found = encode_texts(_table(spark, folder, "documents"))
+    return found.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", F.sha2(spelt_text(F.col("ids")), 256).alias("decoded_sha256")
     )
 
 

@@ -1,31 +1,36 @@
-"""SentencePiece encoding and decoding as joins over a lattice of substrings.
+"""SentencePiece encoding and decoding over a lattice of pieces.
 
-A text is cut before each space into units, which no piece crosses, and every distinct unit is encoded
-once. All substrings of a unit up to the longest piece are joined to the piece table; the matches are
-the edges of its lattice. A Viterbi fold walks the edges by their end and keeps one best last piece for
-each place. The vocabulary merges pairs by rank, so a step from one piece to the next is allowed unless
-a merge across their border would have come first; exactly one path is left, the encoder's own.
-Characters without a piece become their UTF-8 bytes.
+A text is cut before each space into units, which no piece crosses. All parts of a unit that are pieces
+are the edges of its lattice. The vocabulary merges pairs by rank, so a step from one piece to the next is
+allowed unless a merge across their border would have come first; exactly one path is left, the encoder's
+own. Characters without a piece become their UTF-8 bytes.
 
-A NULL or empty text has no ids. Only the vocabulary, of fixed size, is broadcast.
+Each worker remembers the units it has encoded, within bounds, so texts are read once and never shuffled.
+A NULL or empty text has no ids.
 """
 
 from __future__ import annotations
 
 import os
+import re
+from array import array
+from collections.abc import Iterator
+from functools import cache
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from portwise.llm.components import stored
-
 VOCABULARY = "piece_bpe_32k.model"
 SPACE = "▁"
 NEVER = 2**31 - 1
-BLOCK = 256
-_UNIT = f"{SPACE}*[^{SPACE}]+|{SPACE}+"
-_SIDE = "array<struct<size: int, until: int>>"
-_PIECES = f"piece string, id int, rank int, lefts {_SIDE}, rights {_SIDE}"
+#: Units of at most so many characters are remembered, up to so many at a time.
+SHORT_UNIT = 32
+MOST_UNITS = 400_000
+BLOCK = 64
+_NO_PIECE = (None, NEVER, [(1, NEVER)], [(1, NEVER)])
+_UNIT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 
 def _sides(piece: str, ranks: dict[str, int]) -> tuple[list, list]:
@@ -53,105 +58,116 @@ def piece_table(model_file: str | None = None) -> list[tuple]:
     return [(p := model.id_to_piece(i), i, ranks[p], *_sides(p, ranks)) for i in ids]
 
 
-def _added(state: Column, items: Column) -> list[Column]:
-    """``block`` and ``blocks`` of a fold's state with more items; only the last block is copied each time."""
-    full = F.size(state["block"]) >= BLOCK
-    return [
-        F.when(full, items).when(F.size(items) > 0, F.concat(state["block"], items)).otherwise(state["block"]).alias("block"),
-        F.when(full, F.array_append(state["blocks"], state["block"])).otherwise(state["blocks"]).alias("blocks"),
-    ]
-
-
-def _best_path(edges: Column, longest: int) -> Column:
-    """Pieces of the one allowed path through edges sorted by end and start.
-
-    No piece is longer than ``longest``, so the fold looks only at edges that end so near to the current one.
-    """
-    none = F.slice(edges, 1, 0)
-    empty = [none.alias("block"), F.slice(F.array(edges), 1, 0).alias("blocks")]
-
-    def step(seen: Column, edge: Column) -> Column:
-        best, least = seen["best"], edge["end"] - longest
-        last = F.element_at(F.filter(best, lambda s: s["end"] == edge["start"]), 1)
-        crossed = F.exists(
-            seen["near"],
-            lambda e: (e["start"] < edge["start"]) & (e["end"] > edge["start"])
-            & F.exists(last["rights"], lambda r: (r["size"] == edge["start"] - e["start"]) & (e["rank"] < r["until"]))
-            & F.exists(edge["lefts"], lambda x: (x["size"] == e["end"] - edge["start"]) & (e["rank"] <= x["until"])),
-        )
-        reached = (edge["start"] == 0) | (F.exists(best, lambda s: s["end"] == edge["start"]) & ~crossed)
-        kept = F.filter(best, lambda s: s["end"] >= least)
-        return F.struct(
-            F.array_append(F.filter(seen["near"], lambda e: e["end"] > least), edge).alias("near"),
-            F.when(reached, F.array_append(F.filter(kept, lambda s: s["end"] != edge["end"]), edge)).otherwise(kept).alias("best"),
-            *_added(seen, F.filter(best, lambda s: s["end"] < least)),
-        )
-
-    best = F.aggregate(
-        edges, F.struct(none.alias("near"), none.alias("best"), *empty), step,
-        lambda s: F.concat(F.flatten(s["blocks"]), s["block"], s["best"]),
-    )
-    return F.aggregate(
-        F.reverse(best),
-        F.struct(F.lit(-1).alias("at"), *empty),
-        lambda s, e: F.when(
-            (s["at"] == -1) | (s["at"] == e["end"]), F.struct(e["start"].alias("at"), *_added(s, F.array(e)))
-        ).otherwise(s),
-        lambda s: F.reverse(F.concat(F.flatten(s["blocks"]), s["block"])),
-    )
-
-
-def encode_units(units: DataFrame, pieces: DataFrame, longest: int) -> DataFrame:
-    """``unit`` and its ``ids`` for distinct units."""
-    starts = units.select("unit", F.explode(F.sequence(F.lit(1), F.length("unit"))).alias("at"))
-    sizes = F.sequence(F.lit(1), F.least(F.lit(longest), F.length("unit") - F.col("at") + 1))
-    parts = starts.select("unit", "at", F.explode(sizes).alias("size")).select(
-        "unit", "at", "size", F.substr("unit", "at", "size").alias("piece")
-    )
-    single = F.array(F.struct(F.lit(1).alias("size"), F.lit(NEVER).alias("until"))).cast(_SIDE)
-    edges = parts.join(F.broadcast(pieces), "piece", "left").where("id is not null or size = 1").select(
-        "unit",
-        F.struct(
-            (F.col("at") + F.col("size") - 1).alias("end"), (F.col("at") - 1).alias("start"),
-            F.coalesce("rank", F.lit(NEVER)).alias("rank"), "id", "piece",
-            F.coalesce("lefts", single).alias("lefts"), F.coalesce("rights", single).alias("rights"),
-        ).alias("edge"),
-    )
-    lattice = edges.groupBy("unit").agg(F.sort_array(F.collect_list("edge")).alias("edges"))  # of one unit
-    in_bytes = lambda p: F.transform(
-        F.sequence(F.lit(1), F.octet_length(p)),
-        lambda i: F.conv(F.substr(F.hex(F.encode(p, "UTF-8")), 2 * i - 1, F.lit(2)), 16, 10).cast("int") + 3,
-    )
-    return lattice.select("unit", _best_path(F.col("edges"), longest).alias("path")).select(
-        "unit",
-        F.flatten(F.transform("path", lambda e: F.when(e["id"].isNotNull(), F.array(e["id"])).otherwise(in_bytes(e["piece"])))).alias("ids"),
-    )
+class UnitIds(dict):
+    """Ids of units as 32-bit integers; a unit not met before is encoded when it is looked up."""
+
+    def __init__(self, table: list[tuple]):
+        super().__init__()
+        self.pieces = {piece: row for piece, *row in table}
+        self.longest = max(map(len, self.pieces))
+        self.parted: dict[tuple[str, str], bool] = {}
+
+    def __missing__(self, unit: str) -> bytes:
+        ids = array("i", self.encode(unit)).tobytes()
+        if len(unit) <= SHORT_UNIT:
+            if len(self) >= MOST_UNITS:
+                self.clear()
+            self[unit] = ids
+        return ids
+
+    def _learn(self, left: str, right: str) -> bool:
+        if len(self.parted) >= MOST_UNITS:
+            self.parted.clear()
+        return self.parted.setdefault((left, right), self._parted(left, right))
+
+    def _parted(self, left: str, right: str) -> bool:
+        """Whether two pieces can stand side by side: no merge across their border comes before their own."""
+        if not left:
+            return True
+        get = self.pieces.get
+        for before, until in get(left, _NO_PIECE)[3]:
+            for after, until_after in get(right, _NO_PIECE)[2]:
+                merged = get(left[-before:] + right[:after])
+                if merged and merged[1] < until and merged[1] <= until_after:
+                    return False
+        return True
+
+    def encode(self, unit: str) -> list[int]:
+        """Ids along the one allowed path through the unit's lattice, looked for by the longest piece first.
+
+        Only one allowed path leads to any place, so a place that no piece goes on from is given up for good.
+        """
+        pieces, longest, size, parted = self.pieces, self.longest, len(unit), self.parted
+        path, last, lost = [], "", set()
+        at, end = 0, min(size, longest)
+        while at < size:
+            while end > at:
+                piece = unit[at:end]
+                if (piece in pieces or end == at + 1) and end not in lost:
+                    side = parted.get((last, piece))
+                    if side is None:
+                        side = self._learn(last, piece)
+                    if side:
+                        path.append(piece)
+                        last, at, end = piece, end, min(size, end + longest)
+                        break
+                end -= 1
+            else:
+                lost.add(at)
+                end = at - 1
+                at -= len(path.pop())
+                last = path[-1] if path else ""
+        ids = []
+        for piece in path:
+            ids += [pieces[piece][0]] if piece in pieces else [byte + 3 for byte in piece.encode()]
+        return ids
+
+
+@cache
+def _unit_ids(model_file: str | None) -> UnitIds:
+    return UnitIds(piece_table(model_file))
+
+
+def piece_ids(text: Column, model_file: str | None = None) -> Column:
+    """The ids of a whole text. Each worker reads the vocabulary and keeps the ids of units it has met."""
+
+    @F.arrow_udf("array<int>")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        known = _unit_ids(model_file)
+        for batch in batches:
+            found = []
+            for first in range(0, len(batch), BLOCK):
+                for words in batch.slice(first, BLOCK).to_pylist():
+                    units = _UNIT.findall(SPACE + words.replace(" ", SPACE)) if words else []
+                    found.append(b"".join(map(known.__getitem__, units)))
+            ends = np.cumsum([0, *(len(ids) // 4 for ids in found)], dtype=np.int32)
+            yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(found), np.int32)))
+
+    return encode(text)
+
+
+def spelt_text(ids: Column, model_file: str | None = None) -> Column:
+    """The text that ids spell. No ids spell an empty text."""
+    pieces = {token: piece.encode() for piece, token, *_ in piece_table(model_file)}
+
+    @F.arrow_udf("string")
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        spelt = {None: b"", **{byte + 3: bytes([byte]) for byte in range(256)}, **pieces}
+        for batch in batches:
+            texts = []
+            for tokens in batch:
+                data = b"".join(map(spelt.__getitem__, tokens.values.to_pylist() if tokens.is_valid else []))
+                texts.append(data.decode().replace(SPACE, " ")[1:])
+            yield pa.array(texts, pa.string())
+
+    return decode(ids)
 
 
 def encode_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", model_file: str | None = None) -> DataFrame:
-    """``id_col`` and the ``ids`` of each whole text. Ids of documents must differ."""
-    table = piece_table(model_file)
-    pieces = docs.sparkSession.createDataFrame(table, _PIECES)
-    spaced = F.concat(F.lit(SPACE), F.translate(text_col, " ", SPACE))
-    cut = F.when(F.length(text_col) > 0, F.regexp_extract_all(spaced, F.lit(_UNIT), F.lit(0)))
-    units = docs.select(F.col(id_col).alias("id"), F.posexplode_outer(cut).alias("place", "unit"))
-    encoded = stored(
-        encode_units(units.select("unit").where("unit is not null").distinct(), pieces, max(len(r[0]) for r in table)),
-        "units",
-    )
-    placed = units.join(encoded, "unit", "left").groupBy("id").agg(
-        F.sort_array(F.collect_list(F.when(F.col("unit").isNotNull(), F.struct("place", "ids")))).alias("parts")
-    )
-    return placed.select(F.col("id").alias(id_col), F.flatten(F.transform("parts", lambda p: p["ids"])).alias("ids"))
+    """``id_col`` and the ``ids`` of each whole text."""
+    return docs.select(id_col, piece_ids(F.col(text_col), model_file).alias("ids"))
 
 
 def decode_ids(rows: DataFrame, id_col: str = "doc_id", ids_col: str = "ids", model_file: str | None = None) -> DataFrame:
-    """``id_col`` and the ``text`` that each row's ids spell. No ids spell an empty text."""
-    pieces = rows.sparkSession.createDataFrame([r[:2] for r in piece_table(model_file)], "piece string, token int")
-    tokens = rows.select(F.col(id_col).alias("id"), F.posexplode_outer(ids_col).alias("place", "token"))
-    spelt = F.coalesce(F.hex(F.encode("piece", "UTF-8")), F.lpad(F.hex((F.col("token") - 3).cast("long")), 2, "0"))
-    parts = tokens.join(F.broadcast(pieces), "token", "left").groupBy("id").agg(
-        F.sort_array(F.collect_list(F.when(F.col("token").isNotNull(), F.struct("place", spelt.alias("hex"))))).alias("parts")
-    )
-    text = F.decode(F.unhex(F.concat_ws("", F.transform("parts", lambda p: p["hex"]))), "UTF-8")
-    return parts.select(F.col("id").alias(id_col), F.substring(F.translate(text, SPACE, " "), 2, NEVER).alias("text"))
+    """``id_col`` and the ``text`` that each row's ids spell."""
+    return rows.select(id_col, spelt_text(F.col(ids_col), model_file).alias("text"))

@@ -15,7 +15,7 @@ from portwise.llm.language import fit_languages, predict_language
 from portwise.llm.near_duplicates import near_duplicates
 from portwise.llm.queries import sentence_piece_ids
 from portwise.llm.repetition import repeat_lengths, repetition_rules
-from portwise.llm.sentence_pieces import decode_ids, encode_texts
+from portwise.llm.sentence_pieces import UnitIds, decode_ids, encode_texts, piece_table
 from portwise.llm.spans import spans_text
 from portwise.session import ship_package
 
@@ -204,3 +204,11 @@ def test_ids_of_a_table_come_with_what_they_decode_to(spark, tmp_path):
     frame(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
     found = {r.doc_id: r.decoded_sha256 for r in sentence_piece_ids(spark, str(tmp_path)).collect()}
     assert found == {i: hashlib.sha256((t or "").encode()).hexdigest() for i, t in enumerate(texts)}
+
+
+def test_units_are_encoded_once_and_texts_never_shuffled(spark):
+    known = UnitIds(piece_table())
+    assert known["▁harbour"] is known["▁harbour"] and list(known) == ["▁harbour"]
+    assert known["▁" + "x" * 100] and len(known) == 1  # long units aren't remembered
+    texts = spark.range(3).select(F.col("id").alias("doc_id"), F.lit("a b").alias("text"))
+    assert "Exchange" not in encode_texts(texts)._jdf.queryExecution().executedPlan().toString()
