@@ -27,14 +27,14 @@ class StayAlerts(YardStream):
 
     limit = LONGEST_STAY
 
-    def write_more(self, fresh: DataFrame, folded: DataFrame, version: str, width: int) -> list[str]:
+    def write_more(self, folded: DataFrame, version: str, width: int) -> list[str]:
         before = store.latest_version(self.spark, self.target, CLOCK, before=version)
         read = lambda table: self.spark.read.parquet(store.table_path(self.target, table, before))
         staying, clock = (read(STAYING), read(CLOCK).first()["latest"]) if before else (None, None)
-        now = fresh.agg(F.max(F.unix_micros("received_at"))).first()[0]
+        now = folded.agg(F.max(F.unix_micros("received_at"))).first()[0]
         now = max((t for t in (now, clock) if t is not None), default=None)
 
-        at_departure = yard_stays.latest_received(fresh, width, clock).withColumnRenamed("seq", "left_id")
+        at_departure = yard_stays.latest_received(folded, width, clock).withColumnRenamed("seq", "left_id")
         due = F.unix_micros("gate_in_at") + self.limit // dt.timedelta(microseconds=1)
         seen = F.when(F.col("left_id").isNull(), F.lit(now).cast("long")).otherwise(F.col("latest"))
         visits = yard_stays.visits(yard.event_log(folded), width, staying).join(at_departure, "left_id", "left").select(
@@ -60,9 +60,14 @@ class StayAlerts(YardStream):
 
 
 def stream_overstay_alerts(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
-    """Streams the yard commands of a warehouse and returns the alert table, which later runs continue."""
+    """Streams the yard commands of a warehouse and returns the alert table, which later runs continue.
+
+    All files that a run finds make one batch: a table's files needn't follow ``seq``, and each batch writes the
+    master anew. Files added for a later run hold later commands.
+    """
     out = out or scratch_path(spark, "overstay-alerts")
     wh = Warehouse.open(spark, path)
     job = StayAlerts(spark, f"{out}/yard", wh.dim_port, wh.dim_terminal, wh.dim_carrier, wh.fact_port_calls, wh.ops_yard_block)
-    job.start(f"{wh.path}/yard_commands.parque[t]", f"{out}/progress").awaitTermination()  # a pattern, as a file alone can't be streamed
+    source = f"{wh.path}/yard_commands.parque[t]"  # a pattern, as a file alone can't be streamed
+    job.start(source, f"{out}/progress", files_per_batch=None).awaitTermination()
     return job.alerts()

@@ -1,7 +1,8 @@
 """Structured Streaming over the yard command log.
 
-Commands arrive as files in ``seq`` order. Each micro-batch is folded onto the container master
-published by the previous batch (the same fold as the batch jobs), and the batch's audit rows,
+Commands arrive as files in ``seq`` order; files that arrive together can be taken as one batch. Each
+micro-batch is folded onto the container master published by the previous batch (the same fold as the batch
+jobs), and the batch's audit rows,
 reject rows, the new master and the refreshed block occupancy are published as one version named
 after the batch id. That makes every batch idempotent: a batch replayed after a failure rewrites
 its own version from the same prior state, so nothing is lost or written twice. Rows whose seq is
@@ -50,40 +51,49 @@ class YardStream:
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Fold one micro-batch onto the previous snapshot and publish everything as one version."""
+        conf, adaptive = batch.sparkSession.conf, "spark.sql.adaptive.enabled"
+        before = conf.get(adaptive)
+        conf.set(adaptive, "true")  # streams turn it off, but a stored batch is a table like any other
+        try:
+            self._apply(batch, batch_id)
+        finally:
+            conf.set(adaptive, before)
+
+    def _apply(self, batch: DataFrame, batch_id: int) -> None:
         version = _version(batch_id)
         prior, hwm = self._prior(version)
-        fresh = batch.where(F.col("seq") > F.lit(hwm)).persist()
-        validated = yard.validate(fresh, self.ports, self.terminals, self.carriers, self.calls)
+        fresh = self._stored(batch.where(F.col("seq") > F.lit(hwm)), f"{self.target}/_work", "commands", version)
         width = ordering.bucket_width(fresh, "seq")
-        folded_path = store.write_version(yard.fold(validated, prior, width), f"{self.target}/_work", "folded",
-                                          version)
-        folded = self.spark.read.parquet(folded_path)
-        state = yard.container_state(validated, prior)
-        state_path = store.write_version(state, self.target, SNAPSHOT, version)
-        state = self.spark.read.parquet(state_path)
+        validated = yard.validate(fresh, self.ports, self.terminals, self.carriers, self.calls)
+        folded = self._stored(yard.fold(validated, prior, width), f"{self.target}/_work", "folded", version)
+        judged = folded.select(*yard.COMMAND_COLUMNS, "reasons", "valid")
+        state = self._stored(yard.container_state(judged, prior), self.target, SNAPSHOT, version)
         store.write_version(yard.event_log(folded), self.target, AUDIT, version)
         store.write_version(yard.rejected(folded), self.target, REJECTS, version)
         store.write_version(yard.yard_occupancy(self.blocks, state), self.target, OCCUPANCY, version)
-        top = fresh.agg(F.max("seq").alias("m")).first()["m"]
+        top = folded.agg(F.max("seq").alias("m")).first()["m"]
         max_seq = max(hwm, int(top)) if top is not None else hwm
         progress = self.spark.createDataFrame([(max_seq,)], "max_seq long")
         store.write_version(progress, self.target, PROGRESS, version)
-        more = self.write_more(fresh, folded, version, width)
+        more = self.write_more(folded, version, width)
         store.commit(self.spark, self.target, version, [SNAPSHOT, AUDIT, REJECTS, OCCUPANCY, PROGRESS, *more])
-        fresh.unpersist()
 
-    def write_more(self, fresh: DataFrame, folded: DataFrame, version: str, width: int) -> list[str]:
-        """Write further tables of a batch, from its commands and their fold, and name them."""
+    def _stored(self, rows: DataFrame, root: str, table: str, version: str) -> DataFrame:
+        return self.spark.read.parquet(store.write_version(rows, root, table, version))
+
+    def write_more(self, folded: DataFrame, version: str, width: int) -> list[str]:
+        """Write further tables of a batch, from the fold of all its commands, and name them."""
         return []
 
-    def start(self, source: str, checkpoint: str, files_per_batch: int = 1, available_now: bool = True):
-        """Start the stream over command files in ``source``; progress is kept in ``checkpoint``."""
-        stream = (
-            self.spark.readStream.schema(struct_type("yard_commands"))
-            .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(source)
-        )
-        writer = stream.writeStream.foreachBatch(self.apply_batch).option("checkpointLocation", checkpoint)
+    def start(self, source: str, checkpoint: str, files_per_batch: int | None = 1, available_now: bool = True):
+        """Start the stream over command files in ``source``; progress is kept in ``checkpoint``.
+
+        With ``files_per_batch`` None a batch takes all files that are there, whose order then doesn't matter.
+        """
+        reader = self.spark.readStream.schema(struct_type("yard_commands"))
+        if files_per_batch is not None:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        writer = reader.parquet(source).writeStream.foreachBatch(self.apply_batch).option("checkpointLocation", checkpoint)
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
         return writer.start()
 

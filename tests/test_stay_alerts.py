@@ -46,3 +46,12 @@ def test_one_alert_per_long_stay_however_the_log_is_cut(spark, tmp_path, cuts):
     assert found[1].due_at.astimezone(dt.timezone.utc) == _at(8) and found[9].container_number == "AAAU0000001"
     job.apply_batch(table(spark, "yard_commands", parts[-1]), len(parts) + 5)  # delivered again
     assert job.alerts().count() == 4
+
+
+def test_files_of_a_table_need_not_follow_the_log(spark, tmp_path):
+    rows = _commands()
+    job = StayAlerts(spark, f"{tmp_path}/yard", *_dims(spark).values(), table(spark, "ops_yard_block", []))
+    for part in (rows[7:], rows[:7]):
+        table(spark, "yard_commands", part).coalesce(1).write.mode("append").parquet(f"{tmp_path}/log")
+    job.start(f"{tmp_path}/log", f"{tmp_path}/progress", files_per_batch=None).awaitTermination()
+    assert sorted(r.event_id for r in job.alerts().collect()) == [1, 9, 11, 13]
