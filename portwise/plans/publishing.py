@@ -333,7 +333,7 @@ def replay_rejected_commands(spark: SparkSession, path: str, out: str | None = N
     repaired, version = yard.repair_numbers(wh.yard_commands), store.new_version()
     replayed = spark.read.parquet(store.write_version(folded_commands(wh, repaired), f"{out}/_work", "folded", version))
     store.publish(spark, out, {
-        "container_state": yard.container_state(validated_commands(wh, repaired)),
+        "container_state": yard.container_state(replayed.select(*yard.COMMAND_COLUMNS, "reasons", "valid")),
         "container_event_log": yard.event_log(replayed), "rejected_commands": yard.rejected(replayed),
     }, version)
     still = spark.read.parquet(store.table_path(out, "rejected_commands", version)).select("seq", "reasons")
