@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from portwise.llm.components import prepare_workers, stored
 from portwise.llm.language import (
-    UNFAMILIAR, UNKNOWN, fit_languages, is_held_out, least_familiar_score, predict_language, sample_labelled,
+    UNFAMILIAR, UNKNOWN, fit_languages, is_held_out, labelled_texts, least_familiar_score, predict_language,
 )
 from portwise.llm.near_duplicates import near_duplicates
 from portwise.llm.queries import pack_documents
@@ -30,10 +30,10 @@ def drop_unknown_language(spark: SparkSession, docs: DataFrame, folder: str) ->
     """Leaves out documents whose text is in none of the labelled languages."""
     prepare_workers(spark)
     held_out = is_held_out(F.col("doc_id"))
-    model = fit_languages(sample_labelled(docs, "doc_id", "text", "lang", ~held_out))
+    model = fit_languages(labelled_texts(docs, "doc_id", "text", "lang", ~held_out))
     if not model.languages:  # nothing to tell languages apart by
         return docs
-    least = least_familiar_score(sample_labelled(docs, "doc_id", "text", "lang", held_out), model)
+    least = least_familiar_score(labelled_texts(docs, "doc_id", "text", "lang", held_out), model)
     found = predict_language(F.col("text"), model)
     rows = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"), found.alias("found"))
     return rows.where(

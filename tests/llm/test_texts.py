@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from portwise.llm import personal_data, secrets
-from portwise.llm.language import fit_languages, predict_language
+from portwise.llm.language import fit_languages, identify_languages, is_held_out, predict_language
 from portwise.llm.near_duplicates import near_duplicates
 from portwise.llm.queries import sentence_piece_ids
 from portwise.llm.repetition import repeat_lengths, repetition_rules
@@ -69,6 +69,16 @@ def test_languages_of_held_out_texts(spark):
     assert frame(spark, texts).select(predict_language(F.col("text"), nothing)["lang_pred"]).distinct().collect()[0][0] == "und"
 
 
+def test_every_labelled_text_teaches(spark):
+    # made-up texts of two languages, 600 of each; the text that is last by id hash changes
+    words = {"aa": "kalomitu ", "bb": "schberung "}
+    docs = spark.createDataFrame([(i, words[k] * (i % 7 + 1), k) for i, k in enumerate(["aa", "bb"] * 600)], "doc_id long, text string, lang string")
+    last = docs.where(~is_held_out(F.col("doc_id"))).orderBy(F.desc(F.xxhash64("doc_id"))).first().doc_id
+    changed = docs.withColumn("text", F.when(F.col("doc_id") == last, "kaschber").otherwise(F.col("text")))
+    before, after = (identify_languages(d).where("doc_id = 1").first().score for d in (docs, changed))
+    assert abs(before - after) > 1e-9
+
+
 def test_unlabelled_languages_are_left_out(spark):
     # made-up languages; nobody has labelled the texts of the last two
     draw = random.Random(5)
