@@ -52,23 +52,25 @@ class Carry:
         return F.first if self.earliest else F.last
 
 
-def carry_forward(df: DataFrame, key: str, order: str, bucket: str, carries: list[Carry]) -> DataFrame:
+def carry_forward(df: DataFrame, key: str, order: str, bucket: str, carries: list[Carry],
+                  before: DataFrame | None = None) -> DataFrame:
     """Add, per row, the latest (or earliest) non-NULL ``value`` of earlier rows of the same ``key`` by ``order``.
 
-    ``order`` must be unique within ``key``. ``bucket`` must grow with ``order``.
+    ``order`` must be unique within ``key``. ``bucket`` must grow with ``order``. ``before`` gives values that
+    keys had earlier: ``key``, a ``bucket`` below all others, and a column per carry under its name.
     """
     tmp = [f"__v_{c.name}" for c in carries]
     rows = df.select("*", *[c.value.alias(t) for c, t in zip(carries, tmp)])
     group = Window.partitionBy(key, bucket).orderBy(order)
     upto = group.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before = group.rowsBetween(Window.unboundedPreceding, -1)
+    above = group.rowsBetween(Window.unboundedPreceding, -1)
     # The running value up to each row; its value on a group's last row summarises the group. The
     # summary is aggregated from the window's output, which is already clustered by (key, bucket),
     # so the rows are shuffled once for both.
     local = rows.select(
         "*",
         *[c.pick(t, ignorenulls=True).over(upto).alias(f"{t}_upto") for c, t in zip(carries, tmp)],
-        *[c.pick(t, ignorenulls=True).over(before).alias(f"{t}_before") for c, t in zip(carries, tmp)
+        *[c.pick(t, ignorenulls=True).over(above).alias(f"{t}_before") for c, t in zip(carries, tmp)
           if not c.inclusive],
     )
     local = local.select(
@@ -77,6 +79,9 @@ def carry_forward(df: DataFrame, key: str, order: str, bucket: str, carries: lis
     summaries = local.groupBy(key, bucket).agg(
         *[F.max_by(f"{t}_upto", F.col(order)).alias(f"{t}_last") for t in tmp]
     )
+    if before is not None:
+        summaries = summaries.unionByName(
+            before.select(key, bucket, *[F.col(c.name).alias(f"{t}_last") for c, t in zip(carries, tmp)]))
     earlier = Window.partitionBy(key).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     carried_in = summaries.select(
         key, bucket,

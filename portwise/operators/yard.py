@@ -15,7 +15,8 @@ any other. The per-command values that depend on earlier commands (a move's prev
 terminal at that moment, whether the container was already gated in) use the bucketed running
 values of :mod:`portwise.functions.ordering`.
 
-A prior snapshot takes part as one synthetic row per container placed before every command.
+A prior snapshot takes part as one synthetic row per container placed before every command; the fold only
+takes the values that its containers start from.
 """
 
 from __future__ import annotations
@@ -235,13 +236,14 @@ def fold(validated: DataFrame, prior: DataFrame | None = None, width: int | None
 
     Adds ``accepted``, ``not_gated_in``, ``terminal_at`` (the container's terminal at that seq) and
     ``placed_before`` (the position the container held before it). Running values are computed per
-    (container, seq bucket), see :func:`portwise.functions.ordering.carry_forward`.
+    (container, seq bucket), see :func:`portwise.functions.ordering.carry_forward`. A prior snapshot only
+    gives the values that its containers start from.
     """
     if width is None:
         width = ordering.bucket_width(validated, "seq")
     # One shuffle by (container, seq range) serves the copy removal and the running values.
     rows = (
-        _union_prior(validated, prior)
+        _union_prior(validated, None)
         .withColumn("_bucket", ordering.bucket_of(F.col("seq"), width))
         .repartition("container_number", "_bucket")
         .dropDuplicates(["container_number", "_bucket", "seq"])
@@ -249,11 +251,21 @@ def fold(validated: DataFrame, prior: DataFrame | None = None, width: int | None
     gate = F.when(F.col("_is_gate"), F.struct(F.col("seq").alias("seq"), F.col("terminal_key").alias("terminal")))
     target = position(F.col("to_block"), F.col("to_row"), F.col("to_bay"), F.col("to_tier"))
     move = F.when(F.col("_is_move"), F.struct(F.col("seq").alias("seq"), target.alias("position")))
+    before = None
+    if prior is not None:
+        start = F.lit(PRIOR_SEQ).cast("long")
+        held = position(F.col("current_block"), F.col("current_row"), F.col("current_bay"), F.col("current_tier"))
+        before = prior.select(
+            "container_number", ordering.bucket_of(start, width).alias("_bucket"),
+            F.struct(start.alias("seq"), F.col("terminal_key").alias("terminal")).alias("_gate"),
+            start.alias("_first_gate"),
+            F.when(F.col("current_block").isNotNull(), F.struct(start.alias("seq"), held.alias("position"))).alias("_move"),
+        )
     carried = ordering.carry_forward(rows, "container_number", "seq", "_bucket", [
         ordering.Carry("_gate", gate, inclusive=True),
         ordering.Carry("_first_gate", F.when(F.col("_is_gate"), F.col("seq")), inclusive=True, earliest=True),
         ordering.Carry("_move", move),
-    ])
+    ], before)
     kind = F.col("kind")
     gated = F.col("_gate").isNotNull()
     # A move before the first gate-in was refused, and so were all before it.
@@ -261,11 +273,11 @@ def fold(validated: DataFrame, prior: DataFrame | None = None, width: int | None
     return carried.withColumns(
         {
             "not_gated_in": kind.isin(MOVE, EVENT) & ~gated,
-            "accepted": F.col("valid") & (kind.isin(GATE_IN, PRIOR) | gated),
+            "accepted": F.col("valid") & ((kind == GATE_IN) | gated),
             "terminal_at": F.col("_gate.terminal"),
             "placed_before": placed,
         }
-    ).where(kind != PRIOR).drop("_gate", "_first_gate", "_move", "_bucket", "_is_gate", "_is_move", "_prior_status")
+    ).drop("_gate", "_first_gate", "_move", "_bucket", "_is_gate", "_is_move", "_prior_status")
 
 
 def event_log(folded: DataFrame) -> DataFrame:

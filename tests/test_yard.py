@@ -199,3 +199,10 @@ def test_event_history_for_requested_numbers(spark):
     log = log.withColumn("port_call_id", F.lit(None).cast("long")).withColumn("created_at", F.col("event_timestamp"))
     asked = spark.createDataFrame([("c2",), ("C9",)], "n string")
     assert [r.event_id for r in yard.event_history(log, 50, asked).collect()] == [2]
+
+
+def test_running_values_start_from_earlier_ones(spark):
+    rows = spark.createDataFrame([("a", 5, 0, None), ("a", 6, 0, "x"), ("b", 7, 0, None)], "k string, o long, b long, v string")
+    before = spark.createDataFrame([("a", -1, "w"), ("c", -1, "z")], "k string, b long, last string")
+    found = ordering.carry_forward(rows, "k", "o", "b", [ordering.Carry("last", F.col("v"))], before)
+    assert sorted((r.o, r.last) for r in found.collect()) == [(5, "w"), (6, "w"), (7, None)]
