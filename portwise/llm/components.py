@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from portwise.session import scratch_path, ship_package
 
 #: Texts that Spark hands to a Python worker at once; both hold a whole batch in memory.
-TEXTS_PER_BATCH = 1000
+TEXTS_PER_BATCH = 200
 
 
 def prepare_workers(spark: SparkSession) -> None:
