@@ -48,6 +48,15 @@ COMMAND_COLUMNS = [
     "to_tier", "port_call_id", "event_type", "event_timestamp", "from_position", "to_position",
 ]
 
+#: What the audit log and the rejects take from a command itself.
+OUTCOME_COLUMNS = [
+    "seq", "kind", "received_at", "container_number", "operator", "to_block", "to_row", "to_bay", "to_tier",
+    "port_call_id", "event_type", "event_timestamp", "from_position", "to_position",
+]
+
+#: Commands of one container that a single task takes; more are dealt over several by ranges of seq.
+MOST_PER_CONTAINER = 200_000
+
 
 def _map(mapping: dict[str, str]) -> Column:
     return F.create_map(*[x for k, v in mapping.items() for x in (F.lit(k), F.lit(v))])
@@ -280,6 +289,67 @@ def fold(validated: DataFrame, prior: DataFrame | None = None, width: int | None
     ).drop("_gate", "_first_gate", "_move", "_bucket", "_is_gate", "_is_move", "_prior_status")
 
 
+def busy_containers(cmds: DataFrame, most: int = MOST_PER_CONTAINER) -> list[str]:
+    """Containers with more than ``most`` commands; there is at most one for every ``most`` commands."""
+    counts = cmds.groupBy(F.upper("container_number").alias("number")).agg(F.count(F.lit(1)).alias("n"))
+    return [r["number"] for r in counts.where(F.col("n") > most).select("number").collect()]
+
+
+def fold_with_state(validated: DataFrame, prior: DataFrame | None = None) -> DataFrame:
+    """The outcome of every distinct command as in :func:`fold`, and the new container master in the same pass.
+
+    A container's last row also has its ``state``. Containers of ``prior`` without commands give a row of
+    kind ``prior``. One task takes all commands of a container, so busy ones belong in :func:`fold`.
+    """
+    gate, move = F.col("_is_gate"), F.col("_is_move")
+    rows = _union_prior(validated, prior).select(
+        *OUTCOME_COLUMNS, "reasons", "valid",
+        F.when(gate, F.struct(
+            "seq", "iso_type_code", "size_feet", "carrier_key",
+            F.coalesce(F.col("is_hazardous"), F.lit(False)).alias("is_hazardous"),
+            F.coalesce(F.col("is_reefer"), F.lit(False)).alias("is_reefer"),
+            F.coalesce(F.col("cargo_value_usd"), F.lit(0).cast("decimal(15,2)")).alias("cargo_value_usd"),
+            F.col("received_at").alias("created_at"),
+        )).alias("_first"),
+        F.when(gate, F.struct("port_key", "terminal_key")).alias("_gate"),
+        F.when(move, F.struct("seq", "to_block", "to_row", "to_bay", "to_tier")).alias("_move"),
+        F.when(F.col("valid"), F.struct(F.col("_status").alias("status"))).alias("_set"),
+    )
+    order = Window.partitionBy("container_number").orderBy("seq")
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    before = lambda name: F.last(name, ignorenulls=True).over(earlier)
+    rows = rows.select(
+        *OUTCOME_COLUMNS, "reasons", "valid",
+        F.coalesce(F.first("_first", ignorenulls=True).over(earlier), "_first").alias("_first"),
+        F.coalesce("_gate", before("_gate")).alias("_gate"),
+        "_move", before("_move").alias("_moved"),
+        F.coalesce("_set", before("_set")).alias("_set"),
+        (F.col("seq") == F.max("seq").over(whole)).alias("_is_last"),
+        F.coalesce(F.lag("seq").over(order) == F.col("seq"), F.lit(False)).alias("_is_copy"),
+    ).where(~F.col("_is_copy") & (F.col("_is_last") | ~F.col("kind").eqNullSafe(PRIOR)))
+
+    kind, gated = F.col("kind"), F.col("_first").isNotNull()
+    last = F.coalesce("_move", "_moved")
+    # A move before the first gate-in was refused, and so were all before it.
+    held = lambda part: F.when(last["seq"] >= F.col("_first.seq"), last[f"to_{part}"]).alias(f"current_{part}")
+    state = F.struct(
+        "container_number", "_first.iso_type_code", "_first.size_feet", "_set.status",
+        *map(held, ("block", "row", "bay", "tier")), "_gate.port_key", "_gate.terminal_key",
+        F.lit(None).cast("int").alias("vessel_key"), "_first.carrier_key", "_first.is_hazardous", "_first.is_reefer",
+        "_first.cargo_value_usd", "_first.created_at",
+    )
+    place = position(*[F.col(f"_moved.to_{part}") for part in ("block", "row", "bay", "tier")])
+    return rows.select(
+        *OUTCOME_COLUMNS, "reasons",
+        (kind.isin(MOVE, EVENT) & ~gated).alias("not_gated_in"),
+        (F.col("valid") & ((kind == GATE_IN) | gated)).alias("accepted"),
+        F.col("_gate.terminal_key").alias("terminal_at"),
+        F.when(F.col("_moved.seq") >= F.col("_first.seq"), place).alias("placed_before"),
+        F.when(F.col("_is_last") & gated, state).alias("state"),
+    )
+
+
 def event_log(folded: DataFrame) -> DataFrame:
     """container_event_log: the audit row of every accepted command."""
     kind = F.col("kind")

@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions import ordering
 from ..operators import yard, yard_stays
 from ..session import scratch_path
 from ..sources import store
@@ -27,7 +28,8 @@ class StayAlerts(YardStream):
 
     limit = LONGEST_STAY
 
-    def write_more(self, folded: DataFrame, version: str, width: int) -> list[str]:
+    def write_more(self, folded: DataFrame, version: str) -> list[str]:
+        width = ordering.bucket_width(folded, "seq")
         before = store.latest_version(self.spark, self.target, CLOCK, before=version)
         read = lambda table: self.spark.read.parquet(store.table_path(self.target, table, before))
         staying, clock = (read(STAYING), read(CLOCK).first()["latest"]) if before else (None, None)

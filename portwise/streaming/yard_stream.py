@@ -1,12 +1,11 @@
 """Structured Streaming over the yard command log.
 
 Commands arrive as files in ``seq`` order; files that arrive together can be taken as one batch. Each
-micro-batch is folded onto the container master published by the previous batch (the same fold as the batch
-jobs), and the batch's audit rows,
-reject rows, the new master and the refreshed block occupancy are published as one version named
-after the batch id. That makes every batch idempotent: a batch replayed after a failure rewrites
-its own version from the same prior state, so nothing is lost or written twice. Rows whose seq is
-not above the highest seq already applied (replays of earlier rows) are dropped.
+micro-batch is folded onto the container master published by the previous batch, in one pass that also gives
+the new master. The batch's audit rows, reject rows, the new master and the refreshed block occupancy are
+published as one version named after the batch id. That makes every batch idempotent: a batch replayed
+after a failure rewrites its own version from the same prior state, so nothing is lost or written twice.
+Rows whose seq is not above the highest seq already applied (replays of earlier rows) are dropped.
 
 No watermark is used: containers never expire and a back-dated event is still applied when it
 arrives. The state a batch reads is the previous batch's snapshot, so the cost per batch grows
@@ -18,7 +17,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions import ordering
 from ..operators import yard
 from ..schemas import struct_type
 from ..sources import store
@@ -35,6 +33,8 @@ def _version(batch_id: int) -> str:
 class YardStream:
     """The yard's streaming job: command files in, master / audit / rejects / occupancy out."""
 
+    most_per_container = yard.MOST_PER_CONTAINER
+
     def __init__(self, spark: SparkSession, target: str, ports: DataFrame, terminals: DataFrame,
                  carriers: DataFrame, calls: DataFrame, blocks: DataFrame):
         self.spark = spark
@@ -62,12 +62,10 @@ class YardStream:
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         version = _version(batch_id)
         prior, hwm = self._prior(version)
-        fresh = self._stored(batch.where(F.col("seq") > F.lit(hwm)), f"{self.target}/_work", "commands", version)
-        width = ordering.bucket_width(fresh, "seq")
-        validated = yard.validate(fresh, self.ports, self.terminals, self.carriers, self.calls)
-        folded = self._stored(yard.fold(validated, prior, width), f"{self.target}/_work", "folded", version)
-        judged = folded.select(*yard.COMMAND_COLUMNS, "reasons", "valid")
-        state = self._stored(yard.container_state(judged, prior), self.target, SNAPSHOT, version)
+        fresh = batch.where(F.col("seq") > F.lit(hwm))
+        rows = self._stored(self._fold(fresh, prior, version), f"{self.target}/_work", "folded", version)
+        folded = rows.where(~F.col("kind").eqNullSafe(yard.PRIOR)).drop("state")
+        state = self._stored(rows.where("state IS NOT NULL").select("state.*"), self.target, SNAPSHOT, version)
         store.write_version(yard.event_log(folded), self.target, AUDIT, version)
         store.write_version(yard.rejected(folded), self.target, REJECTS, version)
         store.write_version(yard.yard_occupancy(self.blocks, state), self.target, OCCUPANCY, version)
@@ -75,13 +73,28 @@ class YardStream:
         max_seq = max(hwm, int(top)) if top is not None else hwm
         progress = self.spark.createDataFrame([(max_seq,)], "max_seq long")
         store.write_version(progress, self.target, PROGRESS, version)
-        more = self.write_more(folded, version, width)
+        more = self.write_more(folded, version)
         store.commit(self.spark, self.target, version, [SNAPSHOT, AUDIT, REJECTS, OCCUPANCY, PROGRESS, *more])
 
+    def _fold(self, fresh: DataFrame, prior: DataFrame | None, version: str) -> DataFrame:
+        """Outcomes of the commands and the new master; only busy containers need the fold by ranges of seq."""
+        validated = yard.validate(fresh, self.ports, self.terminals, self.carriers, self.calls)
+        busy = yard.busy_containers(fresh, self.most_per_container)
+        if not busy:
+            return yard.fold_with_state(validated, prior)
+        is_busy = F.coalesce(F.col("container_number").isin(*busy), F.lit(False))
+        theirs = self._stored(validated.where(is_busy), f"{self.target}/_work", "busy", version)
+        their_prior = None if prior is None else prior.where(is_busy)
+        others = yard.fold_with_state(validated.where(~is_busy), None if prior is None else prior.where(~is_busy))
+        state = yard.container_state(theirs, their_prior).select(
+            F.lit(yard.PRIOR).alias("kind"), F.struct(*yard.STATE_COLUMNS).alias("state"))
+        outcomes = yard.fold(theirs, their_prior).select(*[c for c in others.columns if c != "state"])
+        return others.unionByName(outcomes, allowMissingColumns=True).unionByName(state, allowMissingColumns=True)
+
     def _stored(self, rows: DataFrame, root: str, table: str, version: str) -> DataFrame:
         return self.spark.read.parquet(store.write_version(rows, root, table, version))
 
-    def write_more(self, folded: DataFrame, version: str, width: int) -> list[str]:
+    def write_more(self, folded: DataFrame, version: str) -> list[str]:
         """Write further tables of a batch, from the fold of all its commands, and name them."""
         return []
 
