@@ -10,7 +10,9 @@ task, where their counts are summed. So memory is bounded, and no count is lost.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import islice
 from zlib import crc32
 
 import numpy as np
@@ -36,6 +38,7 @@ _BREAKS = re.compile(rb"[.,;:!?\n-\r]")
 _BITS = 21  # of a word number; three fill 63 bits
 _MASK = (1 << _BITS) - 1
 _BLOCK = 150_000  # words counted at once
+_HELD = 4_000_000  # bytes of text gathered for that
 _OWN, _SHARED = 1024, 64  # containers of common and of rare words
 _SLOTS = _OWN + _SHARED
 _BURST = 50_000
@@ -116,7 +119,6 @@ class PhraseCounter:
             self._renumber()
         numbers = self.numbers
         ids = np.fromiter((0 if w is None else numbers.setdefault(w, len(numbers) + 1) for w in words), np.int64, len(words))
-        self.hashes += [crc32(w) for w in list(numbers)[len(self.hashes) - 1 :]]
         ids = np.append(ids, np.zeros(MAX_WORDS, np.int64))
         keys, open_ = ids[:new].copy(), ids[:new] > 0
         for k in range(1, MAX_WORDS):
@@ -146,6 +148,7 @@ class PhraseCounter:
             found.append((cut[whole], sums[whole]))
         keys, counts = (np.concatenate(x) for x in zip(*found))
         columns = [keys >> 2 * _BITS, keys >> _BITS & _MASK, keys & _MASK]
+        self.hashes += map(crc32, islice(self.numbers, len(self.hashes) - 1, None))
         hashes = np.array(self.hashes, np.uint64)
         part = (mix(hashes[columns[0]] << np.uint64(32) | hashes[columns[1]]) % np.uint64(self.parts)).astype(np.int64)
         order = np.lexsort((keys, part))
@@ -175,6 +178,19 @@ def _blocks(texts: list[bytes | None]) -> Iterator[tuple[list[bytes | None], int
     yield words, len(words)
 
 
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, list[bytes | None]]]:
+    """Texts by language, from as many batches as hold ``_HELD`` bytes: every count costs a look at the trie."""
+    held, size = defaultdict(list), 0
+    for batch in batches:
+        for name, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.large_binary()).to_pylist()):
+            held[name].append(text)
+            size += len(text or b"")
+            if size >= _HELD:
+                yield held
+                held, size = defaultdict(list), 0
+    yield held
+
+
 def count_phrases(docs: DataFrame, text: Column, language: Column, parts: int = PARTS) -> DataFrame:
     """``lang``, ``phrase`` and ``f``, how often it occurs within pieces of text; '' counts all words.
 
@@ -183,11 +199,9 @@ def count_phrases(docs: DataFrame, text: Column, language: Column, parts: int =
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = PhraseCounter(parts)
-        for batch in batches:
-            languages, texts = batch.column(0), batch.column(1).cast(pa.large_binary())
-            for name in languages.unique().to_pylist():
-                of_language = texts.filter(pc.equal(languages, name))
-                for words, new in _blocks(x.as_py() for x in of_language):
+        for by_language in _gathered(batches):
+            for name, texts in by_language.items():
+                for words, new in _blocks(texts):
                     yield from counter.count(name, words, new)
         yield from counter.rest()
 

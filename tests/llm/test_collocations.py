@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from portwise.llm import collocations
@@ -74,3 +75,15 @@ def test_full_tries_lose_no_count(monkeypatch):
             wanted[""] += len(words)
             wanted.update(" ".join(words[i : i + m]) for m in (1, 2, 3) for i in range(len(words) - m + 1))
     assert found == wanted
+
+
+def test_small_batches_are_counted_together(monkeypatch):
+    monkeypatch.setattr(collocations, "_HELD", 1000)
+    rows = [(random.Random(k).choice(["en", "de"]), text) for k, text in enumerate([None, *made_up(200)])]
+    batches = [pa.RecordBatch.from_arrays([pa.array([lang]), pa.array([text], pa.string())], ["lang", "text"]) for lang, text in rows]
+    groups = list(collocations._gathered(iter(batches)))
+    assert 1 < len(groups) <= 1 + sum(len((text or "").encode()) for _, text in rows) // 1000
+    for name in ("en", "de"):
+        assert [t for g in groups for t in g[name]] == [
+            None if text is None else text.encode() for lang, text in rows if lang == name
+        ]
