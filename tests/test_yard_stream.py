@@ -1,40 +1,55 @@
-"""The yard stream in batches against one fold of the whole log, with busy containers and copied rows."""
+"""The yard stream in batches against one fold of the whole log, on made-up commands with a busy container and copied rows."""
+
+import datetime as dt
+import random
 
 import pytest
-from pyspark.sql import functions as F
+from builders import table
+from test_yard import _cmd, _dims
 
 from portwise.operators import yard
-from portwise.sources.warehouse import Warehouse
 from portwise.streaming.yard_stream import YardStream
 
+GATE = dict(iso_type_code="22G1", size_feet=20, port_key=1, terminal_key=1, carrier_key=1)
+
+
+def _log():
+    draw, log = random.Random(5), []
+    for seq in range(400):
+        name = draw.choice(["BUSY0000001"] * 40 + [f"madu{k:07d}" for k in range(60)] + ["short"])
+        kind = draw.choice(["gate_in", "move", "move", "event"])
+        more = {
+            "gate_in": GATE | dict(size_feet=draw.choice([20, 40, 41])),
+            "move": dict(to_block=draw.choice(["A", "B"]), to_row=draw.randint(0, 9), to_bay=1, to_tier=1),
+            "event": dict(event_type=draw.choice(["load", "release", "lost"]), event_timestamp=dt.datetime(2024, 1, 1)),
+        }[kind]
+        log.append(_cmd(seq, kind, name, **more))
+    return log
 
-def rows(frame, columns):
+
+def _rows(frame, columns):
     return sorted(map(tuple, frame.select(*columns).collect()), key=str)
 
 
-@pytest.mark.parametrize("most", [yard.MOST_PER_CONTAINER, 20])
-def test_batches_equal_one_fold(spark, sf0001, tmp_path, most):
-    wh = Warehouse.open(spark, sf0001)
-    job = YardStream(spark, str(tmp_path), wh.dim_port, wh.dim_terminal, wh.dim_carrier, wh.fact_port_calls, wh.ops_yard_block)
+@pytest.mark.parametrize("most", [yard.MOST_PER_CONTAINER, 30])
+def test_batches_equal_one_fold(spark, tmp_path, most):
+    log, dims = _log(), _dims(spark)
+    whole = table(spark, "yard_commands", log)
+    assert yard.busy_containers(whole, most) == (["BUSY0000001"] if most == 30 else [])
+    job = YardStream(spark, str(tmp_path), *dims.values(), table(spark, "ops_yard_block", []))
     job.most_per_container = most
-    log = wh.yard_commands
-    assert bool(yard.busy_containers(log, most)) == (most == 20)
-    middle = log.agg(F.expr("percentile_disc(0.5) within group (order by seq)")).first()[0]
-    first, rest = log.where(F.col("seq") <= middle), log.where(F.col("seq") > middle)
-    job.apply_batch(first.union(first.limit(50)), 0)
-    job.apply_batch(log, 1)  # holds the first half again
-    job.apply_batch(rest.limit(0), 2)
-
-    validated = yard.validate(log, wh.dim_port, wh.dim_terminal, wh.dim_carrier, wh.fact_port_calls)
+    for number, part in enumerate([log[:250] + log[:50] + log[249:250], log, []]):  # the second holds the first again
+        job.apply_batch(table(spark, "yard_commands", part), number)
+
+    validated = yard.validate(whole, *dims.values())
     folded = yard.fold(validated)
-    assert rows(job.snapshot(), yard.STATE_COLUMNS) == rows(yard.container_state(validated), yard.STATE_COLUMNS)
-    assert rows(job.audit(), yard.LOG_COLUMNS) == rows(yard.event_log(folded), yard.LOG_COLUMNS)
     rejects = yard.rejected(folded)
-    assert rows(job.rejects(), rejects.columns) == rows(rejects, rejects.columns)
+    assert _rows(job.snapshot(), yard.STATE_COLUMNS) == _rows(yard.container_state(validated), yard.STATE_COLUMNS)
+    assert _rows(job.audit(), yard.LOG_COLUMNS) == _rows(yard.event_log(folded), yard.LOG_COLUMNS)
+    assert _rows(job.rejects(), rejects.columns) == _rows(rejects, rejects.columns)
 
 
-def test_master_and_outcomes_take_one_pass(spark, sf0001):
-    wh = Warehouse.open(spark, sf0001)
-    validated = yard.validate(wh.yard_commands, wh.dim_port, wh.dim_terminal, wh.dim_carrier)
-    plan = yard.fold_with_state(validated, yard.container_state(validated).limit(0))._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("Window [") == 1
+def test_master_and_outcomes_take_one_window(spark):
+    validated = yard.validate(table(spark, "yard_commands", _log()), *_dims(spark).values())
+    folded = yard.fold_with_state(validated, yard.container_state(validated))
+    assert folded._jdf.queryExecution().optimizedPlan().toString().count("Window [") == 1
