@@ -7,6 +7,7 @@ Each worker keeps the ids of words it has met and asks the tokenizer only for ne
 from __future__ import annotations
 
 import os
+import string
 from collections.abc import Iterator
 from functools import cache
 from unicodedata import is_normalized
@@ -25,7 +26,22 @@ ENTRY = 180
 LONG_WORD = 64
 GROUP = 64
 BLOCK = 256
-_CLOSING = b".,;:!?"
+_LETTERS = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+_ACCENTED = np.isin(np.arange(256), [*range(0x80, 0x97), *range(0x98, 0xB7), *range(0xB8, 0xC0)])  # behind the byte C3
+
+
+def part_marks(text: bytes, marks: bytes, separator: bytes) -> bytes:
+    """``text`` with ``separator`` between each Latin letter and one of the ASCII ``marks`` right behind it.
+
+    Words then read the same with and without a mark, so far fewer different ones are left to encode.
+    """
+    codes = np.frombuffer(text, np.uint8)
+    table = np.zeros(256, bool)
+    table[list(marks)] = True
+    at = np.flatnonzero(table[codes[1:]]) + 1
+    before = codes[at - 1]
+    at = at[_LETTERS[before] | (_ACCENTED[before] & (codes[at - 2] == 0xC3))]
+    return np.insert(codes, at, ord(separator)).tobytes() if len(at) else text
 
 
 class WordIds:
@@ -47,6 +63,9 @@ class WordIds:
         vocabulary = self.tokenizer.get_vocab()
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends[[k for word, k in vocabulary.items() if word.endswith("</w>")]] = True
+        # Letters are parted from marks behind them, but an apostrophe or an added token may take both.
+        whole = {"'", *"".join(t.content for t in self.tokenizer.get_added_tokens_decoder().values())}
+        self.marks = "".join(c for c in string.punctuation if c not in whole).encode()
         self.known: dict[bytes, bytes] = {}
         self.known_bytes = 0
 
@@ -74,27 +93,21 @@ class WordIds:
         return [np.array(x.ids, "<u4") for x in found]
 
     def _learn(self, words: set[bytes]) -> dict[bytes, bytes]:
-        """Ids of new words. A mark that closes a word is a token of its own after a letter."""
-        closed = {w for w in words if w[-1] in _CLOSING and w[-2:-1].isalpha()}
-        plain = (words - closed) | {w[:-1] for w in closed} | {w[-1:] for w in closed}
-        plain = [w for w in plain if w not in self.known]
-        found = self._encode(plain)
+        """Ids of new words."""
+        found = self._encode(list(words))
         if self.known_bytes > MAX_KNOWN_BYTES:
-            found |= {w: self.known[w] for x in closed for w in (x[:-1], x[-1:]) if w in self.known}
             self.known.clear()
             self.known_bytes = 0
-        self.known.update((w, ids) for w, ids in found.items() if len(w) <= LONG_WORD)
-        get = lambda w: found.get(w) or self.known.get(w, b"")
-        found |= {w: get(w[:-1]) + get(w[-1:]) for w in closed}
-        self.known.update((w, found[w]) for w in closed if len(w) <= LONG_WORD)
-        self.known_bytes += sum(len(w) + len(ids) + ENTRY for w, ids in found.items() if len(w) <= LONG_WORD)
+        short = {w: ids for w, ids in found.items() if len(w) <= LONG_WORD}
+        self.known.update(short)
+        self.known_bytes += sum(map(len, short)) + sum(map(len, short.values())) + ENTRY * len(short)
         return found
 
     def __call__(self, texts: list[bytes | None]) -> list[bytes]:
         parts, missing = [], []
         new: set[bytes] = set()
         for text in texts:
-            words = (text or b"").lower().split()
+            words = part_marks(text or b"", self.marks, b" ").lower().split()
             ids = list(map(self.known.get, words))
             at = -1
             for _ in range(ids.count(None)):

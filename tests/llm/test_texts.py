@@ -17,6 +17,7 @@ from portwise.llm.queries import sentence_piece_ids
 from portwise.llm.repetition import repeat_lengths, repetition_rules
 from portwise.llm.sentence_pieces import UnitIds, decode_ids, encode_texts, piece_table
 from portwise.llm.spans import spans_text
+from portwise.llm.tokens import WordIds
 from portwise.session import ship_package
 
 SCHEMA = "doc_id long, text string, spans string, kept int"  # the last two clash with results
@@ -222,3 +223,14 @@ def test_units_are_encoded_once_and_texts_never_shuffled(spark):
     assert known["▁" + "x" * 100] and len(known) == 1  # long units aren't remembered
     texts = spark.range(3).select(F.col("id").alias("doc_id"), F.lit("a b").alias("text"))
     assert "Exchange" not in encode_texts(texts)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_words_are_encoded_once_whatever_mark_follows():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = ["Port, port. (port) port", "don't. it'll; x.'s a.b,c é, ñ: \"né\" end<|endoftext|>. \u65e5. $$$ no$$$ 3.", ""]
+    words, whole = WordIds(path), Tokenizer.from_file(path)
+    expected = [whole.encode(t, add_special_tokens=False).ids for t in texts]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in words([t.encode() for t in texts])] == expected
+    assert sum(b"port" in word for word in words.known) == 2  # alone and behind the bracket
