@@ -1,9 +1,9 @@
 """SentencePiece encoding and decoding over a lattice of pieces.
 
-A text is cut before each space into units, which no piece crosses. All parts of a unit that are pieces
-are the edges of its lattice. The vocabulary merges pairs by rank, so a step from one piece to the next is
-allowed unless a merge across their border would have come first; exactly one path is left, the encoder's
-own. Characters without a piece become their UTF-8 bytes.
+A text is cut before each space, and between a word and the mark behind it, into units, which no piece
+crosses. All parts of a unit that are pieces are the edges of its lattice. The vocabulary merges pairs by
+rank, so a step from one piece to the next is allowed unless a merge across their border would have come
+first; exactly one path is left, the encoder's own. Characters without a piece become their UTF-8 bytes.
 
 Each worker remembers the units it has encoded, within bounds, so texts are read once and never shuffled.
 A NULL or empty text has no ids.
@@ -12,7 +12,7 @@ A NULL or empty text has no ids.
 from __future__ import annotations
 
 import os
-import re
+import string
 from array import array
 from collections.abc import Iterator
 from functools import cache
@@ -22,15 +22,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from portwise.llm.tokens import part_marks
+
 VOCABULARY = "piece_bpe_32k.model"
 SPACE = "▁"
+CUT = "\udcff"
 NEVER = 2**31 - 1
 #: Units of at most so many characters are remembered, up to so many at a time.
 SHORT_UNIT = 32
 MOST_UNITS = 400_000
 BLOCK = 64
 _NO_PIECE = (None, NEVER, [(1, NEVER)], [(1, NEVER)])
-_UNIT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 
 def _sides(piece: str, ranks: dict[str, int]) -> tuple[list, list]:
@@ -66,6 +68,13 @@ class UnitIds(dict):
         self.pieces = {piece: row for piece, *row in table}
         self.longest = max(map(len, self.pieces))
         self.parted: dict[tuple[str, str], bool] = {}
+        joined = {b for piece in self.pieces for a, b in zip(piece, piece[1:]) if a.isalpha()}
+        self.marks = "".join(c for c in string.punctuation if c not in joined).encode()  # in no piece behind a letter
+
+    def units(self, text: bytes) -> list[str]:
+        """The text's units. Cuts are marked by a byte that no text holds."""
+        parted = part_marks(b" " + text, self.marks, b"\xff").decode(errors="surrogateescape").replace(SPACE, " ")
+        return parted.replace(" ", CUT + SPACE).replace(SPACE + CUT, SPACE).split(CUT)[1:]
 
     def __missing__(self, unit: str) -> bytes:
         ids = array("i", self.encode(unit)).tobytes()
@@ -137,9 +146,8 @@ def piece_ids(text: Column, model_file: str | None = None) -> Column:
         for batch in batches:
             found = []
             for first in range(0, len(batch), BLOCK):
-                for words in batch.slice(first, BLOCK).to_pylist():
-                    units = _UNIT.findall(SPACE + words.replace(" ", SPACE)) if words else []
-                    found.append(b"".join(map(known.__getitem__, units)))
+                for words in batch.slice(first, BLOCK).cast(pa.large_binary()).to_pylist():
+                    found.append(b"".join(map(known.__getitem__, known.units(words) if words else [])))
             ends = np.cumsum([0, *(len(ids) // 4 for ids in found)], dtype=np.int32)
             yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(found), np.int32)))
 

@@ -234,3 +234,8 @@ def test_words_are_encoded_once_whatever_mark_follows():
     expected = [whole.encode(t, add_special_tokens=False).ids for t in texts]
     assert [np.frombuffer(ids, "<u4").tolist() for ids in words([t.encode() for t in texts])] == expected
     assert sum(b"port" in word for word in words.known) == 2  # alone and behind the bracket
+
+
+def test_marks_behind_words_are_units_of_their_own():
+    known = UnitIds(piece_table())
+    assert known.units("port, port.  é! ".encode()) == ["▁port", ",", "▁port", ".", "▁▁é", "!", "▁"]
