@@ -295,11 +295,31 @@ def busy_containers(cmds: DataFrame, most: int = MOST_PER_CONTAINER) -> list[str
     return [r["number"] for r in counts.where(F.col("n") > most).select("number").collect()]
 
 
-def fold_with_state(validated: DataFrame, prior: DataFrame | None = None) -> DataFrame:
+def _range_starts(rows: DataFrame) -> DataFrame:
+    """One row for each container and ``_range`` of seq, with what its earlier commands had set.
+
+    ``_more`` tells whether the container has commands in a later range.
+    """
+    order = Window.partitionBy("container_number").orderBy("_range")
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    picks = {"_first": (F.min_by, F.first), "_gate": (F.max_by, F.last), "_move": (F.max_by, F.last), "_set": (F.max_by, F.last)}
+    ranges = rows.groupBy("container_number", "_range").agg(
+        *[by(c, F.when(F.col(c).isNotNull(), F.col("seq"))).alias(c) for c, (by, _) in picks.items()])
+    return ranges.select(
+        "container_number", "_range", F.lead("_range").over(order).isNotNull().alias("_more"),
+        F.lit(PRIOR).alias("kind"), F.lit(PRIOR_SEQ - 1).cast("long").alias("seq"), F.lit(True).alias("valid"),
+        *[pick(c, ignorenulls=True).over(earlier).alias(c) for c, (_, pick) in picks.items()],
+    )
+
+
+def fold_with_state(
+    validated: DataFrame, prior: DataFrame | None = None, busy: list[str] | None = None, width: int = 1
+) -> DataFrame:
     """The outcome of every distinct command as in :func:`fold`, and the new container master in the same pass.
 
     A container's last row also has its ``state``. Containers of ``prior`` without commands give a row of
-    kind ``prior``. One task takes all commands of a container, so busy ones belong in :func:`fold`.
+    kind ``prior``. One task takes all commands of a container, but those of ``busy`` containers are dealt
+    over tasks by ranges of seq of this ``width``, each of which starts from what the earlier ones have set.
     """
     gate, move = F.col("_is_gate"), F.col("_is_move")
     rows = _union_prior(validated, prior).select(
@@ -315,17 +335,26 @@ def fold_with_state(validated: DataFrame, prior: DataFrame | None = None) -> Dat
         F.when(move, F.struct("seq", "to_block", "to_row", "to_bay", "to_tier")).alias("_move"),
         F.when(F.col("valid"), F.struct(F.col("_status").alias("status"))).alias("_set"),
     )
-    order = Window.partitionBy("container_number").orderBy("seq")
+    keys, more = ["container_number"], F.lit(False)
+    if busy:
+        in_range = F.when(F.col("container_number").isin(*busy), ordering.bucket_of(F.col("seq"), width))
+        rows = rows.withColumn("_range", in_range)
+        starts = _range_starts(rows.where(F.col("container_number").isin(*busy)))
+        rows = rows.unionByName(starts, allowMissingColumns=True)
+        keys.append("_range")
+    order = Window.partitionBy(*keys).orderBy("seq")
     earlier = order.rowsBetween(Window.unboundedPreceding, -1)
     whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     before = lambda name: F.last(name, ignorenulls=True).over(earlier)
+    if busy:
+        more = F.coalesce(F.max("_more").over(whole), F.lit(False))
     rows = rows.select(
         *OUTCOME_COLUMNS, "reasons", "valid",
         F.coalesce(F.first("_first", ignorenulls=True).over(earlier), "_first").alias("_first"),
         F.coalesce("_gate", before("_gate")).alias("_gate"),
         "_move", before("_move").alias("_moved"),
         F.coalesce("_set", before("_set")).alias("_set"),
-        (F.col("seq") == F.max("seq").over(whole)).alias("_is_last"),
+        ((F.col("seq") == F.max("seq").over(whole)) & ~more).alias("_is_last"),
         F.coalesce(F.lag("seq").over(order) == F.col("seq"), F.lit(False)).alias("_is_copy"),
     ).where(~F.col("_is_copy") & (F.col("_is_last") | ~F.col("kind").eqNullSafe(PRIOR)))
 

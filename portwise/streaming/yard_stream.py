@@ -5,7 +5,8 @@ micro-batch is folded onto the container master published by the previous batch,
 the new master. The batch's audit rows, reject rows, the new master and the refreshed block occupancy are
 published as one version named after the batch id. That makes every batch idempotent: a batch replayed
 after a failure rewrites its own version from the same prior state, so nothing is lost or written twice.
-Rows whose seq is not above the highest seq already applied (replays of earlier rows) are dropped.
+Rows whose seq is not above the highest seq already applied (replays of earlier rows) are dropped. A batch
+without other rows publishes nothing.
 
 No watermark is used: containers never expire and a back-dated event is still applied when it
 arrives. The state a batch reads is the previous batch's snapshot, so the cost per batch grows
@@ -17,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions import ordering
 from ..operators import yard
 from ..schemas import struct_type
 from ..sources import store
@@ -63,7 +65,9 @@ class YardStream:
         version = _version(batch_id)
         prior, hwm = self._prior(version)
         fresh = batch.where(F.col("seq") > F.lit(hwm))
-        rows = self._stored(self._fold(fresh, prior, version), f"{self.target}/_work", "folded", version)
+        if prior is not None and fresh.isEmpty():
+            return  # nothing new, so the last version stays the current one
+        rows = self._stored(self._fold(fresh, prior), f"{self.target}/_work", "folded", version)
         folded = rows.where(~F.col("kind").eqNullSafe(yard.PRIOR)).drop("state")
         state = self._stored(rows.where("state IS NOT NULL").select("state.*"), self.target, SNAPSHOT, version)
         store.write_version(yard.event_log(folded), self.target, AUDIT, version)
@@ -76,20 +80,12 @@ class YardStream:
         more = self.write_more(folded, version)
         store.commit(self.spark, self.target, version, [SNAPSHOT, AUDIT, REJECTS, OCCUPANCY, PROGRESS, *more])
 
-    def _fold(self, fresh: DataFrame, prior: DataFrame | None, version: str) -> DataFrame:
-        """Outcomes of the commands and the new master; only busy containers need the fold by ranges of seq."""
+    def _fold(self, fresh: DataFrame, prior: DataFrame | None) -> DataFrame:
+        """Outcomes of the commands and the new master; busy containers are dealt over tasks by ranges of seq."""
         validated = yard.validate(fresh, self.ports, self.terminals, self.carriers, self.calls)
         busy = yard.busy_containers(fresh, self.most_per_container)
-        if not busy:
-            return yard.fold_with_state(validated, prior)
-        is_busy = F.coalesce(F.col("container_number").isin(*busy), F.lit(False))
-        theirs = self._stored(validated.where(is_busy), f"{self.target}/_work", "busy", version)
-        their_prior = None if prior is None else prior.where(is_busy)
-        others = yard.fold_with_state(validated.where(~is_busy), None if prior is None else prior.where(~is_busy))
-        state = yard.container_state(theirs, their_prior).select(
-            F.lit(yard.PRIOR).alias("kind"), F.struct(*yard.STATE_COLUMNS).alias("state"))
-        outcomes = yard.fold(theirs, their_prior).select(*[c for c in others.columns if c != "state"])
-        return others.unionByName(outcomes, allowMissingColumns=True).unionByName(state, allowMissingColumns=True)
+        width = ordering.bucket_width(fresh, "seq", self.most_per_container) if busy else 1
+        return yard.fold_with_state(validated, prior, busy, width)
 
     def _stored(self, rows: DataFrame, root: str, table: str, version: str) -> DataFrame:
         return self.spark.read.parquet(store.write_version(rows, root, table, version))

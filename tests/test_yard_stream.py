@@ -53,3 +53,11 @@ def test_master_and_outcomes_take_one_window(spark):
     validated = yard.validate(table(spark, "yard_commands", _log()), *_dims(spark).values())
     folded = yard.fold_with_state(validated, yard.container_state(validated))
     assert folded._jdf.queryExecution().optimizedPlan().toString().count("Window [") == 1
+
+
+def test_a_busy_container_is_folded_by_ranges_in_the_same_pass(spark):
+    dims, log = _dims(spark), _log()
+    first, rest = (yard.validate(table(spark, "yard_commands", part), *dims.values()) for part in (log[:100], log[100:]))
+    prior = yard.container_state(first)
+    whole, ranged = yard.fold_with_state(rest, prior), yard.fold_with_state(rest, prior, ["BUSY0000001"], 30)
+    assert _rows(ranged, whole.columns) == _rows(whole, whole.columns)
